@@ -15,15 +15,20 @@ plain arrays:
 
 from __future__ import annotations
 
-from functools import lru_cache
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's functions to Python workers by value, so a UDF built here
+# runs on executors that do not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SEED = 42
 _MASK = 0xFFFFFFFF
 _C1 = 0xCC9E2D51
@@ -58,20 +63,25 @@ def murmur3_32(data: bytes, seed: int = SEED) -> int:
     return h - (1 << 32) if h & 0x80000000 else h
 
 
-@lru_cache(maxsize=1 << 16)
 def term_bucket(term: str, num_buckets: int) -> int:
     """Bucket of ``term`` among ``num_buckets`` (non-negative remainder)."""
     return murmur3_32(term.encode("utf-8")) % num_buckets
 
 
-def _row_counts(terms, num_buckets: int):
+def _row_counts(terms, num_buckets: int, cache: dict):
     if terms is None:
         return None, None
-    if len(terms) == 0:
+    found = []
+    for t in terms:
+        if t is None:
+            continue
+        b = cache.get(t)
+        if b is None:
+            b = cache[t] = term_bucket(t, num_buckets)
+        found.append(b)
+    if not found:
         return [], []
-    buckets = np.fromiter(
-        (term_bucket(t, num_buckets) for t in terms if t is not None), dtype=np.int64
-    )
+    buckets = np.asarray(found, dtype=np.int64)
     values, counts = np.unique(buckets, return_counts=True)
     return values.astype(np.int32).tolist(), counts.astype(np.float64).tolist()
 
@@ -93,7 +103,8 @@ def hashed_counts(terms: Column, num_buckets: int) -> Column:
 
     @F.pandas_udf(_COUNTS_TYPE)
     def _counts(rows: pd.Series) -> pd.DataFrame:
-        out = [_row_counts(r, num_buckets) for r in rows]
+        cache: dict = {}
+        out = [_row_counts(r, num_buckets, cache) for r in rows]
         return pd.DataFrame(
             {"buckets": [o[0] for o in out], "counts": [o[1] for o in out]}
         )

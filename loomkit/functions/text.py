@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 def code_point_sum(c: Column) -> Column:
     """Sum of the Unicode code points of a string (``'H1'`` gives 121).
 
-    The string is encoded as UTF-32BE, so each code point is exactly four
+    The string is encoded as UTF-32 (big-endian, no byte-order mark), so each code point is exactly four
     bytes, read back as one number; no character is split or merged.
     """
-    hexed = F.hex(F.encode(c, "UTF-32BE"))
+    hexed = F.hex(F.encode(c, "utf-32"))
     n = F.length(hexed) / 8
     starts = F.sequence(F.lit(0), (n - 1).cast("int"))
     codes = F.transform(

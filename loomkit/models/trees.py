@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,10 +42,13 @@ class TreeSpec:
 
 
 def fit_tree_pipeline(
-    training: DataFrame, encoder: StringIndexerModel, spec: TreeSpec
+    training: DataFrame, encoder: PipelineModel | None, spec: TreeSpec
 ) -> PipelineModel:
-    """Fit encoder -> assembler -> tree on ``training`` (needs ``label``)."""
-    sizes = vocabulary_sizes(encoder, spec.categorical)
+    """Fit encoder -> assembler -> tree on ``training`` (needs ``label``).
+
+    Without categorical columns the encoder is ``None`` and left out.
+    """
+    sizes = vocabulary_sizes(encoder, spec.categorical) if encoder is not None else {}
     largest_arity = max((s + 1 for s in sizes.values()), default=0)
     assembler = VectorAssembler(
         inputCols=[c + INDEX_SUFFIX for c in spec.categorical] + list(spec.numeric),
@@ -62,7 +65,8 @@ def fit_tree_pipeline(
     prepared = with_text_columns(
         training.withColumn("label", binary_label(F.col("label"))), spec.categorical
     )
-    return Pipeline(stages=[encoder, assembler, tree]).fit(prepared)
+    stages = ([encoder] if encoder is not None else []) + [assembler, tree]
+    return Pipeline(stages=stages).fit(prepared)
 
 
 def score_tree(model: PipelineModel, rows: DataFrame, categorical: Sequence[str]) -> DataFrame:
@@ -85,6 +89,7 @@ def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
 
 
 def tree_stage(model: PipelineModel) -> tuple[int, DecisionTreeClassificationModel]:
+    """Position and model of the tree stage in a fitted pipeline."""
     for i, stage in enumerate(model.stages):
         if isinstance(stage, DecisionTreeClassificationModel):
             return i, stage

@@ -7,16 +7,20 @@ NULL, gets the vocabulary size as its index, so a column's arity is its
 vocabulary size plus one.
 
 The vocabulary is computed on the cluster (unpivot, distinct, skew-safe
-numbering).  Indexing uses a ``StringIndexerModel`` built from it: the
-vocabulary is the fitted model, held by the driver like any fitted indexer,
-and every lookup is a per-row hash probe with no shuffle.  The same model is
-stored inside saved tree pipelines, so reloaded models index alike.
+numbering).  Indexing uses one single-column ``StringIndexerModel`` per
+column, built from it: the vocabulary is the fitted model, held by the driver
+like any fitted indexer, and every lookup is a per-row hash probe with no
+shuffle.  (A multi-column indexer gives NULL and unseen values of every
+column the last column's vocabulary size, so it is not used.)  The same
+models are stored inside saved tree pipelines, so reloaded models index
+alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,28 +54,29 @@ def vocabulary(training: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -
 
 def encoder_from_vocabulary(
     vocab: DataFrame, columns: Sequence[str], suffix: str = INDEX_SUFFIX
-) -> StringIndexerModel:
-    """A ``StringIndexerModel`` that indexes ``columns`` by ``vocab``.
+) -> PipelineModel:
+    """Indexers for ``columns`` built from ``vocab``, one per column.
 
     Unseen values and NULL get the vocabulary size (``handleInvalid='keep'``),
-    and the output columns carry nominal metadata with that extra value, so a
-    tree treats each column as a category of arity size + 1.
+    and each output column carries nominal metadata with that extra value, so
+    a tree treats it as a category of arity size + 1.
     """
     rows = vocab.select("column_name", "value", "category_index").collect()
     labels: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
     for r in rows:
         if r["column_name"] in labels:
             labels[r["column_name"]].append((r["category_index"], r["value"]))
-    arrays = [[v for _, v in sorted(labels[c])] for c in columns]
-    for c, arr in zip(columns, arrays):
-        if not arr:
+    stages = []
+    for c in columns:
+        ordered = [v for _, v in sorted(labels[c])]
+        if not ordered:
             raise ValueError(f"column {c!r} has no training values to index")
-    return StringIndexerModel.from_arrays_of_labels(
-        arrays,
-        inputCols=[f"_{c}_text" for c in columns],
-        outputCols=[c + suffix for c in columns],
-        handleInvalid="keep",
-    )
+        stages.append(
+            StringIndexerModel.from_labels(
+                ordered, inputCol=f"_{c}_text", outputCol=c + suffix, handleInvalid="keep"
+            )
+        )
+    return PipelineModel(stages=stages)
 
 
 def with_text_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -80,12 +85,12 @@ def with_text_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def encode_categories(
-    df: DataFrame, encoder: StringIndexerModel, columns: Sequence[str]
+    df: DataFrame, encoder: PipelineModel, columns: Sequence[str]
 ) -> DataFrame:
     """``df`` plus ``<column>_index`` (double) for each of ``columns``."""
     out = encoder.transform(with_text_columns(df, columns))
     return out.drop(*[f"_{c}_text" for c in columns])
 
 
-def vocabulary_sizes(encoder: StringIndexerModel, columns: Sequence[str]) -> dict[str, int]:
-    return {c: len(labels) for c, labels in zip(columns, encoder.labelsArray)}
+def vocabulary_sizes(encoder: PipelineModel, columns: Sequence[str]) -> dict[str, int]:
+    return {c: len(stage.labels) for c, stage in zip(columns, encoder.stages)}

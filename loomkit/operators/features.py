@@ -33,7 +33,11 @@ def tokenize(df: DataFrame, input_col: str, output_col: str = "tokens") -> DataF
     ones dropped, and the empty string gives one empty token (Java's
     ``String.split`` rule).  NULL gives NULL.
     """
-    return Tokenizer(inputCol=input_col, outputCol=output_col).transform(df)
+    filled = df.withColumn("_text", F.coalesce(F.col(input_col), F.lit("")))
+    split = Tokenizer(inputCol="_text", outputCol=output_col).transform(filled)
+    return split.withColumn(
+        output_col, F.when(F.col(input_col).isNotNull(), F.col(output_col))
+    ).drop("_text")
 
 
 def hashed_term_counts(

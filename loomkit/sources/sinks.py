@@ -2,7 +2,7 @@
 
 ``write_split`` stores the accepted rows and the quarantined lines of one
 parse in a single pass: both go to one Parquet folder, partitioned by
-``outcome``, so the raw input is scanned once.  Readers select a partition
+``ingest_status``, so the raw input is scanned once.  Readers select a partition
 and Spark prunes the other.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+STATUS_COLUMN = "ingest_status"
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
@@ -46,16 +47,16 @@ def write_split(parsed: DataFrame, path: str, accepted_columns: list[str],
     out = rows.select(
         *[keep(c) for c in columns],
         "reason",
-        F.when(is_ok, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)).alias("outcome"),
+        F.when(is_ok, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)).alias(STATUS_COLUMN),
     )
-    write_table(out, path, overwrite=overwrite, partition_by=["outcome"])
+    write_table(out, path, overwrite=overwrite, partition_by=[STATUS_COLUMN])
 
 
 def read_accepted(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col("outcome") == ACCEPTED).select(*columns)
+    return spark.read.parquet(path).filter(F.col(STATUS_COLUMN) == ACCEPTED).select(*columns)
 
 
 def read_quarantined(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col("outcome") == QUARANTINED).select(
+    return spark.read.parquet(path).filter(F.col(STATUS_COLUMN) == QUARANTINED).select(
         *columns, "reason"
     )
