@@ -9,19 +9,23 @@ where g is the mean gradient over all points.  It stops early after a step
 whose change in w has Euclidean norm below ``tol * max(|w|, 1)``.  There is no
 intercept and no feature scaling.
 
-Each step is one distributed aggregate (per-row gradient, then a partially
-aggregated sum of each coordinate); the weights, one number per feature, are
-the only state on the driver.  The points are persisted for the run and
-released afterwards.
+Each step is one distributed aggregate: a per-row gradient multiplier, then a
+partially aggregated sum of multiplier x feature for every coordinate.  The
+features are unpacked once into one column each and persisted, so every step
+is flat arithmetic that whole-stage code generation compiles (array lambdas
+would run interpreted).  Input with fewer partitions than the cluster has
+cores is spread out once before persisting.  The weights, one number per
+feature, are the only state on the driver.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions.vectors import dot, literal_vector
@@ -35,25 +39,34 @@ class LinearWeights:
     weights: list[float]
     steps: int
     rows: int
-    history: list[float] = field(default_factory=list)
 
     def margin(self, features: Column) -> Column:
+        """``w . x`` for an array-of-double column."""
         return dot(features, literal_vector(self.weights))
 
 
-def _gradient(loss: str, features: Column, label: Column, weights: list[float]) -> Column:
-    margin = dot(features, literal_vector(weights))
+def _margin(columns: list[str], weights: list[float]) -> Column:
+    return reduce(lambda a, b: a + b, [F.col(c) * F.lit(w) for c, w in zip(columns, weights)])
+
+
+def _multiplier(loss: str, columns: list[str], weights: list[float]) -> Column:
+    """Per-row factor m such that the row's gradient is m * x."""
+    margin = _margin(columns, weights)
     if loss == LOGISTIC:
-        multiplier = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - label
-        return F.transform(features, lambda x: x * multiplier)
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.col("label")
     if loss == HINGE:
-        sign = label * 2.0 - 1.0
-        return F.when(
-            sign * margin < 1.0, F.transform(features, lambda x: -sign * x)
-        ).otherwise(F.transform(features, lambda x: x * 0.0))
+        sign = F.col("label") * 2.0 - 1.0
+        return F.when(sign * margin < 1.0, -sign).otherwise(F.lit(0.0))
     raise ValueError(f"unknown loss {loss!r}")
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def fit_linear(
     points: DataFrame,
     loss: str,
@@ -66,25 +79,27 @@ def fit_linear(
     features_col: str = "features",
 ) -> LinearWeights:
     """Train weights for ``loss`` ('logistic' or 'hinge') on ``label``/``features``."""
-    data = points.select(
-        F.col(label_col).cast("double").alias("label"), F.col(features_col).alias("features")
+    columns = [f"_x{i}" for i in range(num_features)]
+    data = _spread(
+        points.select(
+            F.col(label_col).cast("double").alias("label"),
+            *[F.get(F.col(features_col), i).alias(c) for i, c in enumerate(columns)],
+        )
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         w = [0.0] * num_features
         done = 0
         rows = 0
         for t in range(1, steps + 1):
-            grad = data.select(
-                _gradient(loss, F.col("features"), F.col("label"), w).alias("g")
-            )
-            sums = grad.agg(
-                F.count(F.lit(1)).alias("n"),
-                *[F.sum(F.get(F.col("g"), i)).alias(f"s{i}") for i in range(num_features)],
+            scaled = data.select(_multiplier(loss, columns, w).alias("_m"), *columns)
+            sums = scaled.agg(
+                F.count(F.lit(1)).alias("_n"),
+                *[F.sum(F.col("_m") * F.col(c)).alias(c) for c in columns],
             ).first()
-            rows = sums["n"]
+            rows = sums["_n"]
             if rows == 0:
                 raise ValueError("cannot train on an empty set of points")
-            g = [sums[f"s{i}"] / rows for i in range(num_features)]
+            g = [sums[c] / rows for c in columns]
             shrink = 1.0 - step_size * reg_param / math.sqrt(t)
             rate = step_size / math.sqrt(t)
             new = [wi * shrink - rate * gi for wi, gi in zip(w, g)]
@@ -98,7 +113,7 @@ def fit_linear(
         data.unpersist()
 
 
-def weights_table(spark, weights: LinearWeights) -> DataFrame:
+def weights_table(spark: SparkSession, weights: LinearWeights) -> DataFrame:
     """One row per feature: ``feature_index``, ``weight``."""
     return spark.createDataFrame(
         [(i, float(v)) for i, v in enumerate(weights.weights)],

@@ -5,11 +5,15 @@ to one task; a single hot group (one endless page, one huge file) then sorts
 on one core.  This operator instead:
 
 1. range-partitions the rows on ``(group, order)``, so a hot group is cut into
-   several balanced partitions;
+   several balanced partitions, and checkpoints them with their partition
+   number to the shared checkpoint folder;
 2. numbers rows within each ``(group, partition)`` piece;
 3. counts each piece and adds the sizes of the same group's earlier pieces,
    a window over a table with one row per piece.
 
+The range bounds come from a sample, so two evaluations of the partitioned
+rows could cut them differently; the checkpoint fixes one cut for both the
+numbering and the piece sizes, also when executors are lost and stages rerun.
 Rows must be unique on ``(group, order)`` for the numbering to be stable.
 """
 
@@ -18,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomkit.session import shuffle_partitions
+from loomkit.session import shared_dir, shuffle_partitions
 
 
 def number_within_groups(
@@ -30,8 +34,11 @@ def number_within_groups(
 ) -> DataFrame:
     """``df`` plus ``out_col``: 0, 1, 2, ... within each group in ``order_col`` order."""
     n = num_partitions or shuffle_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(n, group_col, order_col).withColumn(
-        "_piece", F.spark_partition_id()
+    shared_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(n, group_col, order_col)
+        .withColumn("_piece", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     local = ranged.withColumn(
         "_local",
