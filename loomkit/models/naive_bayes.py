@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.operators.partitioning import persisted_for_fit
+
 
 @dataclass
 class NaiveBayesModel:
@@ -73,6 +75,11 @@ def fit_naive_bayes(
     counts_col: str = "counts",
 ) -> NaiveBayesModel:
     """Fit on rows of ``label`` and sparse ``buckets`` / ``counts`` arrays."""
+    with persisted_for_fit(rows.select(label_col, buckets_col, counts_col)) as sized:
+        return _fit(sized, num_buckets, smoothing, label_col, buckets_col, counts_col)
+
+
+def _fit(rows, num_buckets, smoothing, label_col, buckets_col, counts_col) -> NaiveBayesModel:
     per_class = rows.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()
     if not per_class:
         raise ValueError("cannot fit naive Bayes on no rows")

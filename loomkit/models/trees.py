@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators.categories import INDEX_SUFFIX, vocabulary_sizes, with_text_columns
+from loomkit.operators.partitioning import persisted_for_fit
 
 BINARY_LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
 
@@ -46,7 +47,9 @@ def fit_tree_pipeline(
 ) -> PipelineModel:
     """Fit encoder -> assembler -> tree on ``training`` (needs ``label``).
 
-    Without categorical columns the encoder is ``None`` and left out.
+    Without categorical columns the encoder is ``None`` and left out.  The
+    training rows are persisted while the tree makes its passes (bin
+    boundaries, then one aggregate per level).
     """
     sizes = vocabulary_sizes(encoder, spec.categorical) if encoder is not None else {}
     largest_arity = max((s + 1 for s in sizes.values()), default=0)
@@ -66,7 +69,8 @@ def fit_tree_pipeline(
         training.withColumn("label", binary_label(F.col("label"))), spec.categorical
     )
     stages = ([encoder] if encoder is not None else []) + [assembler, tree]
-    return Pipeline(stages=stages).fit(prepared)
+    with persisted_for_fit(prepared) as rows:
+        return Pipeline(stages=stages).fit(rows)
 
 
 def score_tree(model: PipelineModel, rows: DataFrame, categorical: Sequence[str]) -> DataFrame:

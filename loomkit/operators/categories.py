@@ -55,7 +55,8 @@ def vocabulary(training: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -
 def encoder_from_vocabulary(
     vocab: DataFrame, columns: Sequence[str], suffix: str = INDEX_SUFFIX
 ) -> PipelineModel:
-    """Indexers for ``columns`` built from ``vocab``, one per column.
+    """Indexers for ``columns`` built from a ``column_name, value,
+    category_index`` table, one per column.
 
     Unseen values and NULL get the vocabulary size (``handleInvalid='keep'``),
     and each output column carries nominal metadata with that extra value, so
@@ -66,9 +67,27 @@ def encoder_from_vocabulary(
     for r in rows:
         if r["column_name"] in labels:
             labels[r["column_name"]].append((r["category_index"], r["value"]))
+    return _indexers({c: [v for _, v in sorted(labels[c])] for c in columns}, suffix)
+
+
+def fit_encoder(
+    training: DataFrame, columns: Sequence[str], suffix: str = INDEX_SUFFIX
+) -> PipelineModel:
+    """Indexers for ``columns`` fitted on ``training`` with one distinct scan.
+
+    The distinct values are the model, so they are collected once and sorted
+    by code point on the driver, the same order as :func:`vocabulary`.
+    """
+    rows = category_values(training, columns).distinct().collect()
+    labels: dict[str, list[str]] = {c: [] for c in columns}
+    for r in rows:
+        labels[r["column_name"]].append(r["value"])
+    return _indexers({c: sorted(v) for c, v in labels.items()}, suffix)
+
+
+def _indexers(labels: dict[str, list[str]], suffix: str) -> PipelineModel:
     stages = []
-    for c in columns:
-        ordered = [v for _, v in sorted(labels[c])]
+    for c, ordered in labels.items():
         if not ordered:
             raise ValueError(f"column {c!r} has no training values to index")
         stages.append(

@@ -14,11 +14,14 @@ on one core.  This operator instead:
 The range bounds come from a sample, so two evaluations of the partitioned
 rows could cut them differently; the checkpoint fixes one cut for both the
 numbering and the piece sizes, also when executors are lost and stages rerun.
+The input is persisted while the sample and the checkpoint are taken, so it
+is computed once.
 Rows must be unique on ``(group, order)`` for the numbering to be stable.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +38,15 @@ def number_within_groups(
     """``df`` plus ``out_col``: 0, 1, 2, ... within each group in ``order_col`` order."""
     n = num_partitions or shuffle_partitions(df.sparkSession)
     shared_dir(df.sparkSession)
-    ranged = (
-        df.repartitionByRange(n, group_col, order_col)
-        .withColumn("_piece", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (
+            staged.repartitionByRange(n, group_col, order_col)
+            .withColumn("_piece", F.spark_partition_id())
+            .checkpoint(eager=True)
+        )
+    finally:
+        staged.unpersist()
     local = ranged.withColumn(
         "_local",
         F.row_number().over(Window.partitionBy(group_col, "_piece").orderBy(order_col)) - 1,

@@ -7,6 +7,7 @@ attack in the label, as in the original experiment.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,10 +72,12 @@ def _records(lines: DataFrame) -> DataFrame:
 
 
 def fit_intrusion_tree(records: DataFrame, spec: TreeSpec = INTRUSION_TREE):
-    training = records.filter(F.col("part") == "train")
-    vocab = categories.vocabulary(training, list(spec.categorical))
-    encoder = categories.encoder_from_vocabulary(vocab, list(spec.categorical))
-    return fit_tree_pipeline(training, encoder, spec)
+    training = records.filter(F.col("part") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        encoder = categories.fit_encoder(training, list(spec.categorical))
+        return fit_tree_pipeline(training, encoder, spec)
+    finally:
+        training.unpersist()
 
 
 def classify_connections(lines: DataFrame, output_dir: str, spec: TreeSpec = INTRUSION_TREE):

@@ -33,8 +33,9 @@ def _distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _encoder(spark: SparkSession, tables_dir: str, labelled: DataFrame):
-    vocab = categories.vocabulary(elements.in_dataset(labelled, TRAINING))
-    return categories.encoder_from_vocabulary(vocab, categories.CATEGORY_COLUMNS)
+    return categories.fit_encoder(
+        elements.in_dataset(labelled, TRAINING), categories.CATEGORY_COLUMNS
+    )
 
 
 # ---------------------------------------------------------------- filters, labels

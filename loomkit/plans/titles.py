@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,11 +162,13 @@ class TreeRun:
 def fit_title_tree(labelled: DataFrame, spec: TreeSpec = TITLE_TREE):
     """Fit the title tree on NULL-free training elements; returns
     ``(model, usable elements)``."""
-    vocab = categories.vocabulary(elements.in_dataset(labelled, TRAINING))
-    encoder = categories.encoder_from_vocabulary(vocab, list(spec.categorical))
-    usable = labelled.dropna(subset=FEATURE_FIELDS)
-    model = fit_tree_pipeline(elements.in_dataset(usable, TRAINING), encoder, spec)
-    return model, usable
+    training = elements.in_dataset(labelled, TRAINING).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        encoder = categories.fit_encoder(training, list(spec.categorical))
+        model = fit_tree_pipeline(training.dropna(subset=FEATURE_FIELDS), encoder, spec)
+    finally:
+        training.unpersist()
+    return model, labelled.dropna(subset=FEATURE_FIELDS)
 
 
 def classify_titles_by_tree(
@@ -322,10 +325,12 @@ def classify_element_lines(lines: DataFrame, output_dir: str, spec: TreeSpec = S
     rows = element_files.read_elements(lines).withColumn(
         "label", elements.title_label(F.col("kind"))
     )
-    training = rows.filter(F.col("dataset") == TRAINING)
-    vocab = categories.vocabulary(training, list(spec.categorical))
-    encoder = categories.encoder_from_vocabulary(vocab, list(spec.categorical))
-    model = fit_tree_pipeline(training, encoder, spec)
+    training = rows.filter(F.col("dataset") == TRAINING).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        encoder = categories.fit_encoder(training, list(spec.categorical))
+        model = fit_tree_pipeline(training, encoder, spec)
+    finally:
+        training.unpersist()
     model_path = save_model(model, f"{output_dir}/model")
     testing = rows.filter(F.col("dataset") == TESTING)
     scored = score_tree(model, testing, spec.categorical).select(
