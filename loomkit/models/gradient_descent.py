@@ -13,22 +13,22 @@ Each step is one distributed aggregate: a per-row gradient multiplier, then a
 partially aggregated sum of multiplier x feature for every coordinate.  The
 features are unpacked once into one column each and persisted, so every step
 is flat arithmetic that whole-stage code generation compiles (array lambdas
-would run interpreted).  Input with fewer partitions than the cluster has
-cores is spread out once before persisting.  The weights, one number per
-feature, are the only state on the driver.
+would run interpreted).  The persisted input is read through partitions
+sized to its row count, so a small set of points is one partition and each
+step one stage.  The weights, one number per feature, are the only state on
+the driver.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions.vectors import dot, literal_vector
+from loomkit.operators.partitioning import persisted_for_fit
 
 LOGISTIC = "logistic"
 HINGE = "hinge"
@@ -45,28 +45,26 @@ class LinearWeights:
         return dot(features, literal_vector(self.weights))
 
 
-def _margin(columns: list[str], weights: list[float]) -> Column:
-    return reduce(lambda a, b: a + b, [F.col(c) * F.lit(w) for c, w in zip(columns, weights)])
+def _double(v: float) -> str:
+    """A SQL double literal that parses back to exactly ``v``."""
+    return f"({float(v)!r}D)"
 
 
-def _multiplier(loss: str, columns: list[str], weights: list[float]) -> Column:
-    """Per-row factor m such that the row's gradient is m * x."""
-    margin = _margin(columns, weights)
+def _multiplier_sql(loss: str, columns: list[str], weights: list[float]) -> str:
+    """SQL for the per-row factor m such that the row's gradient is m * x.
+
+    Each step's expressions go to the JVM as one SQL string: building them
+    as column objects costs a round trip per node, more than the step's work
+    on small inputs.
+    """
+    margin = " + ".join(f"{c} * {_double(w)}" for c, w in zip(columns, weights))
     if loss == LOGISTIC:
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.col("label")
+        return f"1.0D / (1.0D + exp(-({margin}))) - label"
     if loss == HINGE:
-        sign = F.col("label") * 2.0 - 1.0
-        return F.when(sign * margin < 1.0, -sign).otherwise(F.lit(0.0))
+        return f"CASE WHEN (label * 2.0D - 1.0D) * ({margin}) < 1.0D THEN 1.0D - label * 2.0D ELSE 0.0D END"
     raise ValueError(f"unknown loss {loss!r}")
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def fit_linear(
     points: DataFrame,
     loss: str,
@@ -80,21 +78,18 @@ def fit_linear(
 ) -> LinearWeights:
     """Train weights for ``loss`` ('logistic' or 'hinge') on ``label``/``features``."""
     columns = [f"_x{i}" for i in range(num_features)]
-    data = _spread(
-        points.select(
-            F.col(label_col).cast("double").alias("label"),
-            *[F.get(F.col(features_col), i).alias(c) for i, c in enumerate(columns)],
-        )
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    unpacked = points.select(
+        F.col(label_col).cast("double").alias("label"),
+        *[F.get(F.col(features_col), i).alias(c) for i, c in enumerate(columns)],
+    )
+    with persisted_for_fit(unpacked) as data:
         w = [0.0] * num_features
         done = 0
         rows = 0
         for t in range(1, steps + 1):
-            scaled = data.select(_multiplier(loss, columns, w).alias("_m"), *columns)
-            sums = scaled.agg(
-                F.count(F.lit(1)).alias("_n"),
-                *[F.sum(F.col("_m") * F.col(c)).alias(c) for c in columns],
+            scaled = data.selectExpr(f"{_multiplier_sql(loss, columns, w)} AS _m", *columns)
+            sums = scaled.selectExpr(
+                "count(1) AS _n", *[f"sum(_m * {c}) AS {c}" for c in columns]
             ).first()
             rows = sums["_n"]
             if rows == 0:
@@ -109,8 +104,6 @@ def fit_linear(
             if change < tol * max(math.sqrt(sum(v * v for v in w)), 1.0):
                 break
         return LinearWeights(weights=w, steps=done, rows=rows)
-    finally:
-        data.unpersist()
 
 
 def weights_table(spark: SparkSession, weights: LinearWeights) -> DataFrame:
