@@ -1,4 +1,9 @@
-"""Multinomial naive Bayes on hashed counts, fitted in closed form.
+"""Multinomial naive Bayes on hashed counts.
+
+Two implementations of one model: ``fit_vector_naive_bayes`` trains Spark's
+``NaiveBayes`` on count vectors (JVM fit and scoring, used by the jobs), and
+``fit_naive_bayes`` is the same model in closed form over sparse
+``buckets`` / ``counts`` arrays, the readable statement of the rule.
 
 With smoothing s, for each class c present in the training rows and each
 bucket b:
@@ -19,6 +24,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import NaiveBayesModel as SparkNaiveBayesModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,3 +114,56 @@ def _fit(rows, num_buckets, smoothing, label_col, buckets_col, counts_col) -> Na
         denom = class_total + smoothing * num_buckets
         log_likelihood.append([math.log((v + smoothing) / denom) for v in counts[c]])
     return NaiveBayesModel(classes, log_prior, log_likelihood, num_buckets)
+
+
+@dataclass
+class VectorNaiveBayes:
+    """Spark's fitted model plus the label value of each class index.
+
+    Spark numbers the classes present in training from 0 in label order and
+    predicts that index; ``classes`` maps it back, so one-class training
+    predicts its own label.
+    """
+
+    model: SparkNaiveBayesModel
+    classes: list[float]
+    num_buckets: int
+
+    def parameters(self, spark: SparkSession) -> DataFrame:
+        """One row per (class, bucket): ``class, bucket, log_prior, log_likelihood``."""
+        pi = self.model.pi.toArray()
+        theta = self.model.theta.toArray()
+        rows = [
+            (c, b, float(pi[i]), float(theta[i][b]))
+            for i, c in enumerate(self.classes)
+            for b in range(self.num_buckets)
+        ]
+        return spark.createDataFrame(
+            rows, "class double, bucket int, log_prior double, log_likelihood double"
+        )
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """``rows`` (with ``features``) plus ``prediction`` as a label value."""
+        labels = F.array(*[F.lit(c) for c in self.classes])
+        scored = self.model.transform(rows)
+        return scored.withColumn(
+            "prediction", F.element_at(labels, F.col("prediction").cast("int") + 1)
+        ).drop("rawPrediction", "probability")
+
+
+def fit_vector_naive_bayes(
+    rows: DataFrame, num_buckets: int, smoothing: float = 1.0,
+    label_col: str = "label", features_col: str = "features",
+) -> VectorNaiveBayes:
+    """Fit multinomial naive Bayes on count vectors; one pass plus the class list."""
+    with persisted_for_fit(rows.select(label_col, features_col)) as sized:
+        classes = sorted(
+            float(r[0]) for r in sized.select(label_col).distinct().collect()
+        )
+        if not classes:
+            raise ValueError("cannot fit naive Bayes on no rows")
+        model = NaiveBayes(
+            modelType="multinomial", smoothing=smoothing,
+            labelCol=label_col, featuresCol=features_col,
+        ).fit(sized)
+    return VectorNaiveBayes(model=model, classes=classes, num_buckets=num_buckets)

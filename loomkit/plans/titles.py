@@ -6,7 +6,7 @@ the page, label 1.0 for kind exactly ``title``):
 * ``find_titles``: text model over short element documents (tag code and
   offsets), scored on title candidates, then the predicted titles' texts;
 * ``classify_titles_by_tree``: decision tree with categorical geometry;
-* naive Bayes over hashed element fields.
+* naive Bayes over hashed element fields (count vectors from ``HashingTF``).
 
 Workflows take DataFrames and an output folder and return their results;
 the ``(spark, tables_dir)`` jobs at the bottom read the input tables and
@@ -19,10 +19,11 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.models.naive_bayes import NaiveBayesModel, fit_naive_bayes
+from loomkit.models.naive_bayes import VectorNaiveBayes, fit_vector_naive_bayes
 from loomkit.models.text import fit_text_model, score_text
 from loomkit.models.trees import TreeSpec, fit_tree_pipeline, node_table, save_model, score_tree
 from loomkit.operators import categories, elements, features, metrics
@@ -255,14 +256,19 @@ def title_model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _hashed_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training and testing elements with their hashed field-count vectors."""
     labelled = _labelled(spark, tables_dir).filter(F.col("dataset").isin(TRAINING, TESTING))
-    return features.hashed_fields(labelled, FEATURE_FIELDS).select(
-        "page_id", "position", "dataset", "label", "buckets", "counts"
+    terms = labelled.select(
+        "page_id", "position", "dataset", "label",
+        features.field_terms(FEATURE_FIELDS).alias("_terms"),
     )
+    return HashingTF(
+        inputCol="_terms", outputCol="features", numFeatures=features.FIELD_BUCKETS
+    ).transform(terms).drop("_terms")
 
 
-def fit_title_naive_bayes(hashed: DataFrame) -> NaiveBayesModel:
-    return fit_naive_bayes(
+def fit_title_naive_bayes(hashed: DataFrame) -> VectorNaiveBayes:
+    return fit_vector_naive_bayes(
         elements.in_dataset(hashed, TRAINING), num_buckets=features.FIELD_BUCKETS
     )
 
@@ -276,10 +282,7 @@ def _naive_bayes_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     hashed = _hashed_elements(spark, tables_dir)
     model = fit_title_naive_bayes(hashed)
     testing = elements.in_dataset(hashed, TESTING)
-    return testing.select(
-        "page_id", "position", "label",
-        model.predict(F.col("buckets"), F.col("counts")).alias("prediction"),
-    )
+    return model.predict(testing).select("page_id", "position", "label", "prediction")
 
 
 def titles_by_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:

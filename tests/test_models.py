@@ -151,3 +151,29 @@ def test_text_model_probability_law(spark):
     assert bad == 0
     sums = scored.select(F.aggregate("probabilities", F.lit(0.0), lambda a, b: a + b).alias("s"))
     assert sums.filter(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
+
+
+def test_vector_naive_bayes_matches_closed_form(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    from loomkit.models.naive_bayes import fit_vector_naive_bayes
+
+    dense = [(1.0, [2.0, 0.0, 0.0, 1.0]), (0.0, [0.0, 4.0, 0.0, 0.0]),
+             (0.0, [0.0, 0.0, 0.0, 1.0]), (0.0, [0.0, 0.0, 0.0, 0.0]), (1.0, [1.0, 1.0, 1.0, 1.0])]
+    rows = [(y, [i for i, v in enumerate(x) if v], [v for v in x if v], x) for y, x in dense]
+    df = spark.createDataFrame(
+        rows, "label double, buckets array<int>, counts array<double>, x array<double>"
+    ).withColumn("features", array_to_vector("x"))
+    closed = fit_naive_bayes(df, num_buckets=4)
+    vec = fit_vector_naive_bayes(df, num_buckets=4)
+    a = {(r["class"], r["bucket"]): r for r in closed.parameters(spark).collect()}
+    b = {(r["class"], r["bucket"]): r for r in vec.parameters(spark).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert math.isclose(a[k]["log_prior"], b[k]["log_prior"], abs_tol=1e-12)
+        assert math.isclose(a[k]["log_likelihood"], b[k]["log_likelihood"], abs_tol=1e-12)
+    want = [r["p"] for r in df.select(closed.predict(F.col("buckets"), F.col("counts")).alias("p")).collect()]
+    got = [r["prediction"] for r in vec.predict(df).collect()]
+    assert got == want
+    only_titles = fit_vector_naive_bayes(df.filter("label = 1.0"), num_buckets=4)
+    assert {r["prediction"] for r in only_titles.predict(df).collect()} == {1.0}
