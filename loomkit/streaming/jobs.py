@@ -6,12 +6,19 @@
   own ``batch_id`` folder; the result sums the partials.
 * ``stream_load_page_elements``: one row per element however often it is
   delivered (stateful de-duplication without a watermark, so late rows are
-  never dropped), with its page's dataset and label, appended to a Parquet
-  file sink.
+  never dropped), with its page's dataset and label.
 * ``stream_hourly_element_counts``: de-duplicated elements counted per UTC
   hour of capture, as per-batch partials.
 * ``stream_score_elements``: de-duplicated title candidates scored by a
-  stored text model and appended to a file sink.
+  stored text model.
+
+Only the de-duplication is stateful and runs in the streaming plan.  The page
+lookup, labels, scoring and counts run inside ``foreachBatch`` on each
+micro-batch as an ordinary batch plan, where adaptive execution picks the
+join by measured size and splits a skewed page (it does not act on streaming
+plans).  Each micro-batch's output goes to its own ``batch_id`` folder with
+overwrite, so a replayed batch replaces itself.  Micro-batches read at most
+``max_files_per_trigger`` files.
 
 Every job takes the checkpoint and output folders as arguments; the
 ``(spark, tables_dir)`` wrappers put them under the shared checkpoint folder.
@@ -31,9 +38,11 @@ from loomkit.plans.titles import fit_title_text_model, score_candidates
 from loomkit.session import new_run_dir
 from loomkit.sources import connections as cn
 from loomkit.sources import readings as rd
-from loomkit.sources.tables import read_table, read_table_stream
+from loomkit.sources.tables import PAGE_ELEMENTS, read_table, read_table_stream
 from loomkit.streaming.runner import run_available, write_batch_partition
 
+MAX_FILES_PER_TRIGGER = 64
+
 
 def read_partials(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """All per-batch partial rows written so far (none before the first batch)."""
@@ -96,7 +105,9 @@ def stream_hvac_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_hvac")
     for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
         result = hvac_label_counts(
-            read_table_stream(spark, tables_dir, "hvac_lines"), f"{run}/out", f"{run}/checkpoint"
+            read_table_stream(spark, tables_dir, "hvac_lines", MAX_FILES_PER_TRIGGER),
+            f"{run}/out",
+            f"{run}/checkpoint",
         )
     return result
 
@@ -155,7 +166,7 @@ def stream_connection_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_connections")
     for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
         result = connection_label_counts(
-            read_table_stream(spark, tables_dir, "connection_lines"),
+            read_table_stream(spark, tables_dir, "connection_lines", MAX_FILES_PER_TRIGGER),
             f"{run}/out",
             f"{run}/checkpoint",
         )
@@ -165,27 +176,48 @@ def stream_connection_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- page elements
 
 ELEMENT_TABLE_COLUMNS = [*elements.ELEMENT_COLUMNS, "dataset", "label"]
+_ELEMENT_TABLE = T.StructType(
+    [PAGE_ELEMENTS[c] for c in elements.ELEMENT_COLUMNS]
+    + [T.StructField("dataset", T.StringType()), T.StructField("label", T.DoubleType())]
+)
 
 
-def unique_elements(element_stream: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each element once however often delivered, with dataset and label.
+def unique_elements(element_stream: DataFrame) -> DataFrame:
+    """Each element once however often delivered.
 
     No watermark: late rows are kept, and the de-duplication state holds one
     key per element (spread over the state store's partitions by key hash).
     """
-    unique = element_stream.dropDuplicates(["page_id", "position"])
-    return elements.with_dataset(unique, pages).withColumn(
+    return element_stream.dropDuplicates(["page_id", "position"])
+
+
+def enrich(batch: DataFrame, pages: DataFrame) -> DataFrame:
+    """A micro-batch of elements with its pages' dataset and the title label."""
+    return elements.with_dataset(batch, pages).withColumn(
         "label", elements.title_label(F.col("kind"))
     )
 
 
+def _read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Rows of all micro-batches written so far (none before the first batch)."""
+    try:
+        return spark.read.parquet(folder).select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def load_elements_stream(
     element_stream: DataFrame, pages: DataFrame, table_path: str, checkpoint: str
 ) -> DataFrame:
     """Append unique elements to the element table; returns the table."""
-    rows = unique_elements(element_stream, pages).select(*ELEMENT_TABLE_COLUMNS)
-    run_available(rows, checkpoint, sink_path=table_path)
-    return element_stream.sparkSession.read.parquet(table_path).select(*ELEMENT_TABLE_COLUMNS)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(
+            enrich(batch, pages).select(*ELEMENT_TABLE_COLUMNS), table_path, batch_id
+        )
+
+    run_available(unique_elements(element_stream), checkpoint, batch_writer=write_batch)
+    return _read_batches(element_stream.sparkSession, table_path, _ELEMENT_TABLE)
 
 
 def stream_load_page_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,7 +225,7 @@ def stream_load_page_elements(spark: SparkSession, tables_dir: str) -> DataFrame
     pages = read_table(spark, tables_dir, "crawled_pages")
     for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
         table = load_elements_stream(
-            read_table_stream(spark, tables_dir, "page_elements"),
+            read_table_stream(spark, tables_dir, "page_elements", MAX_FILES_PER_TRIGGER),
             pages,
             f"{run}/elements",
             f"{run}/checkpoint",
@@ -221,14 +253,15 @@ def hourly_element_counts(
 ) -> DataFrame:
     """Run the hourly count stream; returns elements and candidates per hour."""
     spark = element_stream.sparkSession
-    unique = unique_elements(element_stream, pages).select(
-        utc_hour(F.col("captured_at")).alias("hour_start"),
-        elements.is_candidate().alias("is_candidate"),
-        "dataset",
-    )
+    unique = unique_elements(element_stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("hour_start").agg(
+        rows = enrich(batch, pages).select(
+            utc_hour(F.col("captured_at")).alias("hour_start"),
+            elements.is_candidate().alias("is_candidate"),
+            "dataset",
+        )
+        partial = rows.groupBy("hour_start").agg(
             F.count(F.lit(1)).alias("elements"),
             F.count_if(
                 F.col("is_candidate") & (F.col("dataset") == elements.TESTING)
@@ -249,7 +282,7 @@ def stream_hourly_element_counts(spark: SparkSession, tables_dir: str) -> DataFr
     pages = read_table(spark, tables_dir, "crawled_pages")
     for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
         result = hourly_element_counts(
-            read_table_stream(spark, tables_dir, "page_elements"),
+            read_table_stream(spark, tables_dir, "page_elements", MAX_FILES_PER_TRIGGER),
             pages,
             f"{run}/out",
             f"{run}/checkpoint",
@@ -258,6 +291,14 @@ def stream_hourly_element_counts(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 SCORED_COLUMNS = ["page_id", "position", "prediction", "probability"]
+_SCORED = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("prediction", T.DoubleType()),
+        T.StructField("probability", T.DoubleType()),
+    ]
+)
 
 
 def score_elements_stream(
@@ -267,10 +308,13 @@ def score_elements_stream(
     """Score arriving title candidates with the stored model at ``model_path``
     and append them to ``table_path``; returns the scored table."""
     model = PipelineModel.load(model_path)
-    unique = unique_elements(element_stream, pages)
-    scored = score_candidates(model, unique).select(*SCORED_COLUMNS)
-    run_available(scored, checkpoint, sink_path=table_path)
-    return element_stream.sparkSession.read.parquet(table_path).select(*SCORED_COLUMNS)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        scored = score_candidates(model, enrich(batch, pages)).select(*SCORED_COLUMNS)
+        write_batch_partition(scored, table_path, batch_id)
+
+    run_available(unique_elements(element_stream), checkpoint, batch_writer=write_batch)
+    return _read_batches(element_stream.sparkSession, table_path, _SCORED)
 
 
 def stream_score_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,7 +324,7 @@ def stream_score_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_path = save_model(fit_title_text_model(labelled), f"{run}/model")
     for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
         table = score_elements_stream(
-            read_table_stream(spark, tables_dir, "page_elements"),
+            read_table_stream(spark, tables_dir, "page_elements", MAX_FILES_PER_TRIGGER),
             pages,
             model_path,
             f"{run}/scored",
