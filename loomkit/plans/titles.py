@@ -124,6 +124,19 @@ def titles_by_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.titles.select("page_id", "position", "tag", "title", "probability")
 
 
+def scored_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every testing candidate with its per-page candidate id, the text
+    model's prediction and its title probability (the flagship's full
+    scoring table, before the text lookup)."""
+    search = find_titles(
+        read_table(spark, tables_dir, "page_elements"),
+        read_table(spark, tables_dir, "crawled_pages"),
+        parse_texts(read_table(spark, tables_dir, "element_texts")),
+        new_run_dir(spark, "scored_candidates"),
+    )
+    return search.candidates.select(*CANDIDATE_COLUMNS)
+
+
 def text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted title probability of each distinct training document."""
     labelled = _labelled(spark, tables_dir)
@@ -351,3 +364,45 @@ def titles_by_small_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify_element_lines(
         read_table(spark, tables_dir, "element_lines"), new_run_dir(spark, "small_tree")
     )
+
+
+# ---------------------------------------------------------------- comparison
+
+
+def title_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, percentage and mean squared error of the title classifiers
+    on the same testing elements, one row per model: the decision tree, naive
+    Bayes and the baseline heading rule (elements with a NULL feature, which
+    the tree cannot score, are left out for all three)."""
+    labelled = _labelled(spark, tables_dir)
+    model, usable = fit_title_tree(labelled)
+    testing = elements.in_dataset(usable, TESTING).select(
+        "page_id", "position", "label", *FEATURE_FIELDS
+    )
+    tree = score_tree(model, testing, TITLE_TREE.categorical).select(
+        "page_id", "position", "label", "prediction"
+    )
+    hashed = _hashed_elements(spark, tables_dir)
+    bayes_model = fit_title_naive_bayes(hashed)
+    bayes = bayes_model.predict(
+        elements.in_dataset(hashed, TESTING).join(
+            testing.select("page_id", "position"), ["page_id", "position"], "left_semi"
+        )
+    ).select("page_id", "position", "label", "prediction")
+    rule = elements.with_heading_rule(testing).select("page_id", "position", "label", "prediction")
+    scored = (
+        tree.withColumn("model", F.lit("decision_tree"))
+        .unionByName(bayes.withColumn("model", F.lit("naive_bayes")))
+        .unionByName(rule.withColumn("model", F.lit("heading_rule")))
+    )
+    diff = F.col("label") - F.col("prediction")
+    agg = scored.groupBy("model").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("label") == F.col("prediction")).alias("correct"),
+        F.avg(diff * diff).alias("mse"),
+    )
+    share = F.col("correct") / F.col("rows")
+    return agg.select(
+        "model", "rows", "correct", F.round(share, 4).alias("accuracy"),
+        (share * 100).alias("accuracy_pct"), "mse",
+    )
