@@ -2,7 +2,9 @@
 
 ``KMeans`` no longer runs several initialisations in one fit, so restarts are
 separate fits with seeds ``seed, seed + 1, ...``; the run with the lowest sum
-of squared distances is kept.  The points are persisted across the restarts.
+of squared distances is kept (a tie goes to the earlier run).  The points are
+persisted across the restarts, and the restarts, which are independent, are
+submitted from a few driver threads so their jobs run side by side.
 
 Assignment to given centres is a per-row JVM expression (distances to each
 centre as literals, then the smallest), so it needs no join.
@@ -11,6 +13,7 @@ centre as literals, then the smallest), so it needs no join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -52,25 +55,28 @@ def best_of_restarts(
     runs: int = 10,
     seed: int = 0,
     features_col: str = "features",
+    parallel_runs: int = 4,
 ) -> KMeansRun:
     """Fit ``runs`` seeded random-initialised k-means models and keep the cheapest."""
     vectors = points.select(array_to_vector(F.col(features_col)).alias("features")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
+
+    def fit_run(i: int) -> tuple[KMeansModel, float]:
+        model = KMeans(
+            k=k, maxIter=max_iter, initMode="random", seed=seed + i, featuresCol="features"
+        ).fit(vectors)
+        return model, float(model.summary.trainingCost)
+
     try:
-        best = None
-        costs = []
-        for i in range(runs):
-            model = KMeans(
-                k=k, maxIter=max_iter, initMode="random", seed=seed + i, featuresCol="features"
-            ).fit(vectors)
-            cost = float(model.summary.trainingCost)
-            costs.append(cost)
-            if best is None or cost < best[1]:
-                best = (model, cost, seed + i)
-        return KMeansRun(model=best[0], seed=best[2], costs=costs)
+        with ThreadPoolExecutor(max_workers=max(1, min(runs, parallel_runs))) as pool:
+            results = list(pool.map(fit_run, range(runs)))
     finally:
         vectors.unpersist()
+    if not results:
+        raise ValueError("at least one run is needed")
+    best = min(range(runs), key=lambda i: (results[i][1], i))
+    return KMeansRun(model=results[best][0], seed=seed + best, costs=[c for _, c in results])
 
 
 def assign_clusters(run: KMeansRun, points: DataFrame, id_col: str = "point_id") -> DataFrame:

@@ -55,6 +55,31 @@ def labelled_elements(page_elements: DataFrame, pages: DataFrame) -> DataFrame:
     return elements.withColumn("label", title_label(F.col("kind")))
 
 
+def elements_in(
+    page_elements: DataFrame, pages: DataFrame, dataset: str, row_filter: Column | None = None
+) -> DataFrame:
+    """Distinct elements of the pages of one ``dataset``, with ``dataset`` and ``label``.
+
+    Repeated deliveries are identical copies, so ``row_filter`` runs on the
+    raw rows and the shuffle that removes copies only carries rows that pass.
+    The page restriction is a semi-join after de-duplication: joining first
+    would partition rows by page alone, and the de-duplication would reuse
+    that partitioning, leaving a hot page in one task.  After it, adaptive
+    execution broadcasts a small page set or splits a skewed page.
+    """
+    rows = page_elements if row_filter is None else page_elements.filter(row_filter)
+    keys = pages.filter(F.col("dataset") == dataset).select("page_id")
+    chosen = distinct_elements(rows).join(keys, "page_id", "left_semi")
+    return chosen.withColumn("dataset", F.lit(dataset)).withColumn(
+        "label", title_label(F.col("kind"))
+    )
+
+
+def candidates_of(page_elements: DataFrame, pages: DataFrame) -> DataFrame:
+    """Title candidates: distinct testing elements with a position and text."""
+    return elements_in(page_elements, pages, TESTING, is_candidate())
+
+
 def is_positioned(offset_x: Column, offset_y: Column) -> Column:
     """False only when both offsets are at or below zero."""
     return (offset_x > 0) | (offset_y > 0)

@@ -32,12 +32,19 @@ def _distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return elements.distinct_elements(read_table(spark, tables_dir, "page_elements"))
 
 
-def _encoder(spark: SparkSession, tables_dir: str, labelled: DataFrame):
-    return categories.fit_encoder(
-        elements.in_dataset(labelled, TRAINING), categories.CATEGORY_COLUMNS
+def _in(spark: SparkSession, tables_dir: str, dataset: str, row_filter=None) -> DataFrame:
+    return elements.elements_in(
+        read_table(spark, tables_dir, "page_elements"),
+        read_table(spark, tables_dir, "crawled_pages"),
+        dataset,
+        row_filter,
     )
 
 
+def _encoder(spark: SparkSession, tables_dir: str):
+    return categories.fit_encoder(_in(spark, tables_dir, TRAINING), categories.CATEGORY_COLUMNS)
+
+
 # ---------------------------------------------------------------- filters, labels
 
 
@@ -97,16 +104,14 @@ def load_page_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labelled = element_set(spark, tables_dir)
-    return categories.vocabulary(elements.in_dataset(labelled, TRAINING)).select(
+    return categories.vocabulary(_in(spark, tables_dir, TRAINING)).select(
         "column_name", "value", "category_index"
     )
 
 
 def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labelled = element_set(spark, tables_dir)
-    encoder = _encoder(spark, tables_dir, labelled)
-    testing = elements.in_dataset(labelled, TESTING)
+    encoder = _encoder(spark, tables_dir)
+    testing = _in(spark, tables_dir, TESTING)
     indexed = categories.encode_categories(testing, encoder, categories.CATEGORY_COLUMNS)
     return indexed.select(
         "page_id", "position", *[c + "_index" for c in categories.CATEGORY_COLUMNS]
@@ -114,10 +119,9 @@ def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unseen_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labelled = element_set(spark, tables_dir)
-    encoder = _encoder(spark, tables_dir, labelled)
+    encoder = _encoder(spark, tables_dir)
     sizes = categories.vocabulary_sizes(encoder, categories.CATEGORY_COLUMNS)
-    testing = elements.in_dataset(labelled, TESTING)
+    testing = _in(spark, tables_dir, TESTING)
     indexed = categories.encode_categories(testing, encoder, categories.CATEGORY_COLUMNS)
     counts = indexed.agg(
         F.count(F.lit(1)).alias("testing_rows"),
@@ -143,7 +147,7 @@ def unseen_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dense_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = element_set(spark, tables_dir)
-    encoder = _encoder(spark, tables_dir, labelled)
+    encoder = _encoder(spark, tables_dir)
     usable = labelled.filter(F.col("dataset").isin(TRAINING, TESTING)).dropna(
         subset=FEATURE_FIELDS[1:]
     )
@@ -180,13 +184,15 @@ def element_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _testing_with_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labelled = element_set(spark, tables_dir)
-    return elements.with_heading_rule(elements.in_dataset(labelled, TESTING))
+    return elements.with_heading_rule(_in(spark, tables_dir, TESTING))
+
+
+def _candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _in(spark, tables_dir, TESTING, elements.is_candidate())
 
 
 def _candidates_with_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labelled = element_set(spark, tables_dir)
-    return elements.with_heading_rule(elements.title_candidates(labelled))
+    return elements.with_heading_rule(_candidates(spark, tables_dir))
 
 
 def predicted_positives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,14 +236,12 @@ def mean_squared_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candidate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labelled = element_set(spark, tables_dir)
-    cands = elements.title_candidates(labelled).select("page_id", "position")
+    cands = _candidates(spark, tables_dir).select("page_id", "position")
     return number_within_groups(cands, "page_id", "position", "candidate_id")
 
 
 def preview(spark: SparkSession, tables_dir: str, rows: int = 20) -> DataFrame:
-    labelled = element_set(spark, tables_dir)
-    cands = elements.title_candidates(labelled)
+    cands = _candidates(spark, tables_dir)
     return (
         cands.select("page_id", "position", "tag", "offset_x", "offset_y")
         .orderBy("page_id", "position")
@@ -247,10 +251,7 @@ def preview(spark: SparkSession, tables_dir: str, rows: int = 20) -> DataFrame:
 
 def write_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates with their ids, written as Parquet and read back."""
-    labelled = element_set(spark, tables_dir)
-    cands = elements.title_candidates(labelled).select(
-        "page_id", "position", "tag", "text_length"
-    )
+    cands = _candidates(spark, tables_dir).select("page_id", "position", "tag", "text_length")
     numbered = number_within_groups(cands, "page_id", "position", "candidate_id")
     columns = ["page_id", "position", "candidate_id", "tag", "text_length"]
     path = f"{new_run_dir(spark, 'candidates')}/candidates"

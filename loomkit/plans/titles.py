@@ -59,10 +59,11 @@ def _with_document(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- text model
 
 
-def fit_title_text_model(labelled: DataFrame) -> PipelineModel:
-    """Text model fitted on all training elements' documents."""
-    training = _with_document(elements.in_dataset(labelled, TRAINING)).select("document", "label")
-    return fit_text_model(training, "document")
+def fit_title_text_model(training: DataFrame) -> PipelineModel:
+    """Text model fitted on the documents of training elements (rows of
+    other datasets are ignored)."""
+    docs = _with_document(elements.in_dataset(training, TRAINING)).select("document", "label")
+    return fit_text_model(docs, "document")
 
 
 def score_candidates(model: PipelineModel, labelled: DataFrame) -> DataFrame:
@@ -92,10 +93,10 @@ def find_titles(
     non-positive and total counts) and ``titles`` under ``output_dir``.
     """
     spark = page_elements.sparkSession
-    labelled = elements.labelled_elements(page_elements, pages)
-    model = fit_title_text_model(labelled)
+    model = fit_title_text_model(elements.elements_in(page_elements, pages, TRAINING))
+    candidates = elements.candidates_of(page_elements, pages)
     scored = number_within_groups(
-        score_candidates(model, labelled), "page_id", "position", "candidate_id"
+        score_candidates(model, candidates), "page_id", "position", "candidate_id"
     )
     write_table(scored.select(*CANDIDATE_COLUMNS), f"{output_dir}/candidates")
     candidates = spark.read.parquet(f"{output_dir}/candidates")
@@ -139,10 +140,14 @@ def scored_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted title probability of each distinct training document."""
-    labelled = _labelled(spark, tables_dir)
-    model = fit_title_text_model(labelled)
+    training = elements.elements_in(
+        read_table(spark, tables_dir, "page_elements"),
+        read_table(spark, tables_dir, "crawled_pages"),
+        TRAINING,
+    )
+    model = fit_title_text_model(training)
     docs = (
-        _with_document(elements.in_dataset(labelled, TRAINING))
+        _with_document(training)
         .groupBy("document")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -173,16 +178,22 @@ class TreeRun:
     reloaded_predictions: DataFrame
 
 
-def fit_title_tree(labelled: DataFrame, spec: TreeSpec = TITLE_TREE):
-    """Fit the title tree on NULL-free training elements; returns
-    ``(model, usable elements)``."""
-    training = elements.in_dataset(labelled, TRAINING).persist(StorageLevel.MEMORY_AND_DISK)
+def fit_title_tree(training: DataFrame, spec: TreeSpec = TITLE_TREE) -> PipelineModel:
+    """Fit the title tree: vocabularies from all training elements, the tree
+    on those without a NULL feature."""
+    training = elements.in_dataset(training, TRAINING).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         encoder = categories.fit_encoder(training, list(spec.categorical))
-        model = fit_tree_pipeline(training.dropna(subset=FEATURE_FIELDS), encoder, spec)
+        return fit_tree_pipeline(training.dropna(subset=FEATURE_FIELDS), encoder, spec)
     finally:
         training.unpersist()
-    return model, labelled.dropna(subset=FEATURE_FIELDS)
+
+
+def _tree_sets(page_elements: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training elements, and testing elements the tree can score (no NULL feature)."""
+    training = elements.elements_in(page_elements, pages, TRAINING)
+    testing = elements.elements_in(page_elements, pages, TESTING).dropna(subset=FEATURE_FIELDS)
+    return training, testing
 
 
 def classify_titles_by_tree(
@@ -191,12 +202,10 @@ def classify_titles_by_tree(
     """Train, score testing elements, report metrics, nodes and correct rows,
     save the model with its vocabularies once, reload it and score again."""
     spark = page_elements.sparkSession
-    labelled = elements.labelled_elements(page_elements, pages)
-    model, usable = fit_title_tree(labelled, spec)
+    training, testing = _tree_sets(page_elements, pages)
+    model = fit_title_tree(training, spec)
     model_path = save_model(model, f"{output_dir}/model")
-    testing = elements.in_dataset(usable, TESTING).select(
-        "page_id", "position", "label", *FEATURE_FIELDS
-    )
+    testing = testing.select("page_id", "position", "label", *FEATURE_FIELDS)
     scored = score_tree(model, testing, spec.categorical)
     write_table(scored, f"{output_dir}/scored")
     scored = spark.read.parquet(f"{output_dir}/scored")
@@ -228,8 +237,11 @@ def titles_by_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labelled = _labelled(spark, tables_dir)
-    model, _ = fit_title_tree(labelled)
+    training, _ = _tree_sets(
+        read_table(spark, tables_dir, "page_elements"),
+        read_table(spark, tables_dir, "crawled_pages"),
+    )
+    model = fit_title_tree(training)
     path = save_model(model, f"{new_run_dir(spark, 'title_tree')}/model")
     return node_table(spark, model, path)
 
@@ -240,11 +252,11 @@ def round_trip_title_tree(
 ) -> DataFrame:
     """Fit, save once to ``model_path`` (an existing path is an error unless
     ``overwrite``), reload, and score testing elements with both models."""
-    labelled = elements.labelled_elements(page_elements, pages)
-    model, usable = fit_title_tree(labelled, spec)
+    training, testing = _tree_sets(page_elements, pages)
+    model = fit_title_tree(training, spec)
     save_model(model, model_path, overwrite=overwrite)
     reloaded = PipelineModel.load(model_path)
-    testing = elements.in_dataset(usable, TESTING).select("page_id", "position", *FEATURE_FIELDS)
+    testing = testing.select("page_id", "position", *FEATURE_FIELDS)
     first = score_tree(model, testing, spec.categorical).withColumnRenamed(
         "prediction", "_first"
     )
@@ -374,11 +386,12 @@ def title_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     on the same testing elements, one row per model: the decision tree, naive
     Bayes and the baseline heading rule (elements with a NULL feature, which
     the tree cannot score, are left out for all three)."""
-    labelled = _labelled(spark, tables_dir)
-    model, usable = fit_title_tree(labelled)
-    testing = elements.in_dataset(usable, TESTING).select(
-        "page_id", "position", "label", *FEATURE_FIELDS
+    training, testing = _tree_sets(
+        read_table(spark, tables_dir, "page_elements"),
+        read_table(spark, tables_dir, "crawled_pages"),
     )
+    model = fit_title_tree(training)
+    testing = testing.select("page_id", "position", "label", *FEATURE_FIELDS)
     tree = score_tree(model, testing, TITLE_TREE.categorical).select(
         "page_id", "position", "label", "prediction"
     )

@@ -320,8 +320,10 @@ def score_elements_stream(
 def stream_score_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_scores")
     pages = read_table(spark, tables_dir, "crawled_pages")
-    labelled = elements.labelled_elements(read_table(spark, tables_dir, "page_elements"), pages)
-    model_path = save_model(fit_title_text_model(labelled), f"{run}/model")
+    training = elements.elements_in(
+        read_table(spark, tables_dir, "page_elements"), pages, elements.TRAINING
+    )
+    model_path = save_model(fit_title_text_model(training), f"{run}/model")
     for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
         table = score_elements_stream(
             read_table_stream(spark, tables_dir, "page_elements", MAX_FILES_PER_TRIGGER),
