@@ -107,14 +107,26 @@ NODE_SCHEMA = (
 )
 
 
-def node_table(spark: SparkSession, model: PipelineModel, saved_path: str) -> DataFrame:
-    """One row per tree node, read from the saved model's node data.
-
-    A tree of depth d has at most 2^(d+1) - 1 nodes, so the node rows are
-    bounded by the depth limit; depths are derived from the child links.
+def node_table(
+    spark: SparkSession, model: PipelineModel, saved_path: str | None = None,
+    scratch_dir: str | None = None,
+) -> DataFrame:
+    """One row per tree node, read from the stored model's node data.
+
+    ``saved_path`` is where the whole pipeline was saved; without one, the
+    tree stage alone is saved under ``scratch_dir``.  A tree of depth d has at
+    most 2^(d+1) - 1 nodes, so the node rows are bounded by the depth limit;
+    depths are derived from the child links.
     """
     index, tree = tree_stage(model)
-    data = spark.read.parquet(f"{saved_path}/stages/{index}_{tree.uid}/data")
+    if saved_path is not None:
+        data_path = f"{saved_path}/stages/{index}_{tree.uid}/data"
+    elif scratch_dir is not None:
+        tree.write().save(f"{scratch_dir}/tree")
+        data_path = f"{scratch_dir}/tree/data"
+    else:
+        raise ValueError("give saved_path or scratch_dir")
+    data = spark.read.parquet(data_path)
     nodes = {r["id"]: r for r in data.collect()}
     depth = {0: 0}
     order = [0]

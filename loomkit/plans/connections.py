@@ -12,9 +12,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.models.trees import TreeSpec, fit_tree_pipeline, node_table, save_model, score_tree
+from loomkit.models.trees import TreeSpec, fit_tree_pipeline, node_table, score_tree
 from loomkit.operators import categories, metrics
-from loomkit.session import new_run_dir
+from loomkit.session import new_run_dir, run_concurrently
 from loomkit.sources import connections as cn
 from loomkit.sources.sinks import read_accepted, write_split, write_table
 from loomkit.sources.tables import read_table
@@ -86,14 +86,15 @@ def classify_connections(lines: DataFrame, output_dir: str, spec: TreeSpec = INT
     spark = lines.sparkSession
     records = _records(lines)
     model = fit_intrusion_tree(records, spec)
-    model_path = save_model(model, f"{output_dir}/model")
     scored = score_tree(model, records.filter(F.col("part").isin("test", "new")),
                         spec.categorical)
     write_table(scored.select("file_name", "line_no", "part", "label", "prediction"),
                 f"{output_dir}/scored")
     scored = spark.read.parquet(f"{output_dir}/scored")
-    write_table(metrics.accuracy(scored), f"{output_dir}/accuracy")
-    write_table(node_table(spark, model, model_path), f"{output_dir}/nodes")
+    run_concurrently(
+        lambda: write_table(metrics.accuracy(scored), f"{output_dir}/accuracy"),
+        lambda: write_table(node_table(spark, model, scratch_dir=output_dir), f"{output_dir}/nodes"),
+    )
     return scored.select("file_name", "line_no", "label", "prediction")
 
 

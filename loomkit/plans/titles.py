@@ -30,7 +30,7 @@ from loomkit.operators import categories, elements, features, metrics
 from loomkit.operators.elements import FEATURE_FIELDS, TESTING, TRAINING
 from loomkit.operators.sequence import number_within_groups
 from loomkit.plans.texts import lookup_texts
-from loomkit.session import new_run_dir
+from loomkit.session import new_run_dir, run_concurrently
 from loomkit.sources import element_files
 from loomkit.sources.element_files import ELEMENT_COLUMNS, parse_element_lines
 from loomkit.sources.sinks import read_accepted, write_split, write_table
@@ -100,12 +100,14 @@ def find_titles(
     )
     write_table(scored.select(*CANDIDATE_COLUMNS), f"{output_dir}/candidates")
     candidates = spark.read.parquet(f"{output_dir}/candidates")
-    write_table(metrics.prediction_summary(candidates), f"{output_dir}/summary")
     predicted = candidates.filter(F.col("prediction") > 0).select(
         "page_id", "position", "tag", "offset_x", "offset_y", "probability"
     )
     titles = lookup_texts(predicted, text_records, title_col="title")
-    write_table(titles, f"{output_dir}/titles")
+    run_concurrently(
+        lambda: write_table(metrics.prediction_summary(candidates), f"{output_dir}/summary"),
+        lambda: write_table(titles, f"{output_dir}/titles"),
+    )
     return TitleSearch(
         model=model,
         candidates=candidates,
@@ -204,15 +206,22 @@ def classify_titles_by_tree(
     spark = page_elements.sparkSession
     training, testing = _tree_sets(page_elements, pages)
     model = fit_title_tree(training, spec)
-    model_path = save_model(model, f"{output_dir}/model")
+    model_path = f"{output_dir}/model"
     testing = testing.select("page_id", "position", "label", *FEATURE_FIELDS)
     scored = score_tree(model, testing, spec.categorical)
-    write_table(scored, f"{output_dir}/scored")
+    run_concurrently(
+        lambda: save_model(model, model_path),
+        lambda: write_table(scored, f"{output_dir}/scored"),
+    )
     scored = spark.read.parquet(f"{output_dir}/scored")
-    write_table(metrics.evaluation(scored), f"{output_dir}/evaluation")
-    write_table(node_table(spark, model, model_path), f"{output_dir}/nodes")
-    write_table(scored.filter(F.col("label") == F.col("prediction")), f"{output_dir}/correct")
-    reloaded = PipelineModel.load(model_path)
+    _, _, _, reloaded = run_concurrently(
+        lambda: write_table(metrics.evaluation(scored), f"{output_dir}/evaluation"),
+        lambda: write_table(node_table(spark, model, model_path), f"{output_dir}/nodes"),
+        lambda: write_table(
+            scored.filter(F.col("label") == F.col("prediction")), f"{output_dir}/correct"
+        ),
+        lambda: PipelineModel.load(model_path),
+    )
     again = score_tree(reloaded, testing, spec.categorical).select(
         "page_id", "position", F.col("prediction").alias("reloaded_prediction")
     )
@@ -242,8 +251,7 @@ def describe_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "crawled_pages"),
     )
     model = fit_title_tree(training)
-    path = save_model(model, f"{new_run_dir(spark, 'title_tree')}/model")
-    return node_table(spark, model, path)
+    return node_table(spark, model, scratch_dir=new_run_dir(spark, "title_tree"))
 
 
 def round_trip_title_tree(
@@ -359,16 +367,19 @@ def classify_element_lines(lines: DataFrame, output_dir: str, spec: TreeSpec = S
         model = fit_tree_pipeline(training, encoder, spec)
     finally:
         training.unpersist()
-    model_path = save_model(model, f"{output_dir}/model")
     testing = rows.filter(F.col("dataset") == TESTING)
     scored = score_tree(model, testing, spec.categorical).select(
         "file_name", "line_no", "label", "prediction"
     )
     write_table(scored, f"{output_dir}/scored")
     scored = spark.read.parquet(f"{output_dir}/scored")
-    write_table(metrics.accuracy(scored), f"{output_dir}/accuracy")
-    write_table(node_table(spark, model, model_path), f"{output_dir}/nodes")
-    write_table(scored.filter(F.col("label") == F.col("prediction")), f"{output_dir}/correct")
+    run_concurrently(
+        lambda: write_table(metrics.accuracy(scored), f"{output_dir}/accuracy"),
+        lambda: write_table(node_table(spark, model, scratch_dir=output_dir), f"{output_dir}/nodes"),
+        lambda: write_table(
+            scored.filter(F.col("label") == F.col("prediction")), f"{output_dir}/correct"
+        ),
+    )
     return scored
 
 
