@@ -29,6 +29,8 @@ from loomkit.operators.sequence import number_within_groups
 
 CATEGORY_COLUMNS = ["tag", "tag_code", "x", "y"]
 INDEX_SUFFIX = "_index"
+# Largest vocabulary a column may have; a fitted indexer holds it in memory.
+MAX_CATEGORIES = 65_536
 
 
 def category_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -71,17 +73,27 @@ def encoder_from_vocabulary(
 
 
 def fit_encoder(
-    training: DataFrame, columns: Sequence[str], suffix: str = INDEX_SUFFIX
+    training: DataFrame, columns: Sequence[str], suffix: str = INDEX_SUFFIX,
+    max_categories: int = MAX_CATEGORIES,
 ) -> PipelineModel:
     """Indexers for ``columns`` fitted on ``training`` with one distinct scan.
 
     The distinct values are the model, so they are collected once and sorted
-    by code point on the driver, the same order as :func:`vocabulary`.
+    by code point on the driver, the same order as :func:`vocabulary`.  At
+    most ``max_categories`` values per column are fetched; a column with more
+    is an error (it should be a numeric feature), never silently cut.
     """
-    rows = category_values(training, columns).distinct().collect()
+    limit = max_categories * len(columns) + 1
+    rows = category_values(training, columns).distinct().limit(limit).collect()
     labels: dict[str, list[str]] = {c: [] for c in columns}
     for r in rows:
         labels[r["column_name"]].append(r["value"])
+    too_many = [c for c, v in labels.items() if len(v) > max_categories]
+    if too_many or len(rows) == limit:
+        raise ValueError(
+            f"more than {max_categories} categories in {too_many or list(columns)}; "
+            "index such a column as a number instead"
+        )
     return _indexers({c: sorted(v) for c, v in labels.items()}, suffix)
 
 

@@ -3,6 +3,7 @@ were ambiguous or wrong, one test each."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from loomkit.models.trees import BINARY_LABEL_METADATA, binary_label
@@ -80,3 +81,10 @@ def test_bare_comma_and_comma_space_files_agree(spark):
     )
     rows = ef.read_elements(lines).drop("file_name").collect()
     assert rows[0] == rows[1] and rows[0]["kind"] == "title"
+
+
+def test_encoder_refuses_unbounded_vocabulary(spark):
+    df = spark.range(50).selectExpr("CAST(id AS STRING) AS c")
+    with pytest.raises(ValueError):
+        categories.fit_encoder(df, ["c"], max_categories=10)
+    assert len(categories.fit_encoder(df, ["c"], max_categories=50).stages[0].labels) == 50
