@@ -159,3 +159,34 @@ def node_table(
             )
         )
     return spark.createDataFrame(rows, NODE_SCHEMA)
+
+
+def leaf_rules(nodes: DataFrame, feature_names: list[str]) -> DataFrame:
+    """One row per leaf: the conditions on the path from the root, joined by
+    ``AND``, and the leaf's prediction.  Built from a node table (at most
+    2^(depth+1) - 1 rows)."""
+    spark = nodes.sparkSession
+    table = {r["node_id"]: r for r in nodes.collect()}
+
+    def name(i: int) -> str:
+        return feature_names[i] if 0 <= i < len(feature_names) else f"feature {i}"
+
+    rows = []
+    stack = [(0, [])]
+    while stack:
+        node_id, path = stack.pop()
+        r = table[node_id]
+        if r["is_leaf"]:
+            rows.append((node_id, " AND ".join(path) or "always", len(path), r["prediction"]))
+            continue
+        feature = name(r["feature"])
+        if r["categories"] is not None:
+            cats = "{" + ", ".join(str(int(c)) for c in r["categories"]) + "}"
+            left, right = f"{feature} in {cats}", f"{feature} not in {cats}"
+        else:
+            left, right = f"{feature} <= {r['threshold']}", f"{feature} > {r['threshold']}"
+        stack.append((r["right_child"], path + [right]))
+        stack.append((r["left_child"], path + [left]))
+    return spark.createDataFrame(
+        rows, "leaf_id int, rule string, conditions int, prediction double"
+    )

@@ -124,6 +124,17 @@ def logistic_training_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.error_rate(scored)
 
 
+def svm_training_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training error of the step-exact linear SVM: share of points whose
+    prediction (w.x > 0) differs from the label."""
+    points = read_labeled_points(spark, tables_dir)
+    w = fit_linear(points, HINGE, NUM_FEATURES)
+    scored = points.withColumn(
+        "prediction", F.when(w.margin(F.col("features")) > 0, 1.0).otherwise(0.0)
+    )
+    return metrics.error_rate(scored)
+
+
 def svm_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = read_labeled_points(spark, tables_dir)
     w = fit_linear(points, HINGE, NUM_FEATURES)

@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 
 from loomkit.models.naive_bayes import VectorNaiveBayes, fit_vector_naive_bayes
 from loomkit.models.text import fit_text_model, score_text
-from loomkit.models.trees import TreeSpec, fit_tree_pipeline, node_table, save_model, score_tree
+from loomkit.models.trees import (
+    TreeSpec,
+    fit_tree_pipeline,
+    leaf_rules,
+    node_table,
+    save_model,
+    score_tree,
+)
 from loomkit.operators import categories, elements, features, metrics
 from loomkit.operators.elements import FEATURE_FIELDS, TESTING, TRAINING
 from loomkit.operators.sequence import number_within_groups
@@ -254,6 +261,20 @@ def describe_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return node_table(spark, model, scratch_dir=new_run_dir(spark, "title_tree"))
 
 
+def tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted title tree as if/else rules: one row per leaf with the
+    conditions on its path (category index sets or thresholds, by feature
+    name) and its prediction."""
+    training, _ = _tree_sets(
+        read_table(spark, tables_dir, "page_elements"),
+        read_table(spark, tables_dir, "crawled_pages"),
+    )
+    model = fit_title_tree(training)
+    nodes = node_table(spark, model, scratch_dir=new_run_dir(spark, "tree_rules"))
+    names = [c + "_index" for c in TITLE_TREE.categorical] + list(TITLE_TREE.numeric)
+    return leaf_rules(nodes, names)
+
+
 def round_trip_title_tree(
     page_elements: DataFrame, pages: DataFrame, model_path: str, spec: TreeSpec = TITLE_TREE,
     overwrite: bool = False,

@@ -175,3 +175,12 @@ def test_approximations_within_bounds(spark, small, data_root):
         below, upto, n_col = ranks[0]
         target = r["q"] * n_col
         assert below - 0.01 * n_col <= target <= upto + 0.01 * n_col
+
+
+def test_tree_rules_cover_every_leaf(spark, small):
+    rules = titles.tree_rules(spark, small).collect()
+    assert rules
+    assert all(r["conditions"] <= 5 for r in rules)
+    assert all(r["conditions"] == 0 or r["rule"].count(" AND ") == r["conditions"] - 1 for r in rules)
+    err = points.svm_training_error(spark, small).first()
+    assert 0 <= err["training_error"] <= 1 and err["rows"] > 0
