@@ -51,8 +51,8 @@ def load_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
         "label", cn.attack_label(F.col("outcome"))
     )
     path = f"{new_run_dir(spark, 'connections')}/connections"
-    write_split(parsed, path, LOADED_COLUMNS, ["file_name", "line_no", "line"])
-    return read_accepted(spark, path, LOADED_COLUMNS)
+    schema = write_split(parsed, path, LOADED_COLUMNS, ["file_name", "line_no", "line"])
+    return read_accepted(spark, path, LOADED_COLUMNS, schema)
 
 
 def attack_rate_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,8 +90,9 @@ def load_page_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = element_set(spark, tables_dir)
     out_dir = new_run_dir(spark, "page_elements")
     columns = [*elements.ELEMENT_COLUMNS, "dataset", "label"]
-    write_table(labelled.select(*columns), f"{out_dir}/elements", partition_by=["dataset"])
-    table = spark.read.parquet(f"{out_dir}/elements").select(*columns)
+    clean = labelled.select(*columns)
+    write_table(clean, f"{out_dir}/elements", partition_by=["dataset"])
+    table = spark.read.schema(clean.schema).parquet(f"{out_dir}/elements").select(*columns)
     raw_rows = read_table(spark, tables_dir, "page_elements").count()
     kept = table.count()
     spark.createDataFrame(

@@ -70,9 +70,9 @@ def load_hvac_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     columns = [*rd.READING_COLUMNS, "label"]
     path = f"{new_run_dir(spark, 'hvac_readings')}/readings"
-    write_split(parsed, path, columns, ["file_name", "line_no", "line"],
+    schema = write_split(parsed, path, columns, ["file_name", "line_no", "line"],
                 skipped=F.col("is_header"))
-    return read_accepted(spark, path, columns)
+    return read_accepted(spark, path, columns, schema)
 
 
 def hot_share_by_building(spark: SparkSession, tables_dir: str) -> DataFrame:

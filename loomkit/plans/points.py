@@ -44,8 +44,8 @@ def load_labeled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = pt.parse_labeled_point_lines(read_table(spark, tables_dir, "labeled_lines"))
     columns = ["point_id", "label", "features"]
     path = f"{new_run_dir(spark, 'labeled_points')}/points"
-    write_split(parsed, path, columns, ["point_id", "line"])
-    return read_accepted(spark, path, columns)
+    schema = write_split(parsed, path, columns, ["point_id", "line"])
+    return read_accepted(spark, path, columns, schema)
 
 
 def load_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,8 +53,8 @@ def load_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parsed.withColumnRenamed("values", "features")
     columns = ["point_id", "features"]
     path = f"{new_run_dir(spark, 'points')}/points"
-    write_split(parsed, path, columns, ["point_id", "line"])
-    return read_accepted(spark, path, columns)
+    schema = write_split(parsed, path, columns, ["point_id", "line"])
+    return read_accepted(spark, path, columns, schema)
 
 
 def training_error(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -371,8 +371,8 @@ def load_element_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed element rows and quarantined lines, written in one pass."""
     parsed = parse_element_lines(read_table(spark, tables_dir, "element_lines"))
     path = f"{new_run_dir(spark, 'element_lines')}/elements"
-    write_split(parsed, path, ELEMENT_COLUMNS, ["file_name", "line_no", "line"])
-    return read_accepted(spark, path, ELEMENT_COLUMNS)
+    schema = write_split(parsed, path, ELEMENT_COLUMNS, ["file_name", "line_no", "line"])
+    return read_accepted(spark, path, ELEMENT_COLUMNS, schema)
 
 
 def classify_element_lines(lines: DataFrame, output_dir: str, spec: TreeSpec = SMALL_TREE):
