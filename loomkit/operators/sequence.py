@@ -25,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomkit.session import shared_dir, shuffle_partitions
+from loomkit.session import shared_dir
 
 
 def number_within_groups(
@@ -35,16 +35,20 @@ def number_within_groups(
     out_col: str,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """``df`` plus ``out_col``: 0, 1, 2, ... within each group in ``order_col`` order."""
-    n = num_partitions or shuffle_partitions(df.sparkSession)
+    """``df`` plus ``out_col``: 0, 1, 2, ... within each group in ``order_col`` order.
+
+    Without ``num_partitions`` the range cut uses the session's shuffle
+    partition count, and adaptive execution may merge adjacent small ranges
+    (merged ranges stay contiguous, so the numbering is unchanged).
+    """
     shared_dir(df.sparkSession)
     staged = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ranged = (
-            staged.repartitionByRange(n, group_col, order_col)
-            .withColumn("_piece", F.spark_partition_id())
-            .checkpoint(eager=True)
-        )
+        if num_partitions:
+            ranged = staged.repartitionByRange(num_partitions, group_col, order_col)
+        else:
+            ranged = staged.repartitionByRange(group_col, order_col)
+        ranged = ranged.withColumn("_piece", F.spark_partition_id()).checkpoint(eager=True)
     finally:
         staged.unpersist()
     local = ranged.withColumn(
