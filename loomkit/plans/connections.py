@@ -36,10 +36,12 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed connection records of the valid lines, outcome NULL when absent."""
     return cn.read_connections(_lines(spark, tables_dir))
 
 
 def label_attack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome and attack label (0.0 only for exactly 'normal.') of every valid connection line."""
     return cn.labelled_connections(_lines(spark, tables_dir)).select(
         "file_name", "line_no", "outcome", "label"
     )
@@ -56,6 +58,7 @@ def load_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attack_rate_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service: labelled connections, attacks and attack rate."""
     labelled = read_connections(spark, tables_dir).filter(F.col("outcome").isNotNull())
     attack = F.col("outcome") != cn.NORMAL_OUTCOME
     return labelled.groupBy("service").agg(
@@ -72,6 +75,8 @@ def _records(lines: DataFrame) -> DataFrame:
 
 
 def fit_intrusion_tree(records: DataFrame, spec: TreeSpec = INTRUSION_TREE):
+    """Intrusion tree fitted on the records of training files; categories are
+    indexed by the training vocabulary."""
     training = records.filter(F.col("part") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         encoder = categories.fit_encoder(training, list(spec.categorical))
@@ -99,6 +104,8 @@ def classify_connections(lines: DataFrame, output_dir: str, spec: TreeSpec = INT
 
 
 def intrusions_by_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intrusion tree predictions for test and unlabelled connections; accuracy and nodes
+    are written alongside."""
     return classify_connections(_lines(spark, tables_dir), new_run_dir(spark, "intrusions"))
 
 

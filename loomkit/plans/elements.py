@@ -49,12 +49,14 @@ def _encoder(spark: SparkSession, tables_dir: str):
 
 
 def label_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct element with its kind and title label (1.0 only for kind exactly 'title')."""
     return _distinct(spark, tables_dir).select(
         "page_id", "position", "kind", elements.title_label(F.col("kind")).alias("label")
     )
 
 
 def positioned_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct elements with a position on the page: either offset above zero."""
     d = _distinct(spark, tables_dir)
     return d.filter(elements.is_positioned(F.col("offset_x"), F.col("offset_y"))).select(
         "page_id", "position", "offset_x", "offset_y"
@@ -62,6 +64,7 @@ def positioned_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def elements_with_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct elements that carry text (text length above zero; NULL fails)."""
     d = _distinct(spark, tables_dir)
     return d.filter(elements.has_text(F.col("text_length"))).select(
         "page_id", "position", "text_length"
@@ -69,10 +72,12 @@ def elements_with_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tag_code_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct elements whose tag code differs from the sum of their tag's code points."""
     return elements.tag_code_mismatches(_distinct(spark, tables_dir))
 
 
 def duplicate_element_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elements delivered more than once, with the number of copies."""
     pe = read_table(spark, tables_dir, "page_elements")
     return (
         pe.groupBy("page_id", "position")
@@ -105,12 +110,15 @@ def load_page_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vocabulary of tag, tag code, x and y over training elements, with each value's index."""
     return categories.vocabulary(_in(spark, tables_dir, TRAINING)).select(
         "column_name", "value", "category_index"
     )
 
 
 def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category indexes of every testing element by the training vocabulary (unseen or
+    NULL: the vocabulary size)."""
     encoder = _encoder(spark, tables_dir)
     testing = _in(spark, tables_dir, TESTING)
     indexed = categories.encode_categories(testing, encoder, categories.CATEGORY_COLUMNS)
@@ -120,6 +128,8 @@ def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unseen_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per categorical column: vocabulary size, testing elements with an unseen (or NULL)
+    value, testing elements."""
     encoder = _encoder(spark, tables_dir)
     sizes = categories.vocabulary_sizes(encoder, categories.CATEGORY_COLUMNS)
     testing = _in(spark, tables_dir, TESTING)
@@ -147,6 +157,8 @@ def unseen_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dense_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled nine-value arrays (four category indexes, five geometry numbers) of
+    NULL-free training and testing elements."""
     labelled = element_set(spark, tables_dir)
     encoder = _encoder(spark, tables_dir)
     usable = labelled.filter(F.col("dataset").isin(TRAINING, TESTING)).dropna(
@@ -160,6 +172,8 @@ def dense_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hashed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled hashed counts (100 buckets) of the nine raw fields of every training and
+    testing element."""
     labelled = element_set(spark, tables_dir)
     usable = labelled.filter(F.col("dataset").isin(TRAINING, TESTING))
     hashed = features.hashed_fields(usable, FEATURE_FIELDS)
@@ -167,6 +181,8 @@ def hashed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def element_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training and testing elements as short documents of tag code and offsets, with the
+    title label."""
     labelled = element_set(spark, tables_dir)
     usable = labelled.filter(F.col("dataset").isin(TRAINING, TESTING))
     return usable.select(
@@ -197,6 +213,7 @@ def _candidates_with_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predicted_positives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title candidates the heading rule scores positive, as fed to the text lookup."""
     scored = _candidates_with_rule(spark, tables_dir)
     return scored.filter(F.col("prediction") > 0).select(
         "page_id", "position", "tag", "offset_x", "offset_y"
@@ -204,17 +221,20 @@ def predicted_positives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_prediction_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label and heading-rule prediction of every testing element."""
     return _testing_with_rule(spark, tables_dir).select(
         "page_id", "position", "label", "prediction"
     )
 
 
 def correct_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Testing elements whose heading-rule prediction equals their label."""
     pairs = label_prediction_pairs(spark, tables_dir)
     return pairs.filter(F.col("label") == F.col("prediction"))
 
 
 def feature_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label and named feature values of every testing element the heading rule gets right."""
     scored = _testing_with_rule(spark, tables_dir)
     return scored.filter(F.col("label") == F.col("prediction")).select(
         "page_id", "position", "label", *FEATURE_FIELDS
@@ -222,14 +242,18 @@ def feature_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prediction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidates scored positive, non-positive and in total by the heading rule."""
     return metrics.prediction_summary(_candidates_with_rule(spark, tables_dir))
 
 
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of the heading rule on testing elements: rounded fraction and unrounded
+    percentage."""
     return metrics.accuracy(_testing_with_rule(spark, tables_dir))
 
 
 def mean_squared_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean squared difference between label and heading-rule prediction on testing elements."""
     return metrics.mean_squared_error(_testing_with_rule(spark, tables_dir))
 
 
@@ -237,11 +261,13 @@ def mean_squared_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candidate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gapless zero-based candidate ids within each page, in position order."""
     cands = _candidates(spark, tables_dir).select("page_id", "position")
     return number_within_groups(cands, "page_id", "position", "candidate_id")
 
 
 def preview(spark: SparkSession, tables_dir: str, rows: int = 20) -> DataFrame:
+    """The first title candidates in page and position order, for a quick look."""
     cands = _candidates(spark, tables_dir)
     return (
         cands.select("page_id", "position", "tag", "offset_x", "offset_y")
@@ -261,6 +287,7 @@ def write_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candidates_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per testing page (with or without elements): host, elements and title candidates."""
     pages = read_table(spark, tables_dir, "crawled_pages").filter(F.col("dataset") == TESTING)
     d = _distinct(spark, tables_dir)
     per_page = d.groupBy("page_id").agg(
@@ -279,6 +306,7 @@ def candidates_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset (NULL for unknown pages): raw rows and distinct elements."""
     pe = read_table(spark, tables_dir, "page_elements")
     pages = read_table(spark, tables_dir, "crawled_pages")
     per_element = pe.groupBy("page_id", "position").agg(F.count(F.lit(1)).alias("copies"))
@@ -289,6 +317,8 @@ def dataset_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset: elements, titles, title share, pages, pages without a title and with
+    several."""
     pages = read_table(spark, tables_dir, "crawled_pages").filter(
         F.col("dataset").isin(TRAINING, TESTING)
     )
@@ -323,6 +353,7 @@ def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def host_title_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host: pages, distinct elements of those pages and labelled titles."""
     pages = read_table(spark, tables_dir, "crawled_pages")
     d = _distinct(spark, tables_dir)
     per_page = d.groupBy("page_id").agg(
@@ -338,6 +369,8 @@ def host_title_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct non-NULL values of each element column (HyperLogLog++, 1%
+    relative error)."""
     pe = read_table(spark, tables_dir, "page_elements")
     counts = pe.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in FEATURE_FIELDS])
     per_column = F.array(
@@ -354,6 +387,7 @@ QUANTILES = [0.25, 0.5, 0.75, 0.99]
 
 
 def approx_geometry_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of element geometry over distinct elements."""
     d = _distinct(spark, tables_dir)
     qs = d.agg(
         *[F.percentile_approx(c, QUANTILES, 10000).alias(c) for c in GEOMETRY_COLUMNS]

@@ -29,6 +29,7 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HVAC lines without header lines; empty and malformed lines stay."""
     return rd.drop_header_lines(_lines(spark, tables_dir)).select("file_name", "line_no", "line")
 
 
@@ -43,16 +44,19 @@ def scan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed readings of the valid, non-header HVAC lines."""
     return rd.read_readings(_lines(spark, tables_dir))
 
 
 def label_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target and actual temperature and hot label of every valid reading."""
     return _readings(spark, tables_dir).select(
         "file_name", "line_no", "target_temp", "actual_temp", "label"
     )
 
 
 def system_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings as short documents of system id and age, keyed by building, with the hot label."""
     r = _readings(spark, tables_dir)
     return r.select(
         "file_name",
@@ -76,6 +80,7 @@ def load_hvac_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_share_by_building(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per building: readings, hot readings, hot share and mean system age."""
     r = _readings(spark, tables_dir)
     return r.groupBy("building_id").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -113,6 +118,7 @@ def fit_hot_systems(readings: DataFrame) -> PipelineModel:
 
 
 def probe_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probe systems to score, unchanged."""
     return read_table(spark, tables_dir, "system_probes").select("probe_id", "system_info")
 
 
@@ -137,6 +143,7 @@ def hot_systems(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prediction_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored probes: prediction and both class probabilities as plain numbers."""
     model = fit_hot_systems(_readings(spark, tables_dir))
     return score_probes(model, probe_rows(spark, tables_dir)).select(
         "probe_id", "system_info", "prediction", F.col("probabilities").alias("probability")
@@ -159,11 +166,13 @@ def model_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased white-space tokens of every probe description."""
     probes = probe_rows(spark, tables_dir)
     return features.tokenize(probes, "system_info").select("probe_id", "tokens")
 
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashed term counts (2^18 buckets) of the probe tokens, as bucket and count lists."""
     probes = probe_rows(spark, tables_dir).filter(F.col("system_info").isNotNull())
     tokens = features.tokenize(probes, "system_info")
     return features.hashed_term_counts(tokens, "tokens").select("probe_id", "buckets", "counts")

@@ -24,14 +24,17 @@ REFERENCE_CENTRES = [[0.0, 0.0, 0.0], [10.0, 10.0, 10.0]]
 
 
 def read_labeled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label and 16 features of every valid labelled point line."""
     return pt.read_labeled_points(read_table(spark, tables_dir, "labeled_lines"), NUM_FEATURES)
 
 
 def read_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three features of every valid point line."""
     return pt.read_points(read_table(spark, tables_dir, "vector_lines"), DIMENSIONS)
 
 
 def sparse_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled points in sparse form: size, positions and values of the non-zero features."""
     p = read_labeled_points(spark, tables_dir)
     s = sparse_form(F.col("features"))
     return p.select(
@@ -41,6 +44,7 @@ def sparse_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_labeled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled point table and quarantined lines, written in one pass."""
     parsed = pt.parse_labeled_point_lines(read_table(spark, tables_dir, "labeled_lines"))
     columns = ["point_id", "label", "features"]
     path = f"{new_run_dir(spark, 'labeled_points')}/points"
@@ -49,6 +53,7 @@ def load_labeled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point table and quarantined lines, written in one pass."""
     parsed = pt.parse_point_lines(read_table(spark, tables_dir, "vector_lines"), DIMENSIONS)
     parsed = parsed.withColumnRenamed("values", "features")
     columns = ["point_id", "features"]
@@ -67,6 +72,7 @@ def training_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feature: points, mean, sample standard deviation, range and non-zero count."""
     p = read_labeled_points(spark, tables_dir)
     values = p.select(F.posexplode("features").alias("feature_index", "v"))
     return values.groupBy("feature_index").agg(
@@ -84,6 +90,8 @@ def _vectors(points: DataFrame) -> DataFrame:
 
 
 def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logistic regression (10 iterations, L2 0.01, intercept, standardised) fitted on the
+    labelled points; each point's probability and prediction."""
     points = _vectors(read_labeled_points(spark, tables_dir))
     model = LogisticRegression(maxIter=10, regParam=0.01).fit(points)
     out = model.transform(points)
@@ -94,6 +102,8 @@ def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear SVM (hinge loss, L2 0.01, no intercept, no scaling, 100 iterations); each
+    point's margin and prediction."""
     points = _vectors(read_labeled_points(spark, tables_dir))
     model = LinearSVC(
         maxIter=100, regParam=0.01, fitIntercept=False, standardization=False
@@ -106,16 +116,19 @@ def linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def logistic_regression_gd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of logistic regression trained by 100 fixed full-batch gradient steps."""
     w = fit_linear(read_labeled_points(spark, tables_dir), LOGISTIC, NUM_FEATURES)
     return weights_table(spark, w)
 
 
 def linear_svm_gd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of a linear SVM trained by 100 fixed full-batch subgradient steps."""
     w = fit_linear(read_labeled_points(spark, tables_dir), HINGE, NUM_FEATURES)
     return weights_table(spark, w)
 
 
 def logistic_training_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training error of the step-exact logistic regression."""
     points = read_labeled_points(spark, tables_dir)
     w = fit_linear(points, LOGISTIC, NUM_FEATURES)
     scored = points.withColumn(
@@ -136,6 +149,7 @@ def svm_training_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def svm_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of the step-exact linear SVM for every training point."""
     points = read_labeled_points(spark, tables_dir)
     w = fit_linear(points, HINGE, NUM_FEATURES)
     return points.select(
@@ -148,12 +162,14 @@ def svm_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_center(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each point's nearer reference centre and its distance to it."""
     p = read_points(spark, tables_dir)
     near = clustering.nearest_centre(F.col("features"), REFERENCE_CENTRES)
     return p.select("point_id", near["cluster"].alias("cluster"), near["distance"].alias("distance"))
 
 
 def cluster_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed and summed squared distance of the points to their nearer reference centre."""
     assigned = nearest_center(spark, tables_dir)
     return assigned.agg(
         F.count(F.lit(1)).alias("points"),
@@ -202,10 +218,12 @@ def cluster(points: DataFrame, output_dir: str, k: int = 2, runs: int = 10,
 
 
 def kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two k-means clusters (best of ten seeded restarts): name, size and centre."""
     _, clusters = cluster(read_points(spark, tables_dir), new_run_dir(spark, "kmeans"))
     return clusters.select("cluster", "points", "centre")
 
 
 def cluster_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each point's k-means cluster and distance to its centre; costs are written alongside."""
     assigned, _ = cluster(read_points(spark, tables_dir), new_run_dir(spark, "cluster_points"))
     return assigned

@@ -125,6 +125,7 @@ def find_titles(
 
 
 def titles_by_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts of the testing candidates the text model predicts as titles."""
     search = find_titles(
         read_table(spark, tables_dir, "page_elements"),
         read_table(spark, tables_dir, "crawled_pages"),
@@ -244,6 +245,8 @@ def classify_titles_by_tree(
 
 
 def titles_by_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title tree predictions for testing elements; metrics, nodes, correct rows and the
+    stored model are written alongside."""
     run = classify_titles_by_tree(
         read_table(spark, tables_dir, "page_elements"),
         read_table(spark, tables_dir, "crawled_pages"),
@@ -253,6 +256,7 @@ def titles_by_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted title tree, one row per node."""
     training, _ = _tree_sets(
         read_table(spark, tables_dir, "page_elements"),
         read_table(spark, tables_dir, "crawled_pages"),
@@ -299,6 +303,8 @@ def round_trip_title_tree(
 
 
 def title_model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of the fitted title tree and of its saved-and-reloaded copy for every
+    testing element."""
     return round_trip_title_tree(
         read_table(spark, tables_dir, "page_elements"),
         read_table(spark, tables_dir, "crawled_pages"),
@@ -322,12 +328,15 @@ def _hashed_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_title_naive_bayes(hashed: DataFrame) -> VectorNaiveBayes:
+    """Naive Bayes (smoothing 1) fitted on the training rows of hashed elements."""
     return fit_vector_naive_bayes(
         elements.in_dataset(hashed, TRAINING), num_buckets=features.FIELD_BUCKETS
     )
 
 
 def naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log priors and log likelihoods of naive Bayes fitted on the training elements'
+    hashed fields."""
     model = fit_title_naive_bayes(_hashed_elements(spark, tables_dir))
     return model.parameters(spark)
 
@@ -350,6 +359,7 @@ def titles_by_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts of the naive Bayes title classifier on testing elements."""
     return metrics.confusion_counts(_naive_bayes_predictions(spark, tables_dir))
 
 
@@ -364,6 +374,7 @@ SMALL_TREE = TreeSpec(
 
 
 def read_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed element rows of the valid lines of element files."""
     return element_files.read_elements(read_table(spark, tables_dir, "element_lines"))
 
 
@@ -405,6 +416,8 @@ def classify_element_lines(lines: DataFrame, output_dir: str, spec: TreeSpec = S
 
 
 def titles_by_small_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Small tree over raw element files: predictions for testing lines, with accuracy,
+    nodes and correct pairs written."""
     return classify_element_lines(
         read_table(spark, tables_dir, "element_lines"), new_run_dir(spark, "small_tree")
     )

@@ -70,10 +70,6 @@ def is_single_file(path: str) -> bool:
     return local is not None and os.path.isfile(local)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def run_concurrently(*actions: Callable[[], Any], max_workers: int = 4) -> list[Any]:
     """Run independent Spark actions from a few driver threads and return
     their results in order; their jobs then share the cluster instead of
