@@ -2,7 +2,7 @@
 
 Files under ``connections/train/`` train the tree; ``connections/test/`` and
 ``connections/new/`` (unlabelled) are scored.  An absent outcome counts as an
-attack in the label, as in the original experiment.
+attack in the label; ``attack_label(..., missing=None)`` leaves it NULL.
 """
 
 from __future__ import annotations

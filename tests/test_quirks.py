@@ -1,5 +1,5 @@
-"""Behaviours chosen where the original title, tree and descent experiments
-were ambiguous or wrong, one test each."""
+"""Edge behaviours of hashing, tokens, categories, labels, metrics and
+parsers, one test each."""
 
 from __future__ import annotations
 
