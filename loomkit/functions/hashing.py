@@ -6,8 +6,8 @@ A term's bucket is the non-negative remainder of the 32-bit MurmurHash3
 in the JVM.  Reports that list buckets per row need the bucket numbers as
 plain arrays:
 
-* for a small bucket count, :func:`sparse_counts_from_vector` reads them out of
-  a ``HashingTF`` vector entirely inside the JVM;
+* for a small bucket count, :func:`sparse_counts` reads them out of a
+  ``HashingTF`` vector, expanded by :func:`dense_counts`, inside the JVM;
 * for a large bucket count (2^18) a dense copy per row would be too big, so
   :func:`hashed_counts` computes the buckets with an Arrow-batched pandas UDF
   that caches each distinct term's bucket.
@@ -112,20 +112,20 @@ def hashed_counts(terms: Column, num_buckets: int) -> Column:
     return _counts(terms)
 
 
-def sparse_counts_from_vector(vector: Column, size: int) -> Column:
-    """Struct ``(buckets, counts)`` of the non-zero entries of a vector column.
+def sparse_counts(dense: Column, size: int) -> Column:
+    """Struct ``(buckets, counts)`` of the non-zero entries of a dense array.
 
-    Runs in the JVM; it expands the vector densely, so use it for small sizes.
+    ``dense`` should be a column reference (materialise a computed array with
+    ``withColumn`` first), since the bucket filter reads it once per position.
+    Both lists are filtered in index order, so they stay aligned.
     """
-    dense = vector_to_array(vector, "float64")
-    entries = F.filter(
-        F.transform(
-            F.sequence(F.lit(0), F.lit(size - 1)),
-            lambda i: F.struct(i.alias("b"), F.element_at(dense, i + 1).alias("c")),
-        ),
-        lambda e: e["c"] != 0,
-    )
-    return F.struct(
-        F.transform(entries, lambda e: e["b"]).alias("buckets"),
-        F.transform(entries, lambda e: e["c"]).alias("counts"),
+    buckets = F.filter(
+        F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.element_at(dense, i + 1) != 0
     )
+    counts = F.filter(dense, lambda c: c != 0)
+    return F.struct(buckets.alias("buckets"), counts.alias("counts"))
+
+
+def dense_counts(vector: Column) -> Column:
+    """A count vector (such as ``HashingTF`` output) as an array of doubles."""
+    return vector_to_array(vector, "float64")

@@ -8,7 +8,7 @@ from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.functions.hashing import hashed_counts, sparse_counts_from_vector
+from loomkit.functions.hashing import dense_counts, hashed_counts, sparse_counts
 from loomkit.functions.text import join_integers
 from loomkit.functions.vectors import nonzero_entries
 
@@ -66,10 +66,11 @@ def hashed_fields(
     hashed = HashingTF(
         inputCol="_terms", outputCol="features", numFeatures=num_buckets
     ).transform(with_terms)
-    sparse = sparse_counts_from_vector(F.col("features"), num_buckets)
-    return hashed.select(
+    expanded = hashed.withColumn("_dense", dense_counts(F.col("features")))
+    sparse = sparse_counts(F.col("_dense"), num_buckets)
+    return expanded.select(
         "*", sparse["buckets"].alias("buckets"), sparse["counts"].alias("counts")
-    ).drop("_terms")
+    ).drop("_terms", "_dense")
 
 
 def dense_vector(fields: Sequence[str]) -> Column:

@@ -42,8 +42,8 @@ def parse_connection_lines(lines: DataFrame) -> DataFrame:
     """
     cleaned = F.regexp_replace(F.col("line"), TRAILING_WHITESPACE, "")
     fields = split_fields(cleaned)
-    parsed = lines.select(
-        "file_name", "line_no", "line", fields.alias("_f"), F.size(fields).alias("_n")
+    parsed = lines.select("file_name", "line_no", "line", fields.alias("_f")).withColumn(
+        "_n", F.size("_f")
     )
     f = F.col("_f")
     numeric = F.concat(F.slice(f, 1, 1), F.slice(f, 5, NUMERIC_FIELD_COUNT))

@@ -43,8 +43,8 @@ def parse_hvac_lines(lines: DataFrame) -> DataFrame:
     fields 3 to 7; ``reason`` is NULL for valid lines and headers.
     """
     fields = F.transform(split_fields(F.col("line")), lambda f: F.trim(f))
-    parsed = lines.select(
-        "file_name", "line_no", "line", fields.alias("_f"), F.size(fields).alias("_n")
+    parsed = lines.select("file_name", "line_no", "line", fields.alias("_f")).withColumn(
+        "_n", F.size("_f")
     )
     header = is_header(F.col("line"))
     bad_int = F.exists(
