@@ -9,18 +9,15 @@ from pyspark.sql import functions as F
 def code_point_sum(c: Column) -> Column:
     """Sum of the Unicode code points of a string (``'H1'`` gives 121).
 
-    The string is encoded as UTF-32 (big-endian, no byte-order mark), so each code point is exactly four
-    bytes, read back as one number; no character is split or merged.
+    The string is encoded as UTF-32 (big-endian, no byte-order mark), so each
+    code point is exactly four bytes: eight hex digits, read back as one
+    number.  No character is split or merged.
     """
-    hexed = F.hex(F.encode(c, "utf-32"))
-    n = F.length(hexed) / 8
-    starts = F.sequence(F.lit(0), (n - 1).cast("int"))
-    codes = F.transform(
-        starts, lambda i: F.conv(F.substring(hexed, i * 8 + 1, 8), 16, 10).cast("int")
+    chunks = F.regexp_extract_all(F.hex(F.encode(c, "utf-32")), F.lit("[0-9A-F]{8}"), 0)
+    codes = F.transform(chunks, lambda h: F.conv(h, 16, 10).cast("int"))
+    return F.when(c.isNull(), F.lit(None).cast("int")).otherwise(
+        F.aggregate(codes, F.lit(0), lambda acc, x: acc + x)
     )
-    return F.when(c.isNull(), F.lit(None).cast("int")).when(
-        F.length(c) == 0, F.lit(0)
-    ).otherwise(F.aggregate(codes, F.lit(0), lambda acc, x: acc + x))
 
 
 def split_fields(c: Column, separator: str = ",") -> Column:
