@@ -117,3 +117,36 @@ def score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_tree(model, unlabelled, INTRUSION_TREE.categorical).select(
         "file_name", "line_no", "protocol", "service", "prediction"
     )
+
+
+def intrusion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of the intrusion tree per scored file part (test, new): rows,
+    labelled rows (with an outcome), accuracy over labelled rows, attack
+    recall (attacks caught) and false-alarm rate (normal lines flagged)."""
+    records = _records(_lines(spark, tables_dir))
+    model = fit_intrusion_tree(records)
+    scored = score_tree(model, records.filter(F.col("part").isin("test", "new")),
+                        INTRUSION_TREE.categorical)
+    labelled = F.col("outcome").isNotNull()
+    attack = labelled & (F.col("label") == 1.0)
+    normal = labelled & (F.col("label") == 0.0)
+    flagged = F.col("prediction") == 1.0
+    counts = scored.groupBy("part").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(labelled).alias("labelled"),
+        F.count_if(labelled & (F.col("label") == F.col("prediction"))).alias("_correct"),
+        F.count_if(attack).alias("_attacks"),
+        F.count_if(attack & flagged).alias("_caught"),
+        F.count_if(normal).alias("_normals"),
+        F.count_if(normal & flagged).alias("_false_alarms"),
+    )
+
+    def ratio(num: str, den: str):
+        return F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
+
+    return counts.select(
+        "part", "rows", "labelled",
+        F.round(ratio("_correct", "labelled"), 4).alias("accuracy"),
+        ratio("_caught", "_attacks").alias("attack_recall"),
+        ratio("_false_alarms", "_normals").alias("false_alarm_rate"),
+    )

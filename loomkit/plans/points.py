@@ -217,6 +217,17 @@ def cluster(points: DataFrame, output_dir: str, k: int = 2, runs: int = 10,
     return with_distance, summaries
 
 
+def kmeans_run_costs(spark: SparkSession, tables_dir: str, runs: int = 10) -> DataFrame:
+    """Cost (sum of squared distances) of each seeded k-means restart, and
+    which run is kept: the cheapest, the earlier run on a tie."""
+    run = clustering.best_of_restarts(read_points(spark, tables_dir), k=2, max_iter=10, runs=runs)
+    kept = run.seed
+    return spark.createDataFrame(
+        [(i, i, cost, i == kept) for i, cost in enumerate(run.costs)],
+        "run int, seed bigint, cost double, kept boolean",
+    )
+
+
 def kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two k-means clusters (best of ten seeded restarts): name, size and centre."""
     _, clusters = cluster(read_points(spark, tables_dir), new_run_dir(spark, "kmeans"))

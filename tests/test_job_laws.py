@@ -184,3 +184,16 @@ def test_tree_rules_cover_every_leaf(spark, small):
     assert all(r["conditions"] == 0 or r["rule"].count(" AND ") == r["conditions"] - 1 for r in rules)
     err = points.svm_training_error(spark, small).first()
     assert 0 <= err["training_error"] <= 1 and err["rows"] > 0
+
+
+def test_kmeans_run_costs_and_intrusion_metrics(spark, small):
+    costs = points.kmeans_run_costs(spark, small).collect()
+    assert len(costs) == 10 and sum(r["kept"] for r in costs) == 1
+    kept = next(r for r in costs if r["kept"])
+    assert all(kept["cost"] <= r["cost"] for r in costs)
+    parts = {r["part"]: r for r in connections.intrusion_metrics(spark, small).collect()}
+    assert set(parts) <= {"test", "new"}
+    for r in parts.values():
+        assert r["labelled"] <= r["rows"]
+        for k in ("accuracy", "attack_recall", "false_alarm_rate"):
+            assert r[k] is None or 0 <= r[k] <= 1
