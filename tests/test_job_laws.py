@@ -197,3 +197,30 @@ def test_kmeans_run_costs_and_intrusion_metrics(spark, small):
         assert r["labelled"] <= r["rows"]
         for k in ("accuracy", "attack_recall", "false_alarm_rate"):
             assert r[k] is None or 0 <= r[k] <= 1
+
+
+def test_title_models_beat_the_majority_class_on_held_out_pages(spark, data_root):
+    from loomkit.operators import elements as ops
+    from loomkit.operators import metrics
+    from loomkit.sources.tables import read_table
+
+    tables = os.path.join(data_root, "sf0.01")
+    pe = read_table(spark, tables, "page_elements")
+    pages = read_table(spark, tables, "crawled_pages")
+    candidates = ops.candidates_of(pe, pages)
+    model = titles.fit_title_text_model(ops.elements_in(pe, pages, "training"))
+    scored = titles.score_candidates(model, candidates).join(
+        candidates.select("page_id", "position", "label"), ["page_id", "position"]
+    )
+    ev = metrics.evaluation(scored).first()
+    majority = scored.agg(F.avg(1.0 - F.col("label"))).first()[0]
+    assert ev["correct"] / ev["rows"] > majority
+    found = scored.filter("label = 1.0").agg(F.avg("prediction")).first()[0]
+    assert found > 0.5
+    compared = {r["model"]: r for r in titles.title_model_metrics(spark, tables).collect()}
+    tree = compared["decision_tree"]
+    testing_majority = 1.0 - (
+        ops.elements_in(pe, pages, "testing").dropna(subset=ops.FEATURE_FIELDS)
+        .agg(F.avg("label")).first()[0]
+    )
+    assert tree["correct"] / tree["rows"] > testing_majority
