@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.functions.numbers import NUMBER_PATTERN, parse_number
+from loomkit.functions.numbers import parse_number
 from loomkit.functions.text import folder_after, split_fields
 
 NORMAL_OUTCOME = "normal."
@@ -46,24 +46,27 @@ def parse_connection_lines(lines: DataFrame) -> DataFrame:
         "_n", F.size("_f")
     )
     f = F.col("_f")
+    # Fields 1 and 5 to 41 parsed once; a field that is not a number is NULL.
     numeric = F.concat(F.slice(f, 1, 1), F.slice(f, 5, NUMERIC_FIELD_COUNT))
+    parsed = parsed.withColumn("_x", F.transform(numeric, parse_number))
+    x = F.col("_x")
     reason = (
         F.when(~F.col("_n").isin(41, 42),
                F.format_string("expected 41 or 42 fields, found %d", F.col("_n")))
         .when(F.exists(F.slice(f, 2, 3), lambda v: v == ""),
               F.lit("empty protocol, service or flag"))
-        .when(F.exists(numeric, lambda v: ~v.rlike(NUMBER_PATTERN)),
+        .when(F.exists(x, lambda v: v.isNull()),
               F.lit("field 1 or 5 to 41 is not a number"))
     )
     return parsed.select(
         "file_name",
         "line_no",
         folder_after(F.col("file_name"), "connections/").alias("part"),
-        parse_number(F.get(f, 0)).alias("duration"),
+        F.get(x, 0).alias("duration"),
         F.get(f, 1).alias("protocol"),
         F.get(f, 2).alias("service"),
         F.get(f, 3).alias("flag"),
-        F.transform(F.slice(f, 5, NUMERIC_FIELD_COUNT), parse_number).alias("numbers"),
+        F.slice(x, 2, NUMERIC_FIELD_COUNT).alias("numbers"),
         F.when(F.col("_n") == 42, F.get(f, 41)).alias("outcome"),
         "line",
         reason.alias("reason"),

@@ -10,25 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.functions.numbers import NUMBER_PATTERN, parse_number, strip_whitespace
+from loomkit.functions.numbers import parse_number, strip_whitespace
 
 
 def parse_point_lines(lines: DataFrame, tokens_per_line: int) -> DataFrame:
     """``point_id``, ``line``, the parsed numbers and ``reason`` (NULL when valid)."""
     tokens = F.split(strip_whitespace(F.col("line")), " +", -1)
-    parsed = lines.select("point_id", "line", tokens.alias("_t"))
-    n = F.size(F.col("_t"))
+    # Each token parsed once; a token that is not a number is NULL.
+    parsed = lines.select(
+        "point_id", "line", F.transform(tokens, parse_number).alias("_v")
+    )
+    n = F.size(F.col("_v"))
     reason = F.when(
         n != tokens_per_line,
         F.format_string(f"expected {tokens_per_line} numbers, found %d tokens", n),
     ).when(
-        F.exists(F.col("_t"), lambda t: ~t.rlike(NUMBER_PATTERN)),
+        F.exists(F.col("_v"), lambda v: v.isNull()),
         F.lit("a token is not a number"),
     )
     return parsed.select(
         "point_id",
         "line",
-        F.transform(F.col("_t"), parse_number).alias("values"),
+        F.col("_v").alias("values"),
         reason.alias("reason"),
     )
 

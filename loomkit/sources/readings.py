@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.functions.numbers import INTEGER_PATTERN, parse_int
+from loomkit.functions.numbers import parse_int
 from loomkit.functions.text import split_fields
 
 HEADER_MARKER = "Date"
@@ -47,10 +47,9 @@ def parse_hvac_lines(lines: DataFrame) -> DataFrame:
         "_n", F.size("_f")
     )
     header = is_header(F.col("line"))
-    bad_int = F.exists(
-        F.slice(F.col("_f"), 3, 5),
-        lambda f: ~f.rlike(INTEGER_PATTERN) | f.try_cast("int").isNull(),
-    )
+    # Fields 3 to 7 parsed once; a field that is not a 32-bit integer is NULL.
+    parsed = parsed.withColumn("_i", F.transform(F.slice(F.col("_f"), 3, 5), parse_int))
+    bad_int = F.exists(F.col("_i"), lambda v: v.isNull())
     reason = (
         F.when(header, F.lit(None).cast("string"))
         .when(F.col("_n") != 7, F.format_string("expected 7 fields, found %d", F.col("_n")))
@@ -66,10 +65,10 @@ def parse_hvac_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         g(0).alias("reading_date"),
         g(1).alias("reading_time"),
-        parse_int(g(2)).alias("target_temp"),
-        parse_int(g(3)).alias("actual_temp"),
-        parse_int(g(4)).alias("system"),
-        parse_int(g(5)).alias("system_age"),
+        F.get(F.col("_i"), 0).alias("target_temp"),
+        F.get(F.col("_i"), 1).alias("actual_temp"),
+        F.get(F.col("_i"), 2).alias("system"),
+        F.get(F.col("_i"), 3).alias("system_age"),
         g(6).alias("building_id"),
         "line",
         header.alias("is_header"),
