@@ -17,7 +17,7 @@ from loomkit.operators import categories, metrics
 from loomkit.session import new_run_dir, run_concurrently
 from loomkit.sources import connections as cn
 from loomkit.sources.sinks import read_accepted, write_split, write_table
-from loomkit.sources.tables import read_table
+from loomkit.sources.tables import read_lines
 
 LOADED_COLUMNS = [
     "file_name", "line_no", "part", "duration", "protocol", "service", "flag",
@@ -32,7 +32,7 @@ INTRUSION_TREE = TreeSpec(
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "connection_lines")
+    return read_lines(spark, tables_dir, "connection_lines")
 
 
 def read_connections(spark: SparkSession, tables_dir: str) -> DataFrame:

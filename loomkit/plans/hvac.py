@@ -17,11 +17,11 @@ from loomkit.operators import features
 from loomkit.session import new_run_dir
 from loomkit.sources import readings as rd
 from loomkit.sources.sinks import read_accepted, write_split, write_table
-from loomkit.sources.tables import read_table
+from loomkit.sources.tables import read_lines, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "hvac_lines")
+    return read_lines(spark, tables_dir, "hvac_lines")
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from loomkit.operators.features import sparse_form
 from loomkit.session import new_run_dir
 from loomkit.sources import points as pt
 from loomkit.sources.sinks import read_accepted, write_split, write_table
-from loomkit.sources.tables import read_table
+from loomkit.sources.tables import read_lines
 
 NUM_FEATURES = 16
 DIMENSIONS = 3
@@ -25,12 +25,12 @@ REFERENCE_CENTRES = [[0.0, 0.0, 0.0], [10.0, 10.0, 10.0]]
 
 def read_labeled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label and 16 features of every valid labelled point line."""
-    return pt.read_labeled_points(read_table(spark, tables_dir, "labeled_lines"), NUM_FEATURES)
+    return pt.read_labeled_points(read_lines(spark, tables_dir, "labeled_lines"), NUM_FEATURES)
 
 
 def read_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three features of every valid point line."""
-    return pt.read_points(read_table(spark, tables_dir, "vector_lines"), DIMENSIONS)
+    return pt.read_points(read_lines(spark, tables_dir, "vector_lines"), DIMENSIONS)
 
 
 def sparse_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def sparse_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_labeled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled point table and quarantined lines, written in one pass."""
-    parsed = pt.parse_labeled_point_lines(read_table(spark, tables_dir, "labeled_lines"))
+    parsed = pt.parse_labeled_point_lines(read_lines(spark, tables_dir, "labeled_lines"))
     columns = ["point_id", "label", "features"]
     path = f"{new_run_dir(spark, 'labeled_points')}/points"
     schema = write_split(parsed, path, columns, ["point_id", "line"])
@@ -54,7 +54,7 @@ def load_labeled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Point table and quarantined lines, written in one pass."""
-    parsed = pt.parse_point_lines(read_table(spark, tables_dir, "vector_lines"), DIMENSIONS)
+    parsed = pt.parse_point_lines(read_lines(spark, tables_dir, "vector_lines"), DIMENSIONS)
     parsed = parsed.withColumnRenamed("values", "features")
     columns = ["point_id", "features"]
     path = f"{new_run_dir(spark, 'points')}/points"

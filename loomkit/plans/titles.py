@@ -41,7 +41,7 @@ from loomkit.session import new_run_dir, run_concurrently
 from loomkit.sources import element_files
 from loomkit.sources.element_files import ELEMENT_COLUMNS, parse_element_lines
 from loomkit.sources.sinks import read_accepted, write_split, write_table
-from loomkit.sources.tables import read_table
+from loomkit.sources.tables import read_lines, read_table
 from loomkit.sources.element_files import read_element_texts as parse_texts
 
 CANDIDATE_COLUMNS = [
@@ -375,12 +375,12 @@ SMALL_TREE = TreeSpec(
 
 def read_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed element rows of the valid lines of element files."""
-    return element_files.read_elements(read_table(spark, tables_dir, "element_lines"))
+    return element_files.read_elements(read_lines(spark, tables_dir, "element_lines"))
 
 
 def load_element_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed element rows and quarantined lines, written in one pass."""
-    parsed = parse_element_lines(read_table(spark, tables_dir, "element_lines"))
+    parsed = parse_element_lines(read_lines(spark, tables_dir, "element_lines"))
     path = f"{new_run_dir(spark, 'element_lines')}/elements"
     schema = write_split(parsed, path, ELEMENT_COLUMNS, ["file_name", "line_no", "line"])
     return read_accepted(spark, path, ELEMENT_COLUMNS, schema)
@@ -419,7 +419,7 @@ def titles_by_small_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Small tree over raw element files: predictions for testing lines, with accuracy,
     nodes and correct pairs written."""
     return classify_element_lines(
-        read_table(spark, tables_dir, "element_lines"), new_run_dir(spark, "small_tree")
+        read_lines(spark, tables_dir, "element_lines"), new_run_dir(spark, "small_tree")
     )
 
 
