@@ -47,12 +47,22 @@ def normalized(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
-def duckdb_rows(tables_dir: str, sql: str):
+def _connect(tables_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def duckdb_types(tables_dir: str, sql: str) -> list[str]:
+    """DuckDB type names of the result columns of ``sql``."""
+    return [r[1] for r in _connect(tables_dir).execute(f"DESCRIBE {sql}").fetchall()]
+
+
+def duckdb_rows(tables_dir: str, sql: str):
+    con = _connect(tables_dir)
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()

@@ -127,3 +127,31 @@ def test_hvac_stream_counts_each_line_once(spark, scratch):
     assert got == want == {"3": (2, 1), "1": (3, 3)}
     quarantined = spark.read.parquet(f"{scratch}/out/quarantine")
     assert quarantined.count() == 1
+
+
+def test_stream_reader_takes_a_file_or_a_folder(spark, scratch):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from loomkit.session import local_path
+
+    single = local_path(f"{scratch}/single")
+    os.makedirs(single)
+    pq.write_table(
+        pa.table({"probe_id": pa.array([1, 2], pa.int64()), "system_info": ["2 3", None]}),
+        table_path(single, "system_probes"),
+    )
+    folder = f"{scratch}/folder"
+    append(spark, folder, "system_probes", [(3, "4 5")])
+    append(spark, folder, "system_probes", [(4, "6 7")])
+    for name, tables in (("single_file", single), ("part_files", folder)):
+        stream = read_table_stream(spark, tables, "system_probes")
+        query = (
+            stream.writeStream.format("memory").queryName(name)
+            .option("checkpointLocation", f"{scratch}/ck_{name}")
+            .trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+        assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == 2
