@@ -224,3 +224,18 @@ def test_title_models_beat_the_majority_class_on_held_out_pages(spark, data_root
         .agg(F.avg("label")).first()[0]
     )
     assert tree["correct"] / tree["rows"] > testing_majority
+
+
+def test_kmeans_finds_the_two_dense_groups(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    assigned = points.cluster_points(spark, tables)
+    reference = points.nearest_center(spark, tables)
+    pairs = assigned.join(reference.withColumnRenamed("cluster", "group"), "point_id")
+    counts = {(r["cluster"], r["group"]): r["n"] for r in
+              pairs.groupBy("cluster", "group").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(counts.values())
+    by_cluster: dict = {}
+    for (cluster, group), n in counts.items():
+        by_cluster.setdefault(cluster, {})[group] = n
+    agreeing = sum(max(groups.values()) for groups in by_cluster.values())
+    assert len(by_cluster) == 2 and agreeing >= 0.99 * total
