@@ -239,3 +239,14 @@ def test_kmeans_finds_the_two_dense_groups(spark, data_root):
         by_cluster.setdefault(cluster, {})[group] = n
     agreeing = sum(max(groups.values()) for groups in by_cluster.values())
     assert len(by_cluster) == 2 and agreeing >= 0.99 * total
+
+
+def test_intrusion_tree_beats_the_majority_class_on_test_files(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    test = connections.intrusion_metrics(spark, tables).filter("part = 'test'").first()
+    labelled = connections.read_connections(spark, tables).filter(
+        F.col("file_name").contains("connections/test/") & F.col("outcome").isNotNull()
+    )
+    attacks = labelled.filter(F.col("outcome") != "normal.").count() / labelled.count()
+    assert test["labelled"] == labelled.count()
+    assert test["accuracy"] > max(attacks, 1 - attacks)
