@@ -250,3 +250,12 @@ def test_intrusion_tree_beats_the_majority_class_on_test_files(spark, data_root)
     attacks = labelled.filter(F.col("outcome") != "normal.").count() / labelled.count()
     assert test["labelled"] == labelled.count()
     assert test["accuracy"] > max(attacks, 1 - attacks)
+
+
+def test_hvac_tree_beats_the_majority_class(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    rows = hvac.decision_tree(spark, tables).collect()
+    readings = sum(r["readings"] for r in rows)
+    hot = sum(r["hot"] for r in rows)
+    correct = sum(r["hot"] if r["prediction"] == 1.0 else r["readings"] - r["hot"] for r in rows)
+    assert correct / readings > max(hot, readings - hot) / readings
