@@ -224,6 +224,8 @@ def test_title_models_beat_the_majority_class_on_held_out_pages(spark, data_root
         .agg(F.avg("label")).first()[0]
     )
     assert tree["correct"] / tree["rows"] > testing_majority
+    bayes = compared["naive_bayes"]
+    assert bayes["correct"] / bayes["rows"] > testing_majority
 
 
 def test_kmeans_finds_the_two_dense_groups(spark, data_root):
