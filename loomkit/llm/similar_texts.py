@@ -93,8 +93,8 @@ def _sampled_occurrences(buckets: int):
 
     Each row holds the shingles of one bucket and the number of the set that
     has each.  A shingle that several sets of one task share is sent once, for
-    no set: it already counts as shared for all of them.  A row of bucket -1
-    lists the sets themselves with what they need and have so far.
+    no set: it already counts as shared for all of them.  Further rows name
+    the sets themselves, with the shared shingles that each still misses.
     """
     limit = np.uint64(int(SAMPLE * (1 << 64)) - 1)
 
@@ -118,7 +118,8 @@ def _sampled_occurrences(buckets: int):
         base = part << 32
         yield pa.RecordBatch.from_arrays(
             [pa.array(base + rows), _binary(names[rows]), pa.array((sampled - spare - have)[rows]),
-             pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.binary()), pa.nulls(len(rows), pa.binary())],
+             pa.array(np.full(len(rows), part % buckets, np.int32)), pa.nulls(len(rows), pa.binary()),
+             pa.nulls(len(rows), pa.binary())],
             _PACKED,
         )
         value, who = shingles[starts], np.where(many, -1, owner[starts]).astype(np.int32)
@@ -158,11 +159,13 @@ _PACKED = ["set_no", "set_id", "missing", "bucket", "shingles", "sets"]
 
 def _shared_by_set(table: pa.Table) -> pa.Table:
     """For one bucket: how many shingles each set shares with another task's."""
-    values, who = [], []
-    for base, shingles, sets in zip(*(table.column(c).to_pylist() for c in ("set_no", "shingles", "sets"))):
-        number = np.frombuffer(sets, np.int32).astype(np.int64)
-        values.append(np.frombuffer(shingles, np.uint32))
-        who.append(np.where(number < 0, -1, number + base))
+    named = table.filter(table.column("set_id").is_valid())
+    packed = table.filter(table.column("set_id").is_null())
+    values, who = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+    for base, shingles, sets in zip(*(packed.column(c) for c in ("set_no", "shingles", "sets"))):
+        number = np.frombuffer(sets.as_buffer(), np.int32).astype(np.int64)
+        values.append(np.frombuffer(shingles.as_buffer(), np.uint32))
+        who.append(np.where(number < 0, -1, number + base.as_py()))
     value, who = np.concatenate(values), np.concatenate(who)
     order = np.argsort(value)
     value, who = value[order], who[order]
@@ -171,7 +174,10 @@ def _shared_by_set(table: pa.Table) -> pa.Table:
     shared[1:] |= same
     shared[:-1] |= same
     sets, counts = np.unique(who[shared & (who >= 0)], return_counts=True)
-    return pa.table({"set_no": sets, "n": counts})
+    return pa.concat_tables([
+        named.select(["set_no", "set_id", "missing"]),
+        pa.table({"set_no": sets, "set_id": pa.nulls(len(sets), pa.binary()), "missing": -counts}),
+    ])
 
 
 def _sets_with_company(texts: DataFrame, n_shingles: int) -> DataFrame:
@@ -182,21 +188,14 @@ def _sets_with_company(texts: DataFrame, n_shingles: int) -> DataFrame:
     other document.  This is counted on a fixed share of all possible shingles.
     """
     buckets = int(n_shingles * SAMPLE) // OCCURRENCES_A_TASK + 1
-    packed = stored(
-        texts.mapInArrow(
-            _sampled_occurrences(buckets),
-            "set_no long, set_id binary, missing long, bucket int, shingles binary, sets binary",
-        ),
-        "shingle-occurrences",
-    )
-    shared = (
-        packed.where("bucket is not null").select("bucket", "set_no", "shingles", "sets")
-        .groupBy("bucket").applyInArrow(_shared_by_set, "set_no long, n long")
-        .groupBy("set_no").agg(F.sum("n").alias("n"))
+    packed = texts.mapInArrow(
+        _sampled_occurrences(buckets),
+        "set_no long, set_id binary, missing long, bucket int, shingles binary, sets binary",
     )
-    sets = packed.where("bucket is null").select("set_no", "set_id", "missing")
     return (
-        sets.join(shared, "set_no", "left").where("missing <= coalesce(n, 0)").select("set_id").distinct()
+        packed.groupBy("bucket").applyInArrow(_shared_by_set, "set_no long, set_id binary, missing long")
+        .groupBy("set_no").agg(F.max("set_id").alias("set_id"), F.sum("missing").alias("missing"))
+        .where("missing <= 0").select("set_id").distinct()
     )
 
 
@@ -338,6 +337,15 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The documents without near-duplicates: of each group the first row in
+    stored order stays, whatever its ``doc_id``.  ``docs`` must be a stored table.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), "text", F.monotonically_increasing_id().alias("row"))
+    first = similar_groups(rows, "row").where("id = component_id").select(F.col("id").alias("row"))
+    return rows.join(stored(first, "distinct-documents"), "row", "left_semi").select("doc.*")
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: ``doc_id, n_shingles, component_id``."""
     groups = similar_groups(read_corpus_table(spark, tables_dir, "documents"))
