@@ -45,8 +45,8 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def _hash_block(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first byte and end of every word of adjoining texts."""
+def _hash_block(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first byte of every word of adjoining texts."""
     space = _IS_SPACE[data]
     fresh = np.empty(len(data) + 1, dtype=bool)
     fresh[0] = fresh[-1] = True
@@ -62,7 +62,7 @@ def _hash_block(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray,
     up, down = _power_tables(max(len(data), BLOCK_BYTES + 1))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODE[data] * up[: len(data)], dtype=np.uint64, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), starts, ends
+    return mix((sums[ends] - sums[starts]) * down[starts]), starts
 
 
 def _cut_points(data: np.ndarray) -> list[int]:
@@ -81,44 +81,62 @@ def _cut_points(data: np.ndarray) -> list[int]:
     return [*cuts, len(data)]
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Word hashes of a text column, in blocks of rows.
+def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of a text column and the ``rows + 1`` offsets in them."""
+    width = np.int32
+    if not pa.types.is_string(texts.type):
+        texts, width = texts.cast(pa.large_string()), np.int64
+    _, offsets, values = texts.buffers()
+    if len(texts) == 0 or offsets is None:
+        return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
+    offsets = np.frombuffer(offsets, dtype=width)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    return (np.frombuffer(values, np.uint8) if values is not None else np.zeros(0, np.uint8)), offsets
 
-    Yields ``(first row, row after the last, word hashes, row of each word)``
-    with rows counted from the block's first.  Null texts have no words.
+
+def byte_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """A text column in blocks of a few megabytes.
+
+    Yields ``(first row, row after the last, bytes, first byte of each row and
+    the end)``.  A longer text comes alone, in several blocks cut between words.
     """
-    if pa.types.is_string(texts.type):
-        width = np.int32
-    else:
-        texts, width = texts.cast(pa.large_string()), np.int64
-    rows = len(texts)
-    if rows == 0:
-        return
-    _, offset_buffer, value_buffer = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, dtype=width)[texts.offset : texts.offset + rows + 1].astype(np.int64)
-    values = np.frombuffer(value_buffer, dtype=np.uint8) if value_buffer is not None else np.zeros(0, np.uint8)
-    first = 0
+    values, offsets = _text_bytes(texts)
+    rows, first = len(texts), 0
     while first < rows:
         stop = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1)
         stop = min(stop, rows)
         data = values[offsets[first] : offsets[stop]]
-        if len(data) == 0:
-            hashes, owner = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        elif stop == first + 1 and len(data) > BLOCK_BYTES:
-            pieces, at = [], 0
+        if stop == first + 1 and len(data) > BLOCK_BYTES:
+            at = 0
             for end in _cut_points(data):
-                pieces.append(_hash_block(data[at:end], np.zeros(1, np.int64))[0])
+                yield first, stop, data[at:end], np.array([0, end - at])
                 at = end
-            hashes = np.concatenate(pieces)
-            owner = np.zeros(len(hashes), np.int64)
         else:
-            begins = offsets[first : stop + 1] - offsets[first]
-            hashes, starts, _ = _hash_block(data, begins)
-            owner = np.searchsorted(begins, starts, "right") - 1
-        yield first, stop, hashes, owner
+            yield first, stop, data, offsets[first : stop + 1] - offsets[first]
         first = stop
 
 
+def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Word hashes of a text column, in blocks of rows.
+
+    Yields ``(first row, row after the last, word hashes, row of each word)``
+    with rows counted from the block's first.  Null texts have no words.
+    """
+    held: list[np.ndarray] = []
+    at = (0, 0)
+    for first, stop, data, begins in byte_blocks(texts):
+        if held and at != (first, stop):
+            yield *at, np.concatenate(held), np.zeros(sum(map(len, held)), np.int64)
+            held = []
+        at = (first, stop)
+        hashes, starts = _hash_block(data, begins) if len(data) else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        if stop == first + 1:
+            held.append(hashes)
+        else:
+            yield first, stop, hashes, np.searchsorted(begins, starts, "right") - 1
+    if held:
+        yield *at, np.concatenate(held), np.zeros(sum(map(len, held)), np.int64)
+
+
 def ngrams(hashes: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and position of every run of ``n`` words that stays in one text."""
     if len(hashes) < n:
