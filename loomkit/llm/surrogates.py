@@ -33,11 +33,13 @@ PATTERNS = {
     "card": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)[ .-]?|\d{2,5}[ .-])\d{3,4}[ .-]\d{3,5}(?!\d)"
              r"|(?<![\d.])\+\d{8,15}(?!\d)",
-    "key": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:sk|pk|ghp|gho|xox[abprs]|AKIA)[-_A-Za-z0-9]{16,})"
+    "key": r"(?<![\p{L}\p{N}])(?=[-_A-Za-z]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:sk|pk|ghp|gho|xox[abprs]|AKIA)[-_A-Za-z0-9]{16,})"
            r"(?![\p{L}\p{N}])",
     "name": rf"(?<![\p{{L}}])(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: What every text with a match has; most texts don't, and this is quick to tell.
+_HINT = r"[0-9@]|[MFHSГ]\p{L}{1,8}\.? \p{Lu}"
 
 #: Given names by gender and script, and the syllables of surnames.
 GIVEN = {("f", "latin"): "Anna Clara Emma Ida Julia Laura Maria Nora".split(),
@@ -149,7 +151,8 @@ def without_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     Null and empty texts stay as they are, with 0 replaced.  Repeated rows are
     changed alike.
     """
-    found = F.regexp_extract_all(F.col(text_column), F.lit(_ANY), F.lit(0))
+    text = F.col(text_column)
+    found = F.when(text.rlike(_HINT), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)))
     values = stored(docs.select(F.explode(found).alias("value")).distinct(), "personal-values")
     version = 0
     while True:
