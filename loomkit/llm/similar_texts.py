@@ -21,6 +21,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,10 +85,21 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     fresh.append(row)
             take = pa.array(fresh, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [names.take(take), lists.take(take).cast(pa.list_(pa.int64()))], ["set_id", "shingles"]
+                [names.take(take), lists.take(take).cast(pa.list_(pa.int64())),
+                 pa.array(list(_parities(shingles, offsets)[fresh]), pa.list_(pa.int64()))],
+                ["set_id", "shingles", "parities"],
             )
 
 
+def _parities(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """256 bits for each set: whether the number of its shingles in each of 256
+    classes is odd.  Sets that differ in few shingles differ in few bits."""
+    bits = np.zeros((len(offsets) - 1, 256), dtype=np.uint8)
+    for row, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
+        bits[row] = np.bincount((shingles[a:b] & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def _sampled_occurrences(buckets: int):
     """Shingle occurrences packed by bucket of the shingle.
 
@@ -109,32 +121,21 @@ def _sampled_occurrences(buckets: int):
         new = np.ones(len(shingles), dtype=bool)
         new[1:] = shingles[1:] != shingles[:-1]
         starts = np.flatnonzero(new)
-        many = np.diff(np.concatenate((starts, [len(shingles)]))) > 1
-        have = np.bincount(owner[np.repeat(many, np.diff(np.concatenate((starts, [len(shingles)]))))],
-                           minlength=len(names))
+        holders = np.diff(np.concatenate((starts, [len(shingles)])))
+        have = np.bincount(owner[np.repeat(holders > 1, holders)], minlength=len(names))
         sampled = np.bincount(owner, minlength=len(names))
         spare = sizes - (sizes * SIMILARITY.numerator + SIMILARITY.denominator - 1) // SIMILARITY.denominator
-        rows = np.flatnonzero(fresh & (sizes > 0))
-        base = part << 32
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(base + rows), _binary(names[rows]), pa.array((sampled - spare - have)[rows]),
-             pa.array(np.full(len(rows), part % buckets, np.int32)), pa.nulls(len(rows), pa.binary()),
-             pa.nulls(len(rows), pa.binary())],
-            _PACKED,
-        )
-        value, who = shingles[starts], np.where(many, -1, owner[starts]).astype(np.int32)
+        missing = np.where(fresh & (sizes > 0), sampled - spare - have, _NEVER)
+        value, who = shingles[starts], np.where(holders > 1, -1, owner[starts]).astype(np.int32)
         bucket = ((value >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         value, who, bucket = value.astype(np.uint32)[order], who[order], bucket[order]
         cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-        full = [b for b in range(buckets) if cuts[b + 1] > cuts[b]]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([base] * len(full), pa.int64()), pa.nulls(len(full), pa.binary()),
-             pa.nulls(len(full), pa.int64()), pa.array(full, pa.int32()),
-             pa.array([value[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()),
-             pa.array([who[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary())],
-            _PACKED,
-        )
+        rows = [(part, part % buckets, names.tobytes(), missing.astype(np.int64).tobytes(), True)]
+        rows += [(part, b, value[cuts[b] : cuts[b + 1]].tobytes(), who[cuts[b] : cuts[b + 1]].tobytes(), False)
+                 for b in range(buckets) if cuts[b + 1] > cuts[b]]
+        types = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.bool_())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], _PACKED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, held, rows, size = TaskContext.get().partitionId() << 12, [], 0, 0
@@ -154,30 +155,46 @@ def _sampled_occurrences(buckets: int):
     return run
 
 
-_PACKED = ["set_no", "set_id", "missing", "bucket", "shingles", "sets"]
+_PACKED = ["part", "bucket", "a", "b", "names"]
+_PACKED_SCHEMA = "part long, bucket int, a binary, b binary, names boolean"
+#: Missed shingles of a set that is empty or listed elsewhere.
+_NEVER = 1 << 40
 
 
-def _shared_by_set(table: pa.Table) -> pa.Table:
-    """For one bucket: how many shingles each set shares with another task's."""
-    named = table.filter(table.column("set_id").is_valid())
-    packed = table.filter(table.column("set_id").is_null())
-    values, who = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-    for base, shingles, sets in zip(*(packed.column(c) for c in ("set_no", "shingles", "sets"))):
-        number = np.frombuffer(sets.as_buffer(), np.int32).astype(np.int64)
-        values.append(np.frombuffer(shingles.as_buffer(), np.uint32))
-        who.append(np.where(number < 0, -1, number + base.as_py()))
-    value, who = np.concatenate(values), np.concatenate(who)
+def _shared_by_part(table: pa.Table) -> pa.Table:
+    """For one bucket: which sets of each part share shingles with another part's,
+    and how many."""
+    packed = table.filter(pa.compute.invert(table.column("names")))
+    parts = packed.column("part").to_numpy()
+    values = [np.frombuffer(v.as_buffer(), np.uint32) for v in packed.column("a")]
+    sizes = [len(v) for v in values]
+    value = np.concatenate([np.zeros(0, np.uint32), *values])
+    who = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(v.as_buffer(), np.int32) for v in packed.column("b"))])
     order = np.argsort(value)
-    value, who = value[order], who[order]
+    same = value[order][1:] == value[order][:-1]
     shared = np.zeros(len(value), dtype=bool)
-    same = value[1:] == value[:-1]
-    shared[1:] |= same
-    shared[:-1] |= same
-    sets, counts = np.unique(who[shared & (who >= 0)], return_counts=True)
-    return pa.concat_tables([
-        named.select(["set_no", "set_id", "missing"]),
-        pa.table({"set_no": sets, "set_id": pa.nulls(len(sets), pa.binary()), "missing": -counts}),
-    ])
+    shared[order[1:]] |= same
+    shared[order[:-1]] |= same
+    rows, at = [], 0
+    for part, size in zip(parts.tolist(), sizes):
+        sets = who[at : at + size][shared[at : at + size]]
+        sets, counts = np.unique(sets[sets >= 0], return_counts=True)
+        rows.append((part, 0, sets.astype(np.int32).tobytes(), counts.astype(np.int64).tobytes(), False))
+        at += size
+    types = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.bool_())
+    found = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
+    return pa.concat_tables([table.filter(table.column("names")), pa.table(found, names=_PACKED)])
+
+
+def _complete_sets(table: pa.Table) -> pa.Table:
+    """For one part: the sets that miss nothing, given what all buckets found."""
+    names, missing = None, None
+    for row in table.filter(table.column("names")).to_pylist():
+        names = np.frombuffer(row["a"], np.uint64).reshape(-1, 2)
+        missing = np.frombuffer(row["b"], np.int64).copy()
+    for row in table.filter(pa.compute.invert(table.column("names"))).to_pylist():
+        missing[np.frombuffer(row["a"], np.int32)] -= np.frombuffer(row["b"], np.int64)
+    return pa.table({"set_id": _binary(names[missing <= 0])})
 
 
 def _sets_with_company(texts: DataFrame, n_shingles: int) -> DataFrame:
@@ -188,25 +205,21 @@ def _sets_with_company(texts: DataFrame, n_shingles: int) -> DataFrame:
     other document.  This is counted on a fixed share of all possible shingles.
     """
     buckets = int(n_shingles * SAMPLE) // OCCURRENCES_A_TASK + 1
-    packed = texts.mapInArrow(
-        _sampled_occurrences(buckets),
-        "set_no long, set_id binary, missing long, bucket int, shingles binary, sets binary",
-    )
     return (
-        packed.groupBy("bucket").applyInArrow(_shared_by_set, "set_no long, set_id binary, missing long")
-        .groupBy("set_no").agg(F.max("set_id").alias("set_id"), F.sum("missing").alias("missing"))
-        .where("missing <= 0").select("set_id").distinct()
+        texts.mapInArrow(_sampled_occurrences(buckets), _PACKED_SCHEMA)
+        .groupBy("bucket").applyInArrow(_shared_by_part, _PACKED_SCHEMA)
+        .groupBy("part").applyInArrow(_complete_sets, "set_id binary").distinct()
     )
 
 
 def _index(sets: DataFrame) -> DataFrame:
-    """``(key, set_id, n, alone)``: the keys under which each set is found.
+    """``(key, set_no, n, alone, parities)``: the keys under which each set is found.
 
     ``alone`` counts the shingles that no other set holds.
     """
-    shingles = sets.select("set_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shingles = sets.select("set_no", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     held = shingles.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
-    by_set = Window.partitionBy("set_id")
+    by_set = Window.partitionBy("set_no")
     ranked = (
         shingles.join(held, "shingle")
         .withColumn("frequent", F.col("held") > RARE)
@@ -218,7 +231,7 @@ def _index(sets: DataFrame) -> DataFrame:
     )
     least = F.ceil(F.col("n") * SIMILARITY.numerator / SIMILARITY.denominator)
     single = ranked.where(~F.col("frequent") & (F.col("alone") + F.col("place") <= F.col("n") - least + 1)).select(
-        F.col("shingle").alias("key"), "set_id", "n", "alone"
+        F.col("shingle").alias("key"), "set_no", "n", "alone"
     )
     # Similar sets that share frequent shingles only have at least 0.6 n - 1
     # neighbouring pairs in common, so the first n_frequent - 0.6 n + 1 meet.
@@ -226,21 +239,28 @@ def _index(sets: DataFrame) -> DataFrame:
     pairs = ranked.where(
         F.col("frequent") & F.col("next").isNotNull()
         & (nth_frequent <= F.col("n_frequent") - F.floor(F.col("n") * 0.6) + 2)
-    ).select(F.xxhash64("shingle", "next").alias("key"), "set_id", "n", "alone")
-    return single.unionByName(pairs)
+    ).select(F.xxhash64("shingle", "next").alias("key"), "set_no", "n", "alone")
+    return single.unionByName(pairs).join(sets.select("set_no", "parities"), "set_no")
 
 
 def _can_match(a: str, b: str):
-    """Sizes alone allow the similarity, and so do the shingles held by one set only."""
+    """False only for pairs that can't be similar, by their sizes, the shingles that
+    no other set holds, and the parities in which they differ."""
     n_a, n_b, alone_a, alone_b = (F.col(f"{x}.{c}") for c in ("n", "alone") for x in (a, b))
     most = F.least(n_a - alone_a, n_b - alone_b)
-    return most * SIMILARITY.denominator >= SIMILARITY.numerator * (F.greatest(n_a + alone_b, n_b + alone_a))
+    differ = sum(
+        F.bit_count(F.get(f"{a}.parities", F.lit(k)).bitwiseXOR(F.get(f"{b}.parities", F.lit(k)))) for k in range(4)
+    )
+    num, den = SIMILARITY.numerator, SIMILARITY.denominator
+    return (most * den >= num * F.greatest(n_a + alone_b, n_b + alone_a)) & (
+        differ * (den + num) <= (n_a + n_b) * (den - num)
+    )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose whole sets are similar."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("sb"))
+    left = sets.select(F.col("set_no").alias("a"), F.col("shingles").alias("sa"))
+    right = sets.select(F.col("set_no").alias("b"), F.col("shingles").alias("sb"))
     common = F.size(F.array_intersect("sa", "sb"))
     return (
         pairs.join(left, "a").join(right, "b")
@@ -254,20 +274,20 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _linked_sets(sets: DataFrame) -> DataFrame:
-    """``(set_id, component)`` of the sets that are similar to another one."""
+    """``(set_no, component)`` of the sets that are similar to another one."""
     index = stored(_index(sets), "shingle-index")
     links, labels = None, None
     for step in range(PIVOT_STEPS + 1):
-        current = index.withColumn("component", F.col("set_id"))
+        current = index.withColumn("component", F.col("set_no"))
         if labels is not None:
             current = (
-                index.join(labels, "set_id", "left")
-                .withColumn("component", F.coalesce("component", "set_id"))
+                index.join(labels, "set_no", "left")
+                .withColumn("component", F.coalesce("component", "set_no"))
             )
         open_keys = (
             current.groupBy("key")
             .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                 F.min(F.struct("alone", "set_id", "n", "component")).alias("pivot"))
+                 F.min(F.struct("alone", F.xxhash64("set_no", F.lit(step)), "set_no", "n", "component", "parities")).alias("pivot"))
             .where("low < high")
         )
         if step < PIVOT_STEPS:
@@ -276,16 +296,16 @@ def _linked_sets(sets: DataFrame) -> DataFrame:
             current = stored(current.join(open_keys.select("key"), "key", "left_semi"), "shingle-index")
             other = current
         x, y = current.alias("x"), other.alias("y")
-        order = F.col("x.set_id") < F.col("y.set_id") if step == PIVOT_STEPS else F.lit(True)
+        order = F.col("x.set_no") < F.col("y.set_no") if step == PIVOT_STEPS else F.lit(True)
         pairs = (
             x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
                    & order & _can_match("x", "y"))
-            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+            .select(F.least("x.set_no", "y.set_no").alias("a"), F.greatest("x.set_no", "y.set_no").alias("b"))
             .distinct()
         )
         found = stored(_verified(pairs, sets), "similar-pairs")
         links = found if links is None else links.unionByName(found)
-        labels = connected_components(links).select(F.col("node").alias("set_id"), "component")
+        labels = connected_components(links).select(F.col("node").alias("set_no"), "component")
     return labels
 
 
@@ -320,15 +340,17 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     sets = stored(
         keyed.select("text_key", "text").join(stored(wanted, "similar-candidates"), "text_key", "left_semi")
-        .select("text").mapInArrow(_whole_sets, "set_id binary, shingles array<long>")
-        .groupBy("set_id").agg(F.first("shingles").alias("shingles")),
+        .select("text").mapInArrow(_whole_sets, "set_id binary, shingles array<long>, parities array<long>")
+        .groupBy("set_id").agg(F.first("shingles").alias("shingles"), F.first("parities").alias("parities"))
+        .withColumn("set_no", F.monotonically_increasing_id()),
         "shingle-sets",
     )
-    labels = _linked_sets(sets)
+    labels = _linked_sets(sets).join(sets.select("set_no", "set_id"), "set_no")
+    labels = labels.select("set_id", F.col("component").cast("string"))
     lowest = (
         named.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("low"))
         .join(labels, "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id"))
+        .withColumn("component", F.coalesce("component", F.hex("set_id")))
     )
     lowest = lowest.join(lowest.groupBy("component").agg(F.min("low").alias("component_id")), "component")
     return named.join(lowest.select("set_id", "component_id"), "set_id", "left").select(
