@@ -7,10 +7,9 @@ NULL, gets the vocabulary size as its index, so a column's arity is its
 vocabulary size plus one.
 
 The vocabulary is computed on the cluster (unpivot, distinct, skew-safe
-numbering).  Indexing uses one single-column ``StringIndexerModel`` per
-column, built from it: the vocabulary is the fitted model, held by the driver
-like any fitted indexer, and every lookup is a per-row hash probe with no
-shuffle.  (A multi-column indexer gives NULL and unseen values of every
+numbering), and tables are indexed by joining it.  Tree models use one
+single-column ``StringIndexerModel`` per column instead: there the vocabulary is
+part of the fitted model, held by the driver like any fitted indexer.  (A multi-column indexer gives NULL and unseen values of every
 column the last column's vocabulary size, so it is not used.)  The same
 models are stored inside saved tree pipelines, so reloaded models index
 alike.
@@ -29,8 +28,6 @@ from loomkit.operators.sequence import number_within_groups
 
 CATEGORY_COLUMNS = ["tag", "tag_code", "x", "y"]
 INDEX_SUFFIX = "_index"
-# Largest vocabulary a column may have; a fitted indexer holds it in memory.
-MAX_CATEGORIES = 65_536
 
 
 def category_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -73,30 +70,46 @@ def encoder_from_vocabulary(
 
 
 def fit_encoder(
-    training: DataFrame, columns: Sequence[str], suffix: str = INDEX_SUFFIX,
-    max_categories: int = MAX_CATEGORIES,
+    training: DataFrame, columns: Sequence[str], suffix: str = INDEX_SUFFIX
 ) -> PipelineModel:
     """Indexers for ``columns`` fitted on ``training`` with one distinct scan.
 
-    The distinct values are the model, so they are collected once and sorted
-    by code point on the driver, the same order as :func:`vocabulary`.  At
-    most ``max_categories`` values per column are fetched; a column with more
-    is an error (it should be a numeric feature), never silently cut.
+    The distinct values are part of the fitted model, as in any
+    ``StringIndexerModel``, so they are collected once and sorted by code point
+    on the driver, the same order as :func:`vocabulary`.
     """
-    limit = max_categories * len(columns) + 1
-    rows = category_values(training, columns).distinct().limit(limit).collect()
     labels: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
+    for r in category_values(training, columns).distinct().collect():
         labels[r["column_name"]].append(r["value"])
-    too_many = [c for c, v in labels.items() if len(v) > max_categories]
-    if too_many or len(rows) == limit:
-        raise ValueError(
-            f"more than {max_categories} categories in {too_many or list(columns)}; "
-            "index such a column as a number instead"
-        )
     return _indexers({c: sorted(v) for c, v in labels.items()}, suffix)
 
 
+def index_by_vocabulary(
+    df: DataFrame, vocab: DataFrame, columns: Sequence[str], suffix: str = INDEX_SUFFIX
+) -> DataFrame:
+    """``df`` plus ``<column>_index`` (double) for each of ``columns``, looked up in a
+    stored vocabulary table by a join, so a vocabulary may have any size.
+
+    Values outside the vocabulary and NULL get the vocabulary size.
+    """
+    sizes = vocabulary_table_sizes(vocab)
+    for c in columns:
+        index, text = c + suffix, f"_{c}_text"
+        values = vocab.filter(F.col("column_name") == c).select(
+            F.col("value").alias(text), F.col("category_index").cast("double").alias(index)
+        )
+        df = (
+            df.withColumn(text, F.col(c).cast("string")).join(values, text, "left")
+            .withColumn(index, F.coalesce(index, F.lit(float(sizes.get(c, 0))))).drop(text)
+        )
+    return df
+
+
+def vocabulary_table_sizes(vocab: DataFrame) -> dict[str, int]:
+    """Number of values of each column in a vocabulary table."""
+    return {r["column_name"]: r["count"] for r in vocab.groupBy("column_name").count().collect()}
+
+
 def _indexers(labels: dict[str, list[str]], suffix: str) -> PipelineModel:
     stages = []
     for c, ordered in labels.items():

@@ -41,8 +41,11 @@ def _in(spark: SparkSession, tables_dir: str, dataset: str, row_filter=None) ->
     )
 
 
-def _encoder(spark: SparkSession, tables_dir: str):
-    return categories.fit_encoder(_in(spark, tables_dir, TRAINING), categories.CATEGORY_COLUMNS)
+def _vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training vocabulary, stored once and read back for the lookups."""
+    path = new_run_dir(spark, "vocabulary")
+    write_table(categories.vocabulary(_in(spark, tables_dir, TRAINING)), path)
+    return spark.read.schema("column_name string, value string, category_index int").parquet(path)
 
 
 # ---------------------------------------------------------------- filters, labels
@@ -119,9 +122,9 @@ def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category indexes of every testing element by the training vocabulary (unseen or
     NULL: the vocabulary size)."""
-    encoder = _encoder(spark, tables_dir)
+    vocab = _vocabulary(spark, tables_dir)
     testing = _in(spark, tables_dir, TESTING)
-    indexed = categories.encode_categories(testing, encoder, categories.CATEGORY_COLUMNS)
+    indexed = categories.index_by_vocabulary(testing, vocab, categories.CATEGORY_COLUMNS)
     return indexed.select(
         "page_id", "position", *[c + "_index" for c in categories.CATEGORY_COLUMNS]
     )
@@ -130,10 +133,10 @@ def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unseen_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per categorical column: vocabulary size, testing elements with an unseen (or NULL)
     value, testing elements."""
-    encoder = _encoder(spark, tables_dir)
-    sizes = categories.vocabulary_sizes(encoder, categories.CATEGORY_COLUMNS)
+    vocab = _vocabulary(spark, tables_dir)
+    sizes = dict.fromkeys(categories.CATEGORY_COLUMNS, 0) | categories.vocabulary_table_sizes(vocab)
     testing = _in(spark, tables_dir, TESTING)
-    indexed = categories.encode_categories(testing, encoder, categories.CATEGORY_COLUMNS)
+    indexed = categories.index_by_vocabulary(testing, vocab, categories.CATEGORY_COLUMNS)
     counts = indexed.agg(
         F.count(F.lit(1)).alias("testing_rows"),
         *[
@@ -160,11 +163,11 @@ def dense_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled nine-value arrays (four category indexes, five geometry numbers) of
     NULL-free training and testing elements."""
     labelled = element_set(spark, tables_dir)
-    encoder = _encoder(spark, tables_dir)
+    vocab = _vocabulary(spark, tables_dir)
     usable = labelled.filter(F.col("dataset").isin(TRAINING, TESTING)).dropna(
         subset=FEATURE_FIELDS[1:]
     )
-    indexed = categories.encode_categories(usable, encoder, categories.CATEGORY_COLUMNS)
+    indexed = categories.index_by_vocabulary(usable, vocab, categories.CATEGORY_COLUMNS)
     vector = features.dense_vector(
         [c + "_index" for c in categories.CATEGORY_COLUMNS] + FEATURE_FIELDS[4:]
     )

@@ -128,8 +128,10 @@ def linear_svm_gd(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def logistic_training_error(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training error of the step-exact logistic regression."""
+    """Training error of the step-exact logistic regression; NULL without points."""
     points = read_labeled_points(spark, tables_dir)
+    if points.isEmpty():
+        return metrics.error_rate(points.withColumn("prediction", F.lit(0.0)))
     w = fit_linear(points, LOGISTIC, NUM_FEATURES)
     scored = points.withColumn(
         "prediction", F.when(w.margin(F.col("features")) > 0, 1.0).otherwise(0.0)
@@ -141,6 +143,8 @@ def svm_training_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training error of the step-exact linear SVM: share of points whose
     prediction (w.x > 0) differs from the label."""
     points = read_labeled_points(spark, tables_dir)
+    if points.isEmpty():
+        return metrics.error_rate(points.withColumn("prediction", F.lit(0.0)))
     w = fit_linear(points, HINGE, NUM_FEATURES)
     scored = points.withColumn(
         "prediction", F.when(w.margin(F.col("features")) > 0, 1.0).otherwise(0.0)

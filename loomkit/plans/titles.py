@@ -185,7 +185,7 @@ class TreeRun:
     evaluation: DataFrame
     nodes: DataFrame
     correct: DataFrame
-    reloaded_predictions: DataFrame
+    reload_check: DataFrame
 
 
 def fit_title_tree(training: DataFrame, spec: TreeSpec = TITLE_TREE) -> PipelineModel:
@@ -230,8 +230,13 @@ def classify_titles_by_tree(
         ),
         lambda: PipelineModel.load(model_path),
     )
-    again = score_tree(reloaded, testing, spec.categorical).select(
-        "page_id", "position", F.col("prediction").alias("reloaded_prediction")
+    both = score_tree(
+        reloaded, scored.select("page_id", "position", *FEATURE_FIELDS, F.col("prediction").alias("_first")),
+        spec.categorical,
+    )
+    write_table(
+        both.agg(F.count("*").alias("rows"), F.count_if(~F.col("prediction").eqNullSafe(F.col("_first"))).alias("differences")),
+        f"{output_dir}/reload_check",
     )
     return TreeRun(
         model=model,
@@ -240,7 +245,7 @@ def classify_titles_by_tree(
         evaluation=spark.read.parquet(f"{output_dir}/evaluation"),
         nodes=spark.read.parquet(f"{output_dir}/nodes"),
         correct=spark.read.parquet(f"{output_dir}/correct"),
-        reloaded_predictions=again,
+        reload_check=spark.read.parquet(f"{output_dir}/reload_check"),
     )
 
 

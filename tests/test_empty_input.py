@@ -54,6 +54,6 @@ def test_metrics_on_no_rows(spark, empty_tables):
     assert (cost["points"], cost["sum_distance"], cost["sum_squared_distance"]) == (0, None, None)
 
 
-def test_fitting_on_no_rows_raises(spark, empty_tables):
-    with pytest.raises(Exception):
-        points.logistic_training_error(spark, empty_tables)
+def test_training_error_of_no_rows_is_null(spark, empty_tables):
+    for job in (points.logistic_training_error, points.svm_training_error):
+        assert tuple(job(spark, empty_tables).first()) == (0, 0, None)

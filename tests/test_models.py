@@ -120,9 +120,8 @@ def test_title_tree_round_trip(spark, scratch):
     run = titles.classify_titles_by_tree(pe, pages, f"{scratch}/run")
     assert run.predictions.count() == 7
     assert run.evaluation.first()["rows"] == 7
-    assert sorted(run.reloaded_predictions.collect()) == sorted(
-        run.predictions.select("page_id", "position", "prediction").collect()
-    )
+    check = run.reload_check.first()
+    assert check["rows"] == run.predictions.count() and check["differences"] == 0
 
 
 def test_kmeans_keeps_cheapest_run_and_names_clusters(spark, scratch):

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from loomkit.functions import numbers
 from loomkit.models.trees import BINARY_LABEL_METADATA, binary_label
 from loomkit.operators import categories, elements, features, metrics
 from loomkit.sources import connections as cn
@@ -83,8 +84,16 @@ def test_bare_comma_and_comma_space_files_agree(spark):
     assert rows[0] == rows[1] and rows[0]["kind"] == "title"
 
 
-def test_encoder_refuses_unbounded_vocabulary(spark):
-    df = spark.range(50).selectExpr("CAST(id AS STRING) AS c")
-    with pytest.raises(ValueError):
-        categories.fit_encoder(df, ["c"], max_categories=10)
-    assert len(categories.fit_encoder(df, ["c"], max_categories=50).stages[0].labels) == 50
+def test_vocabulary_has_no_size_limit(spark):
+    df = spark.range(70_000).selectExpr("CAST(id AS STRING) AS c")
+    values = df.selectExpr("'c' AS column_name", "c AS value", "CAST(c AS INT) AS category_index")
+    asked = spark.createDataFrame([("69999",), ("none",), (None,)], "c string")
+    got = {r["c"]: r["c_index"] for r in categories.index_by_vocabulary(asked, values, ["c"]).collect()}
+    assert got == {"69999": 69999.0, "none": 70000.0, None: 70000.0}
+    assert len(categories.fit_encoder(df, ["c"]).stages[0].labels) == 70_000
+
+
+def test_line_breaks_are_not_part_of_numbers(spark):
+    df = spark.createDataFrame([("3",), ("3\r",), ("3\n",)], "s string")
+    got = df.select(numbers.parse_int(df.s), numbers.parse_number(df.s)).collect()
+    assert [tuple(r) for r in got] == [(3, 3.0), (None, None), (None, None)]
