@@ -1,131 +1,27 @@
-"""Hashed term counts: the bucket of a term and per-row (bucket, count) lists.
+"""Hashed term counts as plain lists.
 
-A term's bucket is the non-negative remainder of the 32-bit MurmurHash3
-(x86 variant, seed 42) of its UTF-8 bytes, the same rule as
-``pyspark.ml.feature.HashingTF``.  Models use ``HashingTF`` itself, which runs
-in the JVM.  Reports that list buckets per row need the bucket numbers as
-plain arrays:
-
-* for a small bucket count, :func:`sparse_counts` reads them out of a
-  ``HashingTF`` vector, expanded by :func:`dense_counts`, inside the JVM;
-* for a large bucket count (2^18) a dense copy per row would be too big, so
-  :func:`hashed_counts` computes the buckets with an Arrow-batched pandas UDF
-  that caches each distinct term's bucket.
+``HashingTF`` counts terms in buckets and returns a sparse vector.  Its bucket
+and count lists are read through the vector's JSON form, which stays in the JVM
+and never builds the full-length array of a large bucket count.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Ship this module's functions to Python workers by value, so a UDF built here
-# runs on executors that do not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SEED = 42
-_MASK = 0xFFFFFFFF
-_C1 = 0xCC9E2D51
-_C2 = 0x1B873593
-
-
-def _rotl(x: int, r: int) -> int:
-    return ((x << r) | (x >> (32 - r))) & _MASK
-
-
-def murmur3_32(data: bytes, seed: int = SEED) -> int:
-    """32-bit MurmurHash3 (x86) of ``data`` as a signed integer."""
-    h = seed & _MASK
-    n = len(data)
-    full = n - n % 4
-    for i in range(0, full, 4):
-        k = int.from_bytes(data[i : i + 4], "little")
-        k = _rotl((k * _C1) & _MASK, 15)
-        h ^= (k * _C2) & _MASK
-        h = (_rotl(h, 13) * 5 + 0xE6546B64) & _MASK
-    tail = data[full:]
-    if tail:
-        k = int.from_bytes(tail, "little")
-        k = _rotl((k * _C1) & _MASK, 15)
-        h ^= (k * _C2) & _MASK
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & _MASK
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & _MASK
-    h ^= h >> 16
-    return h - (1 << 32) if h & 0x80000000 else h
-
-
-def term_bucket(term: str, num_buckets: int) -> int:
-    """Bucket of ``term`` among ``num_buckets`` (non-negative remainder)."""
-    return murmur3_32(term.encode("utf-8")) % num_buckets
-
-
-def _row_counts(terms, num_buckets: int, cache: dict):
-    if terms is None:
-        return None, None
-    found = []
-    for t in terms:
-        if t is None:
-            continue
-        b = cache.get(t)
-        if b is None:
-            b = cache[t] = term_bucket(t, num_buckets)
-        found.append(b)
-    if not found:
-        return [], []
-    buckets = np.asarray(found, dtype=np.int64)
-    values, counts = np.unique(buckets, return_counts=True)
-    return values.astype(np.int32).tolist(), counts.astype(np.float64).tolist()
-
-
-_COUNTS_TYPE = T.StructType(
-    [
-        T.StructField("buckets", T.ArrayType(T.IntegerType())),
-        T.StructField("counts", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-
-def hashed_counts(terms: Column, num_buckets: int) -> Column:
-    """Struct ``(buckets, counts)``: distinct buckets hit by ``terms`` in
-    ascending order and the number of terms in each, as doubles.
-
-    NULL terms inside the array are skipped; a NULL array gives NULL fields.
-    """
-
-    @F.pandas_udf(_COUNTS_TYPE)
-    def _counts(rows: pd.Series) -> pd.DataFrame:
-        cache: dict = {}
-        out = [_row_counts(r, num_buckets, cache) for r in rows]
-        return pd.DataFrame(
-            {"buckets": [o[0] for o in out], "counts": [o[1] for o in out]}
-        )
-
-    return _counts(terms)
 
+_VECTOR_JSON = "v struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
 
-def sparse_counts(dense: Column, size: int) -> Column:
-    """Struct ``(buckets, counts)`` of the non-zero entries of a dense array.
 
-    ``dense`` should be a column reference (materialise a computed array with
-    ``withColumn`` first), since the bucket filter reads it once per position.
-    Both lists are filtered in index order, so they stay aligned.
-    """
-    buckets = F.filter(
-        F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.element_at(dense, i + 1) != 0
-    )
-    counts = F.filter(dense, lambda c: c != 0)
-    return F.struct(buckets.alias("buckets"), counts.alias("counts"))
+def hashed_vector(df: DataFrame, terms: Column, num_buckets: int, output_col: str) -> DataFrame:
+    """``df`` plus the hashed count vector of ``terms``; NULL terms do not count,
+    and a NULL array counts as an empty one."""
+    known = F.coalesce(F.filter(terms, lambda t: t.isNotNull()), F.array().cast("array<string>"))
+    hashing = HashingTF(inputCol="_terms", outputCol=output_col, numFeatures=num_buckets)
+    return hashing.transform(df.withColumn("_terms", known)).drop("_terms")
 
 
-def dense_counts(vector: Column) -> Column:
-    """A count vector (such as ``HashingTF`` output) as an array of doubles."""
-    return vector_to_array(vector, "float64")
+def sparse_entries(vector: Column) -> Column:
+    """Struct with ``indices`` (ascending) and ``values`` of a sparse vector."""
+    return F.from_json(F.to_json(F.struct(vector.alias("v"))), _VECTOR_JSON)["v"]

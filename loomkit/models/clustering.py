@@ -58,25 +58,34 @@ def best_of_restarts(
     parallel_runs: int = 4,
 ) -> KMeansRun:
     """Fit ``runs`` seeded random-initialised k-means models and keep the cheapest."""
+    if runs < 1:
+        raise ValueError("at least one run is needed")
     vectors = points.select(array_to_vector(F.col(features_col)).alias("features")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
 
-    def fit_run(i: int) -> tuple[KMeansModel, float]:
-        model = KMeans(
+    def fit_run(i: int) -> KMeansModel:
+        return KMeans(
             k=k, maxIter=max_iter, initMode="random", seed=seed + i, featuresCol="features"
         ).fit(vectors)
-        return model, float(model.summary.trainingCost)
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, min(runs, parallel_runs))) as pool:
-            results = list(pool.map(fit_run, range(runs)))
+            models = list(pool.map(fit_run, range(runs)))
+        costs = clustering_costs(vectors, [m.clusterCenters() for m in models])
     finally:
         vectors.unpersist()
-    if not results:
-        raise ValueError("at least one run is needed")
-    best = min(range(runs), key=lambda i: (results[i][1], i))
-    return KMeansRun(model=results[best][0], seed=seed + best, costs=[c for _, c in results])
+    best = min(range(runs), key=lambda i: (costs[i], i))
+    return KMeansRun(model=models[best], seed=seed + best, costs=costs)
+
+
+def clustering_costs(vectors: DataFrame, centre_sets: Sequence) -> list[float]:
+    """Sum of squared distances of the points to the nearest centre of each set,
+    in one pass.  (A fit's own cost is that before its last centre update.)"""
+    points = vectors.select(vector_to_array("features").alias("features"))
+    near = [nearest_centre(F.col("features"), [list(map(float, c)) for c in s]) for s in centre_sets]
+    row = points.agg(*[F.sum(F.pow(n["distance"], 2)) for n in near]).first()
+    return [cost or 0.0 for cost in row]
 
 
 def assign_clusters(run: KMeansRun, points: DataFrame, id_col: str = "point_id") -> DataFrame:

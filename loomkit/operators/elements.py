@@ -4,9 +4,10 @@ An element is one ``(page_id, position)``; repeated deliveries are identical
 copies and count once.  A page's ``dataset`` (``training`` or ``testing``)
 comes from the crawled pages; elements of unknown pages have none.
 
-Plan notes.  Copies are removed first with a hash aggregate on
-``(page_id, position)`` (partial aggregation on the map side, and balanced
-even when one page holds a large share of all rows).  The page lookup is an
+Plan notes.  Copies are removed first with a hash aggregate on the columns a
+job needs (partial aggregation on the map side, and balanced even when one page
+holds a large share of all rows).  Keeping the first row of each key instead
+would sort the whole table twice, as hash aggregates cannot hold strings.  The page lookup is an
 equi-join on ``page_id`` that adaptive execution turns into a broadcast when
 the measured page table is small, and otherwise a sort-merge join whose
 skewed partitions (the hot page) it splits.
@@ -14,6 +15,8 @@ skewed partitions (the hot page) it splits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +42,11 @@ def title_label(kind: Column) -> Column:
     return F.when(kind == TITLE_KIND, 1.0).otherwise(0.0)
 
 
-def distinct_elements(page_elements: DataFrame) -> DataFrame:
-    """One row per ``(page_id, position)``."""
-    return page_elements.dropDuplicates(["page_id", "position"])
+def distinct_elements(
+    page_elements: DataFrame, columns: Sequence[str] = tuple(ELEMENT_COLUMNS)
+) -> DataFrame:
+    """One row per ``(page_id, position)``, with ``columns``."""
+    return page_elements.select(*dict.fromkeys(["page_id", "position", *columns])).distinct()
 
 
 def with_dataset(elements: DataFrame, pages: DataFrame) -> DataFrame:
@@ -49,16 +54,20 @@ def with_dataset(elements: DataFrame, pages: DataFrame) -> DataFrame:
     return elements.join(pages.select("page_id", "dataset"), "page_id", "left")
 
 
-def labelled_elements(page_elements: DataFrame, pages: DataFrame) -> DataFrame:
-    """Distinct elements with ``dataset`` and the title ``label``."""
-    elements = with_dataset(distinct_elements(page_elements), pages)
+def labelled_elements(
+    page_elements: DataFrame, pages: DataFrame, columns: Sequence[str] = tuple(ELEMENT_COLUMNS)
+) -> DataFrame:
+    """Distinct elements with ``columns``, ``dataset`` and the title ``label``."""
+    elements = with_dataset(distinct_elements(page_elements, [*columns, "kind"]), pages)
     return elements.withColumn("label", title_label(F.col("kind")))
 
 
 def elements_in(
-    page_elements: DataFrame, pages: DataFrame, dataset: str, row_filter: Column | None = None
+    page_elements: DataFrame, pages: DataFrame, dataset: str, row_filter: Column | None = None,
+    columns: Sequence[str] = (*FEATURE_FIELDS, "kind"),
 ) -> DataFrame:
-    """Distinct elements of the pages of one ``dataset``, with ``dataset`` and ``label``.
+    """Distinct elements of the pages of one ``dataset``, with ``columns`` and ``dataset``;
+    with ``kind`` comes the title ``label``.
 
     Repeated deliveries are identical copies, so ``row_filter`` runs on the
     raw rows and the shuffle that removes copies only carries rows that pass.
@@ -68,11 +77,15 @@ def elements_in(
     execution broadcasts a small page set or splits a skewed page.
     """
     rows = page_elements if row_filter is None else page_elements.filter(row_filter)
+    chosen = of_dataset(distinct_elements(rows, columns), pages, dataset)
+    chosen = chosen.withColumn("dataset", F.lit(dataset))
+    return chosen.withColumn("label", title_label(F.col("kind"))) if "kind" in columns else chosen
+
+
+def of_dataset(rows: DataFrame, pages: DataFrame, dataset: str) -> DataFrame:
+    """The rows whose page belongs to ``dataset``, repeated deliveries included."""
     keys = pages.filter(F.col("dataset") == dataset).select("page_id")
-    chosen = distinct_elements(rows).join(keys, "page_id", "left_semi")
-    return chosen.withColumn("dataset", F.lit(dataset)).withColumn(
-        "label", title_label(F.col("kind"))
-    )
+    return rows.join(keys, "page_id", "left_semi")
 
 
 def candidates_of(page_elements: DataFrame, pages: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import HashingTF, Tokenizer
+from pyspark.ml.feature import Tokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.functions.hashing import dense_counts, hashed_counts, sparse_counts
+from loomkit.functions.hashing import hashed_vector, sparse_entries
 from loomkit.functions.text import join_integers
 from loomkit.functions.vectors import nonzero_entries
 
@@ -44,10 +44,15 @@ def hashed_term_counts(
     df: DataFrame, tokens_col: str, num_buckets: int = TERM_BUCKETS
 ) -> DataFrame:
     """``df`` plus ``buckets`` and ``counts``: the hashed term counts of the tokens."""
-    counted = df.withColumn("_hc", hashed_counts(F.col(tokens_col), num_buckets))
-    return counted.select(
-        "*", F.col("_hc.buckets").alias("buckets"), F.col("_hc.counts").alias("counts")
-    ).drop("_hc")
+    hashed = hashed_vector(df, F.col(tokens_col), num_buckets, "_vector")
+    return _with_entries(hashed, "_vector").drop("_vector")
+
+
+def _with_entries(df: DataFrame, vector_col: str) -> DataFrame:
+    entries = df.withColumn("_entries", sparse_entries(F.col(vector_col)))
+    return entries.select(
+        "*", F.col("_entries.indices").alias("buckets"), F.col("_entries.values").alias("counts")
+    ).drop("_entries")
 
 
 def field_terms(fields: Sequence[str]) -> Column:
@@ -62,15 +67,7 @@ def hashed_fields(
 ) -> DataFrame:
     """``df`` plus ``features`` (a hashed count vector of the field values) and the
     same counts as ``buckets`` / ``counts`` arrays; hashing runs in the JVM."""
-    with_terms = df.withColumn("_terms", field_terms(fields))
-    hashed = HashingTF(
-        inputCol="_terms", outputCol="features", numFeatures=num_buckets
-    ).transform(with_terms)
-    expanded = hashed.withColumn("_dense", dense_counts(F.col("features")))
-    sparse = sparse_counts(F.col("_dense"), num_buckets)
-    return expanded.select(
-        "*", sparse["buckets"].alias("buckets"), sparse["counts"].alias("counts")
-    ).drop("_terms", "_dense")
+    return _with_entries(hashed_vector(df, field_terms(fields), num_buckets, "features"), "features")
 
 
 def dense_vector(fields: Sequence[str]) -> Column:

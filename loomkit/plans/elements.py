@@ -9,42 +9,61 @@ is 1.0 only for ``kind`` exactly ``title``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import categories, elements, features, metrics
 from loomkit.operators.elements import FEATURE_FIELDS, TESTING, TRAINING
 from loomkit.operators.sequence import number_within_groups
-from loomkit.session import new_run_dir
+from loomkit.session import new_run_dir, shared_dir
 from loomkit.sources.sinks import write_table
 from loomkit.sources.tables import read_table
 
 
-def element_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct elements with ``dataset`` and ``label``."""
+def element_set(
+    spark: SparkSession, tables_dir: str, columns: Sequence[str] = tuple(elements.ELEMENT_COLUMNS)
+) -> DataFrame:
+    """Distinct elements with ``columns``, ``dataset`` and ``label``."""
     return elements.labelled_elements(
         read_table(spark, tables_dir, "page_elements"),
         read_table(spark, tables_dir, "crawled_pages"),
+        columns,
     )
 
 
-def _distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return elements.distinct_elements(read_table(spark, tables_dir, "page_elements"))
+def _distinct(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return elements.distinct_elements(read_table(spark, tables_dir, "page_elements"), columns)
 
 
-def _in(spark: SparkSession, tables_dir: str, dataset: str, row_filter=None) -> DataFrame:
+def _in(
+    spark: SparkSession, tables_dir: str, dataset: str, row_filter=None,
+    columns: Sequence[str] = (*FEATURE_FIELDS, "kind"),
+) -> DataFrame:
     return elements.elements_in(
         read_table(spark, tables_dir, "page_elements"),
         read_table(spark, tables_dir, "crawled_pages"),
         dataset,
         row_filter,
+        columns,
+    )
+
+
+def _training_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated deliveries do not change a set of values, so they stay in."""
+    rows = elements.of_dataset(
+        read_table(spark, tables_dir, "page_elements"),
+        read_table(spark, tables_dir, "crawled_pages"),
+        TRAINING,
     )
+    return categories.vocabulary(rows).select("column_name", "value", "category_index")
 
 
 def _vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training vocabulary, stored once and read back for the lookups."""
     path = new_run_dir(spark, "vocabulary")
-    write_table(categories.vocabulary(_in(spark, tables_dir, TRAINING)), path)
+    write_table(_training_vocabulary(spark, tables_dir), path)
     return spark.read.schema("column_name string, value string, category_index int").parquet(path)
 
 
@@ -53,14 +72,14 @@ def _vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct element with its kind and title label (1.0 only for kind exactly 'title')."""
-    return _distinct(spark, tables_dir).select(
+    return _distinct(spark, tables_dir, "kind").select(
         "page_id", "position", "kind", elements.title_label(F.col("kind")).alias("label")
     )
 
 
 def positioned_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct elements with a position on the page: either offset above zero."""
-    d = _distinct(spark, tables_dir)
+    d = _distinct(spark, tables_dir, "offset_x", "offset_y")
     return d.filter(elements.is_positioned(F.col("offset_x"), F.col("offset_y"))).select(
         "page_id", "position", "offset_x", "offset_y"
     )
@@ -68,7 +87,7 @@ def positioned_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def elements_with_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct elements that carry text (text length above zero; NULL fails)."""
-    d = _distinct(spark, tables_dir)
+    d = _distinct(spark, tables_dir, "text_length")
     return d.filter(elements.has_text(F.col("text_length"))).select(
         "page_id", "position", "text_length"
     )
@@ -76,7 +95,7 @@ def elements_with_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tag_code_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct elements whose tag code differs from the sum of their tag's code points."""
-    return elements.tag_code_mismatches(_distinct(spark, tables_dir))
+    return elements.tag_code_mismatches(_distinct(spark, tables_dir, "tag", "tag_code"))
 
 
 def duplicate_element_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,16 +133,14 @@ def load_page_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary of tag, tag code, x and y over training elements, with each value's index."""
-    return categories.vocabulary(_in(spark, tables_dir, TRAINING)).select(
-        "column_name", "value", "category_index"
-    )
+    return _training_vocabulary(spark, tables_dir)
 
 
 def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category indexes of every testing element by the training vocabulary (unseen or
     NULL: the vocabulary size)."""
     vocab = _vocabulary(spark, tables_dir)
-    testing = _in(spark, tables_dir, TESTING)
+    testing = _in(spark, tables_dir, TESTING, columns=categories.CATEGORY_COLUMNS)
     indexed = categories.index_by_vocabulary(testing, vocab, categories.CATEGORY_COLUMNS)
     return indexed.select(
         "page_id", "position", *[c + "_index" for c in categories.CATEGORY_COLUMNS]
@@ -135,7 +152,7 @@ def unseen_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     value, testing elements."""
     vocab = _vocabulary(spark, tables_dir)
     sizes = dict.fromkeys(categories.CATEGORY_COLUMNS, 0) | categories.vocabulary_table_sizes(vocab)
-    testing = _in(spark, tables_dir, TESTING)
+    testing = _in(spark, tables_dir, TESTING, columns=categories.CATEGORY_COLUMNS)
     indexed = categories.index_by_vocabulary(testing, vocab, categories.CATEGORY_COLUMNS)
     counts = indexed.agg(
         F.count(F.lit(1)).alias("testing_rows"),
@@ -162,7 +179,7 @@ def unseen_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dense_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled nine-value arrays (four category indexes, five geometry numbers) of
     NULL-free training and testing elements."""
-    labelled = element_set(spark, tables_dir)
+    labelled = element_set(spark, tables_dir, FEATURE_FIELDS)
     vocab = _vocabulary(spark, tables_dir)
     usable = labelled.filter(F.col("dataset").isin(TRAINING, TESTING)).dropna(
         subset=FEATURE_FIELDS[1:]
@@ -177,7 +194,7 @@ def dense_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hashed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled hashed counts (100 buckets) of the nine raw fields of every training and
     testing element."""
-    labelled = element_set(spark, tables_dir)
+    labelled = element_set(spark, tables_dir, FEATURE_FIELDS)
     usable = labelled.filter(F.col("dataset").isin(TRAINING, TESTING))
     hashed = features.hashed_fields(usable, FEATURE_FIELDS)
     return hashed.select("page_id", "position", "label", "buckets", "counts")
@@ -186,7 +203,7 @@ def hashed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def element_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and testing elements as short documents of tag code and offsets, with the
     title label."""
-    labelled = element_set(spark, tables_dir)
+    labelled = element_set(spark, tables_dir, ["tag", "tag_code", "offset_x", "offset_y"])
     usable = labelled.filter(F.col("dataset").isin(TRAINING, TESTING))
     return usable.select(
         "page_id",
@@ -203,21 +220,26 @@ def element_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- rule-scored testing rows
 
 
-def _testing_with_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return elements.with_heading_rule(_in(spark, tables_dir, TESTING))
+RULE_FIELDS = ("tag", "offset_y")
+
+
+def _testing_with_rule(
+    spark: SparkSession, tables_dir: str, columns: Sequence[str] = (*RULE_FIELDS, "kind")
+) -> DataFrame:
+    return elements.with_heading_rule(_in(spark, tables_dir, TESTING, columns=columns))
 
 
-def _candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _in(spark, tables_dir, TESTING, elements.is_candidate())
+def _candidates(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return _in(spark, tables_dir, TESTING, elements.is_candidate(), columns)
 
 
-def _candidates_with_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return elements.with_heading_rule(_candidates(spark, tables_dir))
+def _candidates_with_rule(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return elements.with_heading_rule(_candidates(spark, tables_dir, *RULE_FIELDS, *columns))
 
 
 def predicted_positives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title candidates the heading rule scores positive, as fed to the text lookup."""
-    scored = _candidates_with_rule(spark, tables_dir)
+    scored = _candidates_with_rule(spark, tables_dir, "offset_x")
     return scored.filter(F.col("prediction") > 0).select(
         "page_id", "position", "tag", "offset_x", "offset_y"
     )
@@ -238,7 +260,7 @@ def correct_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label and named feature values of every testing element the heading rule gets right."""
-    scored = _testing_with_rule(spark, tables_dir)
+    scored = _testing_with_rule(spark, tables_dir, (*FEATURE_FIELDS, "kind"))
     return scored.filter(F.col("label") == F.col("prediction")).select(
         "page_id", "position", "label", *FEATURE_FIELDS
     )
@@ -271,7 +293,7 @@ def candidate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, tables_dir: str, rows: int = 20) -> DataFrame:
     """The first title candidates in page and position order, for a quick look."""
-    cands = _candidates(spark, tables_dir)
+    cands = _candidates(spark, tables_dir, "tag", "offset_x", "offset_y")
     return (
         cands.select("page_id", "position", "tag", "offset_x", "offset_y")
         .orderBy("page_id", "position")
@@ -281,7 +303,7 @@ def preview(spark: SparkSession, tables_dir: str, rows: int = 20) -> DataFrame:
 
 def write_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates with their ids, written as Parquet and read back."""
-    cands = _candidates(spark, tables_dir).select("page_id", "position", "tag", "text_length")
+    cands = _candidates(spark, tables_dir, "tag", "text_length").drop("dataset")
     numbered = number_within_groups(cands, "page_id", "position", "candidate_id")
     columns = ["page_id", "position", "candidate_id", "tag", "text_length"]
     path = f"{new_run_dir(spark, 'candidates')}/candidates"
@@ -292,7 +314,7 @@ def write_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candidates_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per testing page (with or without elements): host, elements and title candidates."""
     pages = read_table(spark, tables_dir, "crawled_pages").filter(F.col("dataset") == TESTING)
-    d = _distinct(spark, tables_dir)
+    d = _distinct(spark, tables_dir, "offset_x", "offset_y", "text_length")
     per_page = d.groupBy("page_id").agg(
         F.count(F.lit(1)).alias("elements"),
         F.count_if(elements.is_candidate()).alias("candidates"),
@@ -325,7 +347,7 @@ def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "crawled_pages").filter(
         F.col("dataset").isin(TRAINING, TESTING)
     )
-    d = _distinct(spark, tables_dir)
+    d = _distinct(spark, tables_dir, "kind")
     per_page = d.groupBy("page_id").agg(
         F.count(F.lit(1)).alias("elements"),
         F.sum(elements.title_label(F.col("kind"))).alias("titles"),
@@ -358,7 +380,7 @@ def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def host_title_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host: pages, distinct elements of those pages and labelled titles."""
     pages = read_table(spark, tables_dir, "crawled_pages")
-    d = _distinct(spark, tables_dir)
+    d = _distinct(spark, tables_dir, "kind")
     per_page = d.groupBy("page_id").agg(
         F.count(F.lit(1)).alias("elements"),
         F.sum(elements.title_label(F.col("kind"))).alias("titles"),
@@ -391,7 +413,7 @@ QUANTILES = [0.25, 0.5, 0.75, 0.99]
 
 def approx_geometry_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles and 99th percentile of element geometry over distinct elements."""
-    d = _distinct(spark, tables_dir)
+    d = _distinct(spark, tables_dir, *GEOMETRY_COLUMNS)
     qs = d.agg(
         *[F.percentile_approx(c, QUANTILES, 10000).alias(c) for c in GEOMETRY_COLUMNS]
     )
@@ -424,5 +446,7 @@ def approx_top_hosts(spark: SparkSession, tables_dir: str, share: float = 0.01)
         .groupBy("host")
         .agg(F.sum("rows").cast("bigint").alias("rows"))
     )
+    shared_dir(spark)
+    per_host = per_host.checkpoint()  # read twice: for the total and for the answer
     n = per_host.agg(F.sum("rows")).first()[0] or 0
     return per_host.filter(F.col("rows") >= F.lit(share * n)).select("host", "rows")

@@ -30,12 +30,12 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HVAC lines without header lines; empty and malformed lines stay."""
-    return rd.drop_header_lines(_lines(spark, tables_dir)).select("file_name", "line_no", "line")
+    return rd.drop_header_lines(read_table(spark, tables_dir, "hvac_lines")).select("file_name", "line_no", "line")
 
 
 def scan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line inventory per file: lines, empty lines, header lines, last line number."""
-    return _lines(spark, tables_dir).groupBy("file_name").agg(
+    return read_table(spark, tables_dir, "hvac_lines").groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("line") == "").alias("empty_lines"),
         F.count_if(rd.is_header(F.col("line"))).alias("header_lines"),

@@ -19,10 +19,10 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.functions.hashing import hashed_vector
 from loomkit.models.naive_bayes import VectorNaiveBayes, fit_vector_naive_bayes
 from loomkit.models.text import fit_text_model, score_text
 from loomkit.models.trees import (
@@ -49,10 +49,15 @@ CANDIDATE_COLUMNS = [
 ]
 
 
+#: What a title candidate's document and the training documents are made from.
+DOCUMENT_FIELDS = ("tag_code", "offset_x", "offset_y")
+
+
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return elements.labelled_elements(
         read_table(spark, tables_dir, "page_elements"),
         read_table(spark, tables_dir, "crawled_pages"),
+        FEATURE_FIELDS,
     )
 
 
@@ -81,9 +86,22 @@ def score_candidates(model: PipelineModel, labelled: DataFrame) -> DataFrame:
     return score_text(model, cands).drop("document", "probabilities")
 
 
+def write_scored_candidates(page_elements: DataFrame, pages: DataFrame, path: str) -> DataFrame:
+    """Learn titles from the training pages, score every testing candidate and
+    number the candidates of each page; written to ``path`` and read back."""
+    model = fit_title_text_model(
+        elements.elements_in(page_elements, pages, TRAINING, columns=(*DOCUMENT_FIELDS, "kind"))
+    )
+    scored = number_within_groups(
+        score_candidates(model, elements.candidates_of(page_elements, pages)),
+        "page_id", "position", "candidate_id",
+    )
+    write_table(scored.select(*CANDIDATE_COLUMNS), path)
+    return page_elements.sparkSession.read.parquet(path)
+
+
 @dataclass
 class TitleSearch:
-    model: PipelineModel
     candidates: DataFrame
     summary: DataFrame
     titles: DataFrame
@@ -100,13 +118,7 @@ def find_titles(
     non-positive and total counts) and ``titles`` under ``output_dir``.
     """
     spark = page_elements.sparkSession
-    model = fit_title_text_model(elements.elements_in(page_elements, pages, TRAINING))
-    candidates = elements.candidates_of(page_elements, pages)
-    scored = number_within_groups(
-        score_candidates(model, candidates), "page_id", "position", "candidate_id"
-    )
-    write_table(scored.select(*CANDIDATE_COLUMNS), f"{output_dir}/candidates")
-    candidates = spark.read.parquet(f"{output_dir}/candidates")
+    candidates = write_scored_candidates(page_elements, pages, f"{output_dir}/candidates")
     predicted = candidates.filter(F.col("prediction") > 0).select(
         "page_id", "position", "tag", "offset_x", "offset_y", "probability"
     )
@@ -116,7 +128,6 @@ def find_titles(
         lambda: write_table(titles, f"{output_dir}/titles"),
     )
     return TitleSearch(
-        model=model,
         candidates=candidates,
         summary=spark.read.parquet(f"{output_dir}/summary"),
         titles=spark.read.parquet(f"{output_dir}/titles"),
@@ -139,13 +150,11 @@ def scored_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every testing candidate with its per-page candidate id, the text
     model's prediction and its title probability (the flagship's full
     scoring table, before the text lookup)."""
-    search = find_titles(
+    return write_scored_candidates(
         read_table(spark, tables_dir, "page_elements"),
         read_table(spark, tables_dir, "crawled_pages"),
-        parse_texts(read_table(spark, tables_dir, "element_texts")),
         new_run_dir(spark, "scored_candidates"),
-    )
-    return search.candidates.select(*CANDIDATE_COLUMNS)
+    ).select(*CANDIDATE_COLUMNS)
 
 
 def text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,6 +163,7 @@ def text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "page_elements"),
         read_table(spark, tables_dir, "crawled_pages"),
         TRAINING,
+        columns=(*DOCUMENT_FIELDS, "kind"),
     )
     model = fit_title_text_model(training)
     docs = (
@@ -323,13 +333,12 @@ def title_model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _hashed_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and testing elements with their hashed field-count vectors."""
     labelled = _labelled(spark, tables_dir).filter(F.col("dataset").isin(TRAINING, TESTING))
-    terms = labelled.select(
-        "page_id", "position", "dataset", "label",
-        features.field_terms(FEATURE_FIELDS).alias("_terms"),
-    )
-    return HashingTF(
-        inputCol="_terms", outputCol="features", numFeatures=features.FIELD_BUCKETS
-    ).transform(terms).drop("_terms")
+    return _with_hashed_fields(labelled).select("page_id", "position", "dataset", "label", "features")
+
+
+def _with_hashed_fields(rows: DataFrame) -> DataFrame:
+    terms = features.field_terms(FEATURE_FIELDS)
+    return hashed_vector(rows, terms, features.FIELD_BUCKETS, "features")
 
 
 def fit_title_naive_bayes(hashed: DataFrame) -> VectorNaiveBayes:
@@ -440,24 +449,15 @@ def title_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "page_elements"),
         read_table(spark, tables_dir, "crawled_pages"),
     )
-    model = fit_title_tree(training)
-    testing = testing.select("page_id", "position", "label", *FEATURE_FIELDS)
-    tree = score_tree(model, testing, TITLE_TREE.categorical).select(
-        "page_id", "position", "label", "prediction"
-    )
-    hashed = _hashed_elements(spark, tables_dir)
-    bayes_model = fit_title_naive_bayes(hashed)
-    bayes = bayes_model.predict(
-        elements.in_dataset(hashed, TESTING).join(
-            testing.select("page_id", "position"), ["page_id", "position"], "left_semi"
-        )
-    ).select("page_id", "position", "label", "prediction")
-    rule = elements.with_heading_rule(testing).select("page_id", "position", "label", "prediction")
-    scored = (
-        tree.withColumn("model", F.lit("decision_tree"))
-        .unionByName(bayes.withColumn("model", F.lit("naive_bayes")))
-        .unionByName(rule.withColumn("model", F.lit("heading_rule")))
-    )
+    tree = fit_title_tree(training)
+    bayes = fit_title_naive_bayes(_with_hashed_fields(training))
+    scored = score_tree(tree, testing.select("label", *FEATURE_FIELDS), TITLE_TREE.categorical)
+    scored = scored.select("label", *FEATURE_FIELDS, F.col("prediction").alias("decision_tree"))
+    scored = bayes.predict(_with_hashed_fields(scored)).withColumnRenamed("prediction", "naive_bayes")
+    scored = elements.with_heading_rule(scored).withColumnRenamed("prediction", "heading_rule")
+    models = ["decision_tree", "naive_bayes", "heading_rule"]
+    each = F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("prediction")) for m in models])
+    scored = scored.select("label", F.explode(each).alias("m")).select("label", "m.*")
     diff = F.col("label") - F.col("prediction")
     agg = scored.groupBy("model").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -60,13 +60,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of a raw line table, spread over the cores when it is read
+    """Batch read of a raw line table for parsing, spread over the cores when it is read
     as fewer partitions than the cluster has cores.
 
     A large file written as one row group is read as one partition, which
     would parse every line in one task; such input is round-robin spread
     once before the per-line parsing.  Input already split finer is returned
-    as it is.
+    as it is.  Jobs that do not parse use :func:`read_table`.
     """
     df = read_table(spark, tables_dir, name)
     cores = spark.sparkContext.defaultParallelism

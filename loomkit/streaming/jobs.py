@@ -15,10 +15,9 @@
 Only the de-duplication is stateful and runs in the streaming plan.  The page
 lookup, labels, scoring and counts run inside ``foreachBatch`` on each
 micro-batch as an ordinary batch plan, where adaptive execution picks the
-join by measured size and splits a skewed page (it does not act on streaming
-plans).  Each micro-batch's output goes to its own ``batch_id`` folder with
+join by measured size and splits a skewed page.  Each micro-batch's output goes to its own ``batch_id`` folder with
 overwrite, so a replayed batch replaces itself.  Micro-batches read at most
-``max_files_per_trigger`` files.
+``max_files`` files (None: all that have arrived); set it by the cluster's size.
 
 Every job takes the checkpoint and output folders as arguments; the
 ``(spark, tables_dir)`` wrappers put them under the shared checkpoint folder.
@@ -34,22 +33,23 @@ from pyspark.sql import types as T
 
 from loomkit.models.trees import save_model
 from loomkit.operators import elements
-from loomkit.plans.titles import fit_title_text_model, score_candidates
+from loomkit.plans.titles import DOCUMENT_FIELDS, fit_title_text_model, score_candidates
 from loomkit.session import new_run_dir
 from loomkit.sources import connections as cn
 from loomkit.sources import readings as rd
 from loomkit.sources.tables import PAGE_ELEMENTS, read_table, read_table_stream
 from loomkit.streaming.runner import run_available, write_batch_partition
 
-MAX_FILES_PER_TRIGGER = 64
 
-
-def read_partials(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All per-batch partial rows written so far (none before the first batch)."""
+def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Rows of all micro-batches written so far (none before the first batch)."""
     try:
-        return spark.read.schema(schema).parquet(folder)
-    except AnalysisException:
+        written = spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
+    return written.select(*schema.fieldNames())
 
 
 # ---------------------------------------------------------------- labelled line counts
@@ -93,7 +93,7 @@ def hvac_label_counts(
             batch.unpersist()
 
     run_available(parsed, checkpoint, batch_writer=write_batch)
-    partials = read_partials(spark, f"{output_dir}/partials", _BUILDING_PARTIAL)
+    partials = read_batches(spark, f"{output_dir}/partials", _BUILDING_PARTIAL)
     totals = partials.groupBy("building_id").agg(
         F.sum("readings").cast("bigint").alias("readings"),
         F.sum("hot").cast("bigint").alias("hot"),
@@ -101,11 +101,13 @@ def hvac_label_counts(
     return totals.withColumn("hot_share", F.col("hot") / F.col("readings"))
 
 
-def stream_hvac_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hvac_labels(
+    spark: SparkSession, tables_dir: str, max_files: int | None = None
+) -> DataFrame:
     run = new_run_dir(spark, "stream_hvac")
     for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
         result = hvac_label_counts(
-            read_table_stream(spark, tables_dir, "hvac_lines", MAX_FILES_PER_TRIGGER),
+            read_table_stream(spark, tables_dir, "hvac_lines", max_files),
             f"{run}/out",
             f"{run}/checkpoint",
         )
@@ -154,7 +156,7 @@ def connection_label_counts(
             batch.unpersist()
 
     run_available(parsed, checkpoint, batch_writer=write_batch)
-    partials = read_partials(spark, f"{output_dir}/partials", _SERVICE_PARTIAL)
+    partials = read_batches(spark, f"{output_dir}/partials", _SERVICE_PARTIAL)
     return partials.groupBy("protocol", "service").agg(
         F.sum("connections").cast("bigint").alias("connections"),
         F.sum("attacks").cast("bigint").alias("attacks"),
@@ -162,11 +164,13 @@ def connection_label_counts(
     )
 
 
-def stream_connection_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_connection_labels(
+    spark: SparkSession, tables_dir: str, max_files: int | None = None
+) -> DataFrame:
     run = new_run_dir(spark, "stream_connections")
     for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
         result = connection_label_counts(
-            read_table_stream(spark, tables_dir, "connection_lines", MAX_FILES_PER_TRIGGER),
+            read_table_stream(spark, tables_dir, "connection_lines", max_files),
             f"{run}/out",
             f"{run}/checkpoint",
         )
@@ -183,7 +187,8 @@ _ELEMENT_TABLE = T.StructType(
 
 
 def unique_elements(element_stream: DataFrame) -> DataFrame:
-    """Each element once however often delivered.
+    """Each element once however often delivered.  Repeated deliveries are equal,
+    so callers first drop the rows and columns that they do not need.
 
     No watermark: late rows are kept, and the de-duplication state holds one
     key per element (spread over the state store's partitions by key hash).
@@ -198,14 +203,6 @@ def enrich(batch: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def _read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Rows of all micro-batches written so far (none before the first batch)."""
-    try:
-        return spark.read.parquet(folder).select(*schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def load_elements_stream(
     element_stream: DataFrame, pages: DataFrame, table_path: str, checkpoint: str
 ) -> DataFrame:
@@ -217,15 +214,17 @@ def load_elements_stream(
         )
 
     run_available(unique_elements(element_stream), checkpoint, batch_writer=write_batch)
-    return _read_batches(element_stream.sparkSession, table_path, _ELEMENT_TABLE)
+    return read_batches(element_stream.sparkSession, table_path, _ELEMENT_TABLE)
 
 
-def stream_load_page_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_load_page_elements(
+    spark: SparkSession, tables_dir: str, max_files: int | None = None
+) -> DataFrame:
     run = new_run_dir(spark, "stream_elements")
     pages = read_table(spark, tables_dir, "crawled_pages")
     for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
         table = load_elements_stream(
-            read_table_stream(spark, tables_dir, "page_elements", MAX_FILES_PER_TRIGGER),
+            read_table_stream(spark, tables_dir, "page_elements", max_files),
             pages,
             f"{run}/elements",
             f"{run}/checkpoint",
@@ -253,14 +252,12 @@ def hourly_element_counts(
 ) -> DataFrame:
     """Run the hourly count stream; returns elements and candidates per hour."""
     spark = element_stream.sparkSession
-    unique = unique_elements(element_stream)
+    unique = unique_elements(
+        element_stream.select("page_id", "position", "captured_at", elements.is_candidate().alias("is_candidate"))
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = enrich(batch, pages).select(
-            utc_hour(F.col("captured_at")).alias("hour_start"),
-            elements.is_candidate().alias("is_candidate"),
-            "dataset",
-        )
+        rows = elements.with_dataset(batch, pages).withColumn("hour_start", utc_hour(F.col("captured_at")))
         partial = rows.groupBy("hour_start").agg(
             F.count(F.lit(1)).alias("elements"),
             F.count_if(
@@ -270,19 +267,21 @@ def hourly_element_counts(
         write_batch_partition(partial, f"{output_dir}/partials", batch_id)
 
     run_available(unique, checkpoint, batch_writer=write_batch)
-    partials = read_partials(spark, f"{output_dir}/partials", _HOUR_PARTIAL)
+    partials = read_batches(spark, f"{output_dir}/partials", _HOUR_PARTIAL)
     return partials.groupBy("hour_start").agg(
         F.sum("elements").cast("bigint").alias("elements"),
         F.sum("candidates").cast("bigint").alias("candidates"),
     )
 
 
-def stream_hourly_element_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_element_counts(
+    spark: SparkSession, tables_dir: str, max_files: int | None = None
+) -> DataFrame:
     run = new_run_dir(spark, "stream_hours")
     pages = read_table(spark, tables_dir, "crawled_pages")
     for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
         result = hourly_element_counts(
-            read_table_stream(spark, tables_dir, "page_elements", MAX_FILES_PER_TRIGGER),
+            read_table_stream(spark, tables_dir, "page_elements", max_files),
             pages,
             f"{run}/out",
             f"{run}/checkpoint",
@@ -310,23 +309,29 @@ def score_elements_stream(
     model = PipelineModel.load(model_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = score_candidates(model, enrich(batch, pages)).select(*SCORED_COLUMNS)
+        scored = score_candidates(model, elements.with_dataset(batch, pages)).select(*SCORED_COLUMNS)
         write_batch_partition(scored, table_path, batch_id)
 
-    run_available(unique_elements(element_stream), checkpoint, batch_writer=write_batch)
-    return _read_batches(element_stream.sparkSession, table_path, _SCORED)
+    candidates = element_stream.filter(elements.is_candidate()).select(
+        "page_id", "position", "tag", "tag_code", "offset_x", "offset_y", "text_length"
+    )
+    run_available(unique_elements(candidates), checkpoint, batch_writer=write_batch)
+    return read_batches(element_stream.sparkSession, table_path, _SCORED)
 
 
-def stream_score_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_score_elements(
+    spark: SparkSession, tables_dir: str, max_files: int | None = None
+) -> DataFrame:
     run = new_run_dir(spark, "stream_scores")
     pages = read_table(spark, tables_dir, "crawled_pages")
     training = elements.elements_in(
-        read_table(spark, tables_dir, "page_elements"), pages, elements.TRAINING
+        read_table(spark, tables_dir, "page_elements"), pages, elements.TRAINING,
+        columns=(*DOCUMENT_FIELDS, "kind"),
     )
     model_path = save_model(fit_title_text_model(training), f"{run}/model")
     for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
         table = score_elements_stream(
-            read_table_stream(spark, tables_dir, "page_elements", MAX_FILES_PER_TRIGGER),
+            read_table_stream(spark, tables_dir, "page_elements", max_files),
             pages,
             model_path,
             f"{run}/scored",

@@ -1,14 +1,10 @@
 """Running streaming queries that survive stops and restarts.
 
-Two exactly-once patterns are used:
+``foreachBatch`` writes each micro-batch's output to its own ``batch_id=N``
+folder with overwrite.  A batch replayed after a failure has the same id and the
+same input, so it replaces its earlier attempt and no row counts twice.
 
-* **File sink.**  Appending rows with ``format('parquet')`` and a checkpoint
-  location: the sink's own log ignores a batch it already committed, so a
-  restart after a failure never writes a row twice.
-* **Per-batch partials.**  ``foreachBatch`` writes each micro-batch's output
-  to its own ``batch_id=N`` folder with overwrite.  A batch replayed after a
-  failure has the same id and the same input, so it replaces its earlier
-  attempt; the final result sums the partials.
+State is kept in RocksDB, on the executors' disks: it may outgrow their memory.
 
 Every run uses ``trigger(availableNow=True)``: it processes what has arrived,
 in as many micro-batches as ``maxFilesPerTrigger`` allows, and stops.  Starting
@@ -17,39 +13,48 @@ again with the same checkpoint resumes after the last committed batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 BATCH_COLUMN = "batch_id"
+#: Off in the session of a stream with state, as its own plan cannot adapt.
+#: What a batch writer plans can, and needs it to split the join of a hot page.
+ADAPTIVE = "spark.sql.adaptive.enabled"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def run_available(
-    stream: DataFrame,
-    checkpoint: str,
-    batch_writer: Callable[[DataFrame, int], None] | None = None,
-    sink_path: str | None = None,
-    query_name: str | None = None,
+    stream: DataFrame, checkpoint: str, batch_writer: Callable[[DataFrame, int], None]
 ) -> None:
-    """Process everything available now, then stop.
-
-    Give ``batch_writer`` for a ``foreachBatch`` query or ``sink_path`` for a
-    Parquet file sink.
-    """
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    if batch_writer is not None:
-        query = writer.foreachBatch(batch_writer).start()
-    elif sink_path is not None:
-        query = writer.format("parquet").outputMode("append").option("path", sink_path).start()
-    else:
-        raise ValueError("give batch_writer or sink_path")
+    """Hand everything available now to ``batch_writer``, then stop."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with setting(batch.sparkSession, ADAPTIVE, "true"):
+            batch_writer(batch, batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    with setting(stream.sparkSession, STATE_STORE, ROCKSDB):
+        query = writer.foreachBatch(write).start()
     query.awaitTermination()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A session setting for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def write_batch_partition(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``folder/batch_id=N``, replacing an
     earlier attempt of the same batch."""

@@ -2,54 +2,29 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from loomkit.functions.hashing import hashed_counts, murmur3_32, term_bucket
 from loomkit.functions.numbers import parse_decimal, parse_int, parse_number
 from loomkit.functions.text import code_point_sum
-from loomkit.operators.features import tokenize
-
-TERMS = ["", "a", "ab", "abc", "abcd", "abcde", "121", "15", "title", "H1", "é", "日本語", "🙂x"]
-
-
-def test_term_bucket_matches_hashing_tf(spark):
-    for buckets in (100, 1 << 18):
-        tf = HashingTF(numFeatures=buckets)
-        for term in TERMS:
-            assert term_bucket(term, buckets) == tf.indexOf(term), term
-
+from loomkit.operators.features import hashed_term_counts, tokenize
 
-def test_murmur3_known_values():
-    # Published test vectors of 32-bit MurmurHash3 (x86), as unsigned numbers.
-    def u(data: bytes, seed: int) -> int:
-        return murmur3_32(data, seed) & 0xFFFFFFFF
-
-    assert u(b"", 0) == 0
-    assert u(b"", 1) == 0x514E28B7
-    assert u(b"", 0xFFFFFFFF) == 0x81F16F39
-    assert u(b"\x00\x00\x00\x00", 0) == 0x2362F9DE
-    assert u(b"aaaa", 0x9747B28C) == 0x5A97808A
-    assert u(b"Hello, world!", 0x9747B28C) == 0x24884CBA
-    assert u(b"The quick brown fox jumps over the lazy dog", 0x9747B28C) == 0x2FA826CD
+TERMS = ["", "a", "abcde", "121", "title", "H1", "é", "日本語", "🙂x"]
 
 
 def test_hashed_counts_agree_with_hashing_tf(spark):
-    rows = [(1, ["14", "", "13", "14"]), (2, []), (3, ["a", None, "a"]), (4, None)]
+    rows = [(1, ["14", "", "13", "14"]), (2, []), (3, ["a", None, "a"]), (4, None), (5, TERMS)]
     df = spark.createDataFrame(rows, "id int, tokens array<string>")
-    counted = df.select("id", hashed_counts(F.col("tokens"), 1 << 18).alias("c")).collect()
-    got = {r["id"]: (r["c"]["buckets"], r["c"]["counts"]) for r in counted}
-    assert got[2] == ([], [])
-    assert got[4] == (None, None)
-    clean = df.filter(F.col("id").isin(1, 3)).withColumn(
-        "tokens", F.filter("tokens", lambda t: t.isNotNull())
-    )
-    dense = HashingTF(inputCol="tokens", outputCol="v", numFeatures=1 << 18).transform(clean)
-    for r in dense.select("id", vector_to_array("v").alias("a")).collect():
-        want = [(i, v) for i, v in enumerate(r["a"]) if v != 0]
-        assert list(zip(*got[r["id"]])) == want
-    assert sum(got[1][1]) == 4
+    for buckets in (100, 1 << 18):
+        counted = hashed_term_counts(df, "tokens", buckets)
+        plan = counted._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan
+        bucket_of = HashingTF(numFeatures=buckets).indexOf
+        for r in counted.collect():
+            want = Counter(bucket_of(t) for t in r["tokens"] or [] if t is not None)
+            assert list(zip(r["buckets"], r["counts"])) == sorted(want.items()), r["id"]
 
 
 def test_code_point_sum(spark):

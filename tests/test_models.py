@@ -131,7 +131,10 @@ def test_kmeans_keeps_cheapest_run_and_names_clusters(spark, scratch):
     rows.append((90, [40.0, 40.0, 40.0]))
     df = spark.createDataFrame(rows, "point_id bigint, features array<double>")
     run = clustering.best_of_restarts(df, k=2, max_iter=10, runs=4, seed=1)
-    assert float(run.model.summary.trainingCost) <= min(run.costs) + 1e-9
+    once = clustering.best_of_restarts(df, k=2, max_iter=1, runs=3, seed=1)
+    centres = once.model.clusterCenters()
+    cost = sum(min(sum((a - b) ** 2 for a, b in zip(p, c)) for c in centres) for _, p in rows)
+    assert min(once.costs) == pytest.approx(cost)
     from loomkit.plans.points import cluster
 
     assigned, clusters = cluster(df, f"{scratch}/k", runs=4, seed=1)

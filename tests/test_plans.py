@@ -52,3 +52,11 @@ def test_page_filter_reaches_the_scan(spark, data_root):
     plan = plan_text(df)
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(dataset,testing\)", plan)
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [elements.label_title, elements.element_documents, elements.category_index],
+    ids=lambda j: j.__name__,
+)
+def test_repeated_deliveries_are_removed_without_sorting(spark, data_root, job):
+    assert "SortAggregate" not in plan_text(job(spark, os.path.join(data_root, "sf0.001")))

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
+from loomkit.session import local_path
 from loomkit.sources import connections as cn
 from loomkit.sources import element_files as ef
 from loomkit.sources import points as pt
 from loomkit.sources import readings as rd
 from loomkit.sources.sinks import read_accepted, read_quarantined, write_split
+from loomkit.sources.text_files import read_text_lines, read_text_records
+from loomkit.streaming.runner import setting
 
 
 def lines(spark, rows):
@@ -99,3 +104,26 @@ def test_split_writer_accounts_for_every_line(spark, scratch):
     assert ok.count() == 1 and bad.count() == 2
     assert ok.count() + bad.count() + 1 == df.count()
     assert set(r["reason"] is not None for r in bad.collect()) == {True}
+
+
+def test_text_files_read_in_pieces_keep_their_line_numbers(spark, scratch):
+    files = {f"{name}.csv": [f"{name} line {i}" * (i % 4) for i in range(n)] for name, n in (("a", 700), ("b", 1), ("c", 90))}
+    folder = Path(local_path(scratch))
+    folder.mkdir(parents=True)
+    for name, text in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in text))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        rows = read_text_lines(spark, scratch).collect()
+    assert len(rows) == sum(map(len, files.values()))
+    for name, text in files.items():
+        got = sorted((r["line_no"], r["line"]) for r in rows if r["file_name"].endswith(f"/{name}"))
+        assert got == list(enumerate(text, 1))
+
+
+def test_json_text_records_take_offsets_as_numbers_or_text(spark, scratch):
+    folder = Path(local_path(scratch))
+    folder.mkdir(parents=True)
+    (folder / "a.json").write_text('{"page_id": 1, "tag": "H1", "offset_x": 24, "offset_y": "24.0", "text": "Tea"}\n')
+    (folder / "b.json").write_text('{"page_id": 2, "tag": "P", "offset_x": "auto", "offset_y": 7.5}\n')
+    rows = ef.read_element_texts(read_text_records(spark, scratch)).orderBy("page_id").collect()
+    assert [tuple(r) for r in rows] == [(1, "H1", 24.0, 24.0, "Tea"), (2, "P", None, 7.5, None)]

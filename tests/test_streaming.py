@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from loomkit.models.trees import save_model
@@ -10,6 +12,7 @@ from loomkit.plans.titles import fit_title_text_model, score_candidates
 from loomkit.sources import readings as rd
 from loomkit.sources.tables import SCHEMAS, read_table, read_table_stream, table_path
 from loomkit.streaming import jobs
+from loomkit.streaming.runner import run_available
 from tests.tables import element, page, write_tables
 
 
@@ -155,3 +158,27 @@ def test_stream_reader_takes_a_file_or_a_folder(spark, scratch):
         )
         query.awaitTermination()
         assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == 2
+
+
+def test_batches_of_a_stream_with_state_are_planned_adaptively(spark, scratch):
+    write_tables(spark, f"{scratch}/src", {"page_elements": element_waves()[0]})
+    pages = spark.createDataFrame([page(1, "a.example", "testing")], SCHEMAS["crawled_pages"])
+    plans = []
+
+    def keep_plan(batch, batch_id):
+        enriched = jobs.enrich(batch, pages)
+        assert len(enriched.collect()) == 5
+        plans.append(enriched._jdf.queryExecution().executedPlan().toString())
+
+    stream = jobs.unique_elements(read_table_stream(spark, f"{scratch}/src", "page_elements"))
+    run_available(stream, f"{scratch}/ck", keep_plan)
+    assert plans and all("AdaptiveSparkPlan" in p for p in plans)
+
+
+def test_stored_batches_that_lack_a_column_raise(spark, scratch):
+    schema = "page_id bigint, position int"
+    wanted = spark.createDataFrame([], schema).schema
+    assert jobs.read_batches(spark, f"{scratch}/none", wanted).count() == 0
+    spark.range(5).withColumnRenamed("id", "page_id").write.parquet(f"{scratch}/broken")
+    with pytest.raises(AnalysisException):
+        jobs.read_batches(spark, f"{scratch}/broken", wanted)
