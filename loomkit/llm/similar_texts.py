@@ -41,6 +41,9 @@ PIVOT_STEPS = 2
 SAMPLE = Fraction(2, 5)
 #: Shingle occurrences that one task of the first filter counts.
 OCCURRENCES_A_TASK = 2_000_000
+#: Up to so many 8-byte keys, every executor gets the list of the texts to read
+#: again (about 200 MB).  Beyond it, the texts are shuffled to their keys.
+BROADCAST_KEYS = 4_000_000
 _FLUSH = 3_000_000
 
 
@@ -338,8 +341,11 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         named.join(company, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
         .select("text_key").distinct()
     )
+    wanted = stored(wanted, "similar-candidates")
+    if wanted.count() <= BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
     sets = stored(
-        keyed.select("text_key", "text").join(stored(wanted, "similar-candidates"), "text_key", "left_semi")
+        keyed.select("text_key", "text").join(wanted, "text_key", "left_semi")
         .select("text").mapInArrow(_whole_sets, "set_id binary, shingles array<long>, parities array<long>")
         .groupBy("set_id").agg(F.first("shingles").alias("shingles"), F.first("parities").alias("parities"))
         .withColumn("set_no", F.monotonically_increasing_id()),
