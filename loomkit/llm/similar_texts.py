@@ -45,6 +45,10 @@ OCCURRENCES_A_TASK = 2_000_000
 #: again (about 200 MB).  Beyond it, the texts are shuffled to their keys.
 BROADCAST_KEYS = 4_000_000
 _FLUSH = 3_000_000
+#: Bits of the parities that every index row carries, and of those for the pairs
+#: that comparisons with single documents leave.
+PARITY_BITS = 256
+FINE_PARITY_BITS = 1024
 
 
 def _set_ids(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -89,17 +93,18 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             take = pa.array(fresh, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [names.take(take), lists.take(take).cast(pa.list_(pa.int64())),
-                 pa.array(list(_parities(shingles, offsets)[fresh]), pa.list_(pa.int64()))],
-                ["set_id", "shingles", "parities"],
+                 *(pa.array(list(_parities(shingles, offsets, bits)[fresh]), pa.list_(pa.int64()))
+                   for bits in (PARITY_BITS, FINE_PARITY_BITS))],
+                ["set_id", "shingles", "parities", "fine_parities"],
             )
 
 
-def _parities(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """256 bits for each set: whether the number of its shingles in each of 256
-    classes is odd.  Sets that differ in few shingles differ in few bits."""
-    bits = np.zeros((len(offsets) - 1, 256), dtype=np.uint8)
+def _parities(shingles: np.ndarray, offsets: np.ndarray, classes: int) -> np.ndarray:
+    """A bit for each set and class: whether the number of the set's shingles in
+    the class is odd.  Sets that differ in few shingles differ in few bits."""
+    bits = np.zeros((len(offsets) - 1, classes), dtype=np.uint8)
     for row, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-        bits[row] = np.bincount((shingles[a:b] & np.uint64(255)).astype(np.int64), minlength=256) & 1
+        bits[row] = np.bincount((shingles[a:b] % np.uint64(classes)).astype(np.int64), minlength=classes) & 1
     return np.packbits(bits, axis=1).view(np.int64)
 
 
@@ -246,13 +251,14 @@ def _index(sets: DataFrame) -> DataFrame:
     return single.unionByName(pairs).join(sets.select("set_no", "parities"), "set_no")
 
 
-def _can_match(a: str, b: str):
+def _can_match(a: str, b: str, parity_bits: int):
     """False only for pairs that can't be similar, by their sizes, the shingles that
     no other set holds, and the parities in which they differ."""
     n_a, n_b, alone_a, alone_b = (F.col(f"{x}.{c}") for c in ("n", "alone") for x in (a, b))
     most = F.least(n_a - alone_a, n_b - alone_b)
     differ = sum(
-        F.bit_count(F.get(f"{a}.parities", F.lit(k)).bitwiseXOR(F.get(f"{b}.parities", F.lit(k)))) for k in range(4)
+        F.bit_count(F.get(f"{a}.parities", F.lit(k)).bitwiseXOR(F.get(f"{b}.parities", F.lit(k))))
+        for k in range(parity_bits // 64)
     )
     num, den = SIMILARITY.numerator, SIMILARITY.denominator
     return (most * den >= num * F.greatest(n_a + alone_b, n_b + alone_a)) & (
@@ -296,13 +302,17 @@ def _linked_sets(sets: DataFrame) -> DataFrame:
         if step < PIVOT_STEPS:
             other = open_keys.select("key", "pivot.*")
         else:
-            current = stored(current.join(open_keys.select("key"), "key", "left_semi"), "shingle-index")
-            other = current
+            # Many variants of one text may be left that are almost similar and
+            # share most keys.  The fine parities tell nearly all of them apart.
+            fine = sets.select("set_no", F.col("fine_parities").alias("parities"))
+            current = current.drop("parities").join(open_keys.select("key"), "key", "left_semi").join(fine, "set_no")
+            other = current = stored(current, "shingle-index")
         x, y = current.alias("x"), other.alias("y")
         order = F.col("x.set_no") < F.col("y.set_no") if step == PIVOT_STEPS else F.lit(True)
+        parity_bits = PARITY_BITS if step < PIVOT_STEPS else FINE_PARITY_BITS
         pairs = (
             x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-                   & order & _can_match("x", "y"))
+                   & order & _can_match("x", "y", parity_bits))
             .select(F.least("x.set_no", "y.set_no").alias("a"), F.greatest("x.set_no", "y.set_no").alias("b"))
             .distinct()
         )
@@ -346,8 +356,10 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         wanted = F.broadcast(wanted)
     sets = stored(
         keyed.select("text_key", "text").join(wanted, "text_key", "left_semi")
-        .select("text").mapInArrow(_whole_sets, "set_id binary, shingles array<long>, parities array<long>")
-        .groupBy("set_id").agg(F.first("shingles").alias("shingles"), F.first("parities").alias("parities"))
+        .select("text").mapInArrow(
+            _whole_sets, "set_id binary, shingles array<long>, parities array<long>, fine_parities array<long>"
+        )
+        .groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("shingles", "parities", "fine_parities")))
         .withColumn("set_no", F.monotonically_increasing_id()),
         "shingle-sets",
     )
