@@ -32,6 +32,8 @@ from loomkit.session import new_run_dir
 REVISIT_BYTES = 0
 #: Payload bytes in one archive.
 ARCHIVE_BYTES = 32 << 20
+#: Most tasks that share the archives of one run.
+MAX_TASKS = 20_000
 _CHUNK = 1 << 20
 _LEVEL = 4
 _END = b"\r\n\r\n"
@@ -143,7 +145,7 @@ def _payload(record: bytes) -> tuple[int, bytes]:
     return int(length.partition(b":")[2]), payload
 
 
-def write_archives(records: DataFrame, folder: str) -> DataFrame:
+def write_archives(records: DataFrame, folder: str, tasks: int) -> DataFrame:
     """Write ``archive, id, url, html, digest, revisits`` as whole-file gzip
     archives, one for each number ``archive``.  Returns the files written."""
 
@@ -170,7 +172,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
             close()
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], ["file"])
 
-    sorted_records = records.select("archive", "id", "url", "html", "digest", "revisits").repartition("archive")
+    sorted_records = records.select("archive", "id", "url", "html", "digest", "revisits").repartition(tasks, "archive")
     return sorted_records.sortWithinPartitions("archive").mapInArrow(write, "file string")
 
 
@@ -269,8 +271,11 @@ def archived_pages(pages: DataFrame, folder: str) -> DataFrame:
         _base32(F.col("sha")).alias("digest"),
         F.when(F.col("e.row") != F.col("r.row"), name(F.col("e.page_id"), F.col("e.row"))).alias("revisits"),
     )
-    written = stored(write_archives(records, f"{folder}/raw"), "archive-files")
-    index = stored(normalise_archives(written.repartition("file"), f"{folder}/records"), "archive-index")
+    # A fixed number of partitions: by their few bytes, the file names alone would
+    # be put into one task.
+    tasks = min(archives, MAX_TASKS)
+    written = stored(write_archives(records, f"{folder}/raw", tasks), "archive-files")
+    index = stored(normalise_archives(written.repartition(tasks, "file"), f"{folder}/records"), "archive-index")
     return read_by_index(index)
 
 
