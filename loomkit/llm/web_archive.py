@@ -172,7 +172,9 @@ def write_archives(records: DataFrame, folder: str, tasks: int) -> DataFrame:
             close()
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], ["file"])
 
-    sorted_records = records.select("archive", "id", "url", "html", "digest", "revisits").repartition(tasks, "archive")
+    # Hashing so few numbers would put many archives into one task.
+    task = (F.col("archive") % tasks).cast("int")
+    sorted_records = records.select("archive", "id", "url", "html", "digest", "revisits").repartitionById(tasks, task)
     return sorted_records.sortWithinPartitions("archive").mapInArrow(write, "file string")
 
 
