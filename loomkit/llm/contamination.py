@@ -1,9 +1,10 @@
 """Benchmark decontamination: training documents that hold test items.
 
-Copies are found in two steps.  Each test item's rarest word triples in the
-corpus are its seeds.  Where a document has a seed, the item is aligned with the
-words around it (Smith-Waterman), so copies with words changed, added or left
-out are found too.
+Copies are found in two steps.  Every word triple of a test item is a seed.
+Where a document has a seed, the item is aligned with the words around it
+(Smith-Waterman), so copies with words changed, added or left out are found too.
+An alignment is left out only if the text has too few of the item's words for a
+copy in any order.
 
 The benchmark is taken in blocks of bounded size, each compared with all
 documents in place: documents are never shuffled.
@@ -31,6 +32,8 @@ ITEM_SHARE = 0.5
 PASSAGE_WORDS = 30
 #: Characters of test items in one block.
 BLOCK_CHARS = 16_000_000
+#: Seeds found in texts are looked at about this many at a time.
+SEEDS_AT_ONCE = 2_000_000
 
 
 @dataclass
@@ -42,6 +45,9 @@ class TestItems:
     grams: np.ndarray  # sorted seeds, one entry for each place in an item
     item: np.ndarray
     place: np.ndarray
+    vocabulary: np.ndarray  # sorted distinct words of all items
+    codes: np.ndarray  # places in the vocabulary of all items' words, item by item
+    least: np.ndarray  # the score that makes a copy of each item
 
     @classmethod
     def of(cls, ids: list, texts: list[str]) -> TestItems:
@@ -56,17 +62,9 @@ class TestItems:
         grams = np.concatenate([np.zeros(0, np.uint64), *grams])
         order = np.argsort(grams, kind="stable")
         pick = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])[order]
-        return cls(ids, words, grams[order], pick(item), pick(place))
-
-    def keep_rarest(self, counts: dict[int, int]) -> None:
-        """Keep the half of each item's triples that the corpus has least of."""
-        held = np.array([counts.get(g, 0) for g in self.grams.view(np.int64).tolist()], dtype=np.int64)
-        order = np.lexsort((self.grams, held, self.item))
-        sizes = np.bincount(self.item, minlength=len(self.ids))
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        seeds = rank < (sizes[self.item] + 1) // 2
-        self.grams, self.item, self.place = self.grams[seeds], self.item[seeds], self.place[seeds]
+        vocabulary, codes = np.unique(np.concatenate([np.zeros(0, np.uint64), *words]), return_inverse=True)
+        least = np.minimum(ITEM_SHARE * np.array([len(w) for w in words]), PASSAGE_WORDS)
+        return cls(ids, words, grams[order], pick(item), pick(place), vocabulary, codes, least)
 
 
 def alignment_score(item: np.ndarray, words: np.ndarray) -> float:
@@ -81,6 +79,32 @@ def alignment_score(item: np.ndarray, words: np.ndarray) -> float:
     return best
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one range after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _enough_words(
+    items: TestItems, hashes: np.ndarray, bounds: np.ndarray, row: np.ndarray, item: np.ndarray
+) -> np.ndarray:
+    """Whether each text has as many words of the item as a copy needs.  Rows are
+    sorted."""
+    sizes = np.array([len(w) for w in items.words])
+    starts = np.cumsum(sizes) - sizes
+    enough, there = np.zeros(len(row), dtype=bool), np.zeros(len(items.vocabulary), dtype=bool)
+    cuts = np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1], [True])))
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        words = hashes[bounds[row[a]] : bounds[row[a] + 1]]
+        code = np.minimum(np.searchsorted(items.vocabulary, words), len(there) - 1)
+        code = code[items.vocabulary[code] == words]
+        there[code] = True
+        of = item[a:b]
+        shared = there[items.codes[_ranges(starts[of], sizes[of])]]
+        enough[a:b] = np.add.reduceat(shared, np.cumsum(sizes[of]) - sizes[of], dtype=np.int64) >= items.least[of]
+        there[code] = False
+    return enough
+
+
 def _copies(items: TestItems, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
     """``(row, item, share)`` of every copy of an item in a column of texts."""
     for first, stop, hashes, owner in text_blocks(texts):
@@ -90,55 +114,58 @@ def _copies(items: TestItems, texts: pa.Array) -> Iterator[tuple[int, int, float
         hit = hit[items.grams[low[hit]] == grams[hit]]
         if not len(hit):
             continue
-        counts = np.searchsorted(items.grams, grams[hit], "right") - low[hit]
-        entry = np.repeat(low[hit], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        begin = np.repeat(at[hit], counts) - items.place[entry]
-        row, item = owner[np.repeat(at[hit], counts)], items.item[entry]
-        order = np.lexsort((begin, item, row))
-        row, item, begin = row[order], item[order], begin[order]
-        length = np.array([len(w) for w in items.words])[item]
-        apart = np.ones(len(row), dtype=bool)
-        apart[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > length[1:])
+        low, at = low[hit], at[hit]
+        counts = np.searchsorted(items.grams, grams[hit], "right") - low
         bounds = np.searchsorted(owner, np.arange(stop - first + 1))
-        cuts = np.append(np.flatnonzero(apart), len(row))
-        best: dict[tuple[int, int], float] = {}
+        # Whole texts go together, so that no copy is cut.
+        part = (np.cumsum(counts) - counts)[np.searchsorted(owner[at], owner[at])] // SEEDS_AT_ONCE
+        cuts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1], [True])))
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            r, i, n = int(row[a]), int(item[a]), int(length[a])
-            low_word = max(bounds[r], begin[a] - n // 2)
-            high_word = min(bounds[r + 1], begin[b - 1] + n + n // 2)
-            score = alignment_score(items.words[i], hashes[low_word:high_word])
-            if score >= min(ITEM_SHARE * n, PASSAGE_WORDS):
-                best[r, i] = max(best.get((r, i), 0.0), score / n)
-        for (r, i), share in best.items():
-            yield first + r, i, share
+            for r, i, share in _aligned(items, hashes, owner, bounds, at[a:b], low[a:b], counts[a:b]):
+                yield first + r, i, share
+
+
+def _aligned(
+    items: TestItems, hashes: np.ndarray, owner: np.ndarray, bounds: np.ndarray,
+    at: np.ndarray, low: np.ndarray, counts: np.ndarray,
+) -> Iterator[tuple[int, int, float]]:
+    """The copies around seeds at ``at``, which are ``counts`` entries of the
+    items' seeds from ``low`` on."""
+    entry, at = _ranges(low, counts), np.repeat(at, counts)
+    row, item, begin = owner[at], items.item[entry], at - items.place[entry]
+    order = np.lexsort((begin, item, row))
+    row, item, begin = row[order], item[order], begin[order]
+    fresh = np.ones(len(row), dtype=bool)
+    fresh[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1])
+    enough = _enough_words(items, hashes, bounds, row[fresh], item[fresh])[np.cumsum(fresh) - 1]
+    row, item, begin, fresh = row[enough], item[enough], begin[enough], fresh[enough]
+    if not len(row):
+        return
+    length = np.array([len(w) for w in items.words])[item]
+    fresh[1:] |= begin[1:] - begin[:-1] > length[1:]
+    cuts = np.append(np.flatnonzero(fresh), len(row))
+    best: dict[tuple[int, int], float] = {}
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        r, i, n = int(row[a]), int(item[a]), int(length[a])
+        words = hashes[max(bounds[r], begin[a] - n // 2) : min(bounds[r + 1], begin[b - 1] + n + n // 2)]
+        if np.isin(items.words[i], words).sum() < items.least[i]:
+            continue
+        score = alignment_score(items.words[i], words)
+        if score >= items.least[i]:
+            best[r, i] = max(best.get((r, i), 0.0), score / n)
+    for (r, i), share in best.items():
+        yield r, i, share
 
 
-def _test_item_blocks(docs: DataFrame, benchmark: DataFrame, text_column: str) -> Iterator[TestItems]:
+def _test_item_blocks(benchmark: DataFrame) -> Iterator[TestItems]:
     texts = benchmark.where("text is not null").select("item_id", "text")
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
     for block in range(blocks):
         rows = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
         items = TestItems.of([r[0] for r in rows], [r[1] for r in rows])
-        if not len(items.grams):
-            continue
-        known = np.unique(items.grams)
-
-        def count(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(len(known), np.int64)
-            for batch in batches:
-                for _, _, hashes, owner in text_blocks(batch.column(0)):
-                    grams, _ = ngrams(hashes, owner, SEED_WORDS)
-                    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-                    counts += np.bincount(at[known[at] == grams], minlength=len(known))
-            some = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(known[some].view(np.int64)), pa.array(counts[some])], ["gram", "n"]
-            )
-
-        counted = docs.select(text_column).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n"))
-        items.keep_rarest(dict(map(tuple, counted.collect())))
-        yield items
+        if len(items.grams):
+            yield items
 
 
 def leaked_items(
@@ -147,7 +174,8 @@ def leaked_items(
     """Copies of test items: one row ``id, item_id, share`` for each document and
     item, with the share of the item's words found, less penalties.
 
-    A copy has half of the item's words in order, or a passage of 30 words.
+    A copy has half of the item's words in order, or a passage of 30 words, and
+    somewhere three words in a row as in the item.
     Null and empty texts hold nothing.  Items that are null or shorter than
     three words match nothing: they can't be told from chance.  Repeated rows
     are each reported.
@@ -156,7 +184,7 @@ def leaked_items(
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"id {id_type}, item_id {item_type}, share double"
     found = docs.sparkSession.createDataFrame([], schema)
-    for items in _test_item_blocks(docs, benchmark, text_column):
+    for items in _test_item_blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def report(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -176,7 +204,7 @@ def leaked_items(
 def without_test_items(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents that hold no copy of a test item, all columns unchanged."""
     at = docs.columns.index(text_column)
-    for items in _test_item_blocks(docs, benchmark, text_column):
+    for items in _test_item_blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -88,6 +88,17 @@ def test_test_items_are_found_edited_and_clean_texts_kept(spark):
     assert contamination.leaked_items(docs, benchmark.limit(0)).collect() == []
 
 
+def test_lone_edited_copies_and_passages_of_test_items_are_found(spark):
+    short, long = sentence(11, 40), sentence(12, 100)
+    edited = [w if k % 5 != 2 else "changed" for k, w in enumerate(short)]
+    rows = [(1, " ".join(sentence(13, 60) + edited + sentence(14, 60))),
+            (2, " ".join(sentence(15, 60) + long[35:65] + sentence(16, 60))), (3, " ".join(long[35:60]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(short)), (8, " ".join(long))], "item_id long, text string")
+    found = {(r["id"], r["item_id"]) for r in contamination.leaked_items(docs, benchmark).collect()}
+    assert found == {(1, 7), (2, 8)}
+
+
 def repeated_words(words: list[str]) -> int:
     windows = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
     counts = Counter(windows)
