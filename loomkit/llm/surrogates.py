@@ -5,6 +5,11 @@ titled names are found by pattern and replaced by invented ones of the same
 kind.  The replacement depends on a secret key and the value only, so a person
 mentioned twice stays one person, and two people stay two.
 
+Names are replaced word by word, so "Frau Berta Huber" and "Frau Huber" keep one
+surname.  Where a text names someone with a title, the words of that name are
+replaced in the whole text, with or without a title.  A person who never has a
+title in a text is not found there.
+
 Numbers are replaced by a keyed permutation of all numbers of their length,
 which cannot merge two of them.  Other kinds are drawn from a keyed digest.
 Whether these are still distinct is checked over the whole corpus, and if two
@@ -24,9 +29,18 @@ KEY_SETTING = "spark.loomkit.surrogateKey"
 DEFAULT_KEY = "loomkit"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-#: Titles that come before a name, by gender.
-TITLES = {"f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"),
-          "m": ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Господин")}
+#: Titles that come before a name.
+TITLES = (
+    "Mrs", "Mr", "Ms", "Miss", "Sir", "Lady", "Lord", "Dr", "Prof", "Doctor", "Professor", "Frau", "Herrn", "Herr", "Doktor",
+    "Professorin", "Madame", "Mme", "Mademoiselle", "Mlle", "Monsieur", "Docteur", "Señora", "Sra", "Señorita", "Srta",
+    "Señor", "Sr", "Dra", "Doctora", "Госпожа", "Господин", "Доктор", "Профессор", "señora", "señorita", "señor", "madame",
+    "monsieur", "госпожа", "господин", "доктор", "профессор",
+)
+_TITLE = rf"(?<!\p{{L}})(?:(?:{'|'.join(TITLES)})(?:\. ?| ))+"
+#: One word of a name, such as Huber, O'Neil or Meyer-Lund.
+_NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*"
+_PARTICLES = r"(?: (?:von|van|vom|zu|de|del|della|di|da|der|den|la|le|bin|ibn|al))*"
+_INITIALS = r"(?:\p{Lu}\. ?)*"
 PATTERNS = {
     "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "network": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\d]|\.\d)",
@@ -35,17 +49,13 @@ PATTERNS = {
              r"|(?<![\d.])\+\d{8,15}(?!\d)",
     "key": r"(?<![\p{L}\p{N}])(?=[-_A-Za-z]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:sk|pk|ghp|gho|xox[abprs]|AKIA)[-_A-Za-z0-9]{16,})"
            r"(?![\p{L}\p{N}])",
-    "name": rf"(?<![\p{{L}}])(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"{_TITLE}{_INITIALS}{_NAME_WORD}(?:{_PARTICLES} {_INITIALS}{_NAME_WORD}){{0,2}}",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: What every text with a match has; most texts don't, and this is quick to tell.
-_HINT = r"[0-9@]|[MFHSГ]\p{L}{1,8}\.? \p{Lu}"
+_HINT = rf"[0-9@]|{_TITLE}\p{{Lu}}"
 
-#: Given names by gender and script, and the syllables of surnames.
-GIVEN = {("f", "latin"): "Anna Clara Emma Ida Julia Laura Maria Nora".split(),
-         ("m", "latin"): "Adam Daniel Jonas Leon Martin Oscar Paul Simon".split(),
-         ("f", "cyrillic"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга".split(),
-         ("m", "cyrillic"): "Антон Борис Глеб Денис Иван Кирилл Олег Павел".split()}
+#: What invented names are made of.
 SYLLABLES = {"latin": "ba de fo gu ka le mi no pa ri so ta ve wi za lu".split(),
              "cyrillic": "ба де фо гу ка ле ми но па ри со та ве ви за лу".split()}
 
@@ -108,21 +118,38 @@ def _pick(digest: Column, place: int, values: list[str]) -> Column:
     return F.get(F.array(*map(F.lit, values)), at)
 
 
-def _new_name(value: Column, key: str, version: int) -> Column:
-    title = F.regexp_extract(value, r"^(\p{L}+\.? )", 1)
-    name = F.regexp_replace(value, r"^\p{L}+\.? ", "")
-    female = value.rlike(f"^(?:{'|'.join(TITLES['f'])})\\b") | value.startswith("Госпожа")
-    cyrillic = name.rlike(r"\p{IsCyrillic}")
+def _name_words(value: Column) -> Column:
+    """The words of a name, without titles and initials."""
+    return F.regexp_extract_all(F.regexp_replace(value, f"^{_TITLE}", ""), F.lit(_NAME_WORD), F.lit(0))
 
-    def made(d: Column) -> Column:
-        by_script = lambda f: F.when(cyrillic, f("cyrillic")).otherwise(f("latin"))
-        given = by_script(lambda s: F.when(female, _pick(d, 1, GIVEN["f", s])).otherwise(_pick(d, 1, GIVEN["m", s])))
-        surname = by_script(
-            lambda s: F.initcap(F.concat(*(_pick(d, 3 + 2 * k, SYLLABLES[s]) for k in range(4 + version))))
-        )
-        return F.concat(title, F.when(name.contains(" "), F.concat(given, F.lit(" "), surname)).otherwise(surname))
 
-    return _let(_digest(f"{key}|name", name), made)
+def _new_name(value: Column, key: str, version: int) -> Column:
+    """Another name with the same titles and particles.  Each word depends on
+    that word only; initials become other initials."""
+    title = F.regexp_extract(value, f"^{_TITLE}", 0)
+    name = F.regexp_replace(value, f"^{_TITLE}", "")
+    word = rf"{_NAME_WORD}|\p{{Lu}}(?=\.)"
+
+    def made(word: Column) -> Column:
+        new = _let(_digest(f"{key}|name", word), lambda d: F.initcap(
+            F.when(word.rlike(r"\p{IsCyrillic}"), F.concat(*(_pick(d, 1 + 2 * k, SYLLABLES["cyrillic"]) for k in range(4 + version))))
+            .otherwise(F.concat(*(_pick(d, 1 + 2 * k, SYLLABLES["latin"]) for k in range(4 + version))))
+        ))
+        return F.when(F.length(word) == 1, F.substring(new, 1, 1)).otherwise(new)
+
+    new = F.transform(F.regexp_extract_all(name, F.lit(word), F.lit(0)), made)
+    between = F.split(name, word)
+    return F.concat(title, F.array_join(F.zip_with(between, new, lambda b, n: F.concat(b, F.coalesce(n, F.lit("")))), ""))
+
+
+def _pattern_of(text: Column) -> Column:
+    """What to replace in a text: values of all kinds, and the words of every name
+    that has a title somewhere in it."""
+    titled = F.when(text.rlike(rf"{_TITLE}\p{{Lu}}"), F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0)))
+    words = F.array_distinct(F.flatten(F.transform(titled, _name_words)))
+    return _let(F.array_join(words, "|"), lambda w: F.when(F.length(w) > 0, F.concat(
+        F.lit(rf"{_ANY}|(?<!\p{{L}})(?:"), w, F.lit(rf")(?: (?:"), w, F.lit(r")(?!\p{L}))*(?=s?(?!\p{L}))")
+    )).otherwise(F.lit(_ANY)))
 
 
 def surrogate(value: Column, key: str, version: int = 0) -> Column:
@@ -139,8 +166,8 @@ def surrogate(value: Column, key: str, version: int = 0) -> Column:
         F.when(whole("mail"), mail)
         .when(whole("network"), _new_network(value, key))
         .when(whole("key"), F.when(F.upper(value) == value, F.upper(hidden)).otherwise(hidden))
-        .when(whole("name"), _new_name(value, key, version))
-        .otherwise(_new_number(value, key))
+        .when(value.rlike(r"\d"), _new_number(value, key))
+        .otherwise(_new_name(value, key, version))
     )
 
 
@@ -152,27 +179,30 @@ def without_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     changed alike.
     """
     text = F.col(text_column)
-    found = F.when(text.rlike(_HINT), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)))
+    finding = lambda body: F.when(text.rlike(_HINT), _let(_pattern_of(text), body))
+    found = finding(lambda p: F.regexp_extract_all(text, p, F.lit(0)))
     values = stored(docs.select(F.explode(found).alias("value")).distinct(), "personal-values")
+    value = F.col("value")
+    single = F.when(value.rlike("@"), F.array(F.lower(value))).when(value.rlike(r"\d"), F.array(value)).otherwise(_name_words(value))
+    single = values.select(F.explode(single).alias("value")).distinct()
     version = 0
     while True:
-        drawn = values.select(F.when(F.col("value").rlike("@"), F.lower("value")).otherwise(F.col("value")).alias("value"))
-        drawn = drawn.distinct().select(surrogate(F.col("value"), key, version).alias("new"))
+        drawn = single.select(surrogate(value, key, version).alias("new"))
         if drawn.groupBy("new").count().where("count > 1").isEmpty():
             break
         version += 1
 
-    def rewritten(values: Column) -> Column:
+    def rewritten(pattern: Column, values: Column) -> Column:
         new = F.transform(values, lambda v: surrogate(v, key, version))
-        pieces = F.split(F.col(text_column), _ANY)
+        pieces = F.split(text, pattern)
         return F.array_join(F.zip_with(pieces, new, lambda p, n: F.concat(p, F.coalesce(n, F.lit("")))), "")
 
-    packed = docs.withColumn("n_replaced", _let(
-        found, lambda v: F.struct(
-            F.coalesce(F.size(v), F.lit(0)).alias("n"), F.when(F.size(v) > 0, rewritten(v)).alias("text"))
-    ))
+    packed = docs.withColumn("n_replaced", finding(lambda p: _let(
+        F.regexp_extract_all(text, p, F.lit(0)), lambda v: F.struct(
+            F.size(v).alias("n"), F.when(F.size(v) > 0, rewritten(p, v)).alias("text"))
+    )))
     return packed.withColumns({
-        text_column: F.coalesce("n_replaced.text", text_column), "n_replaced": F.greatest(F.col("n_replaced.n"), F.lit(0))
+        text_column: F.coalesce("n_replaced.text", text_column), "n_replaced": F.coalesce("n_replaced.n", F.lit(0))
     })
 
 

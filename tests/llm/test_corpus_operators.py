@@ -199,6 +199,20 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert not any(x in got[1]["text"] for x in ("Huber", "a.b@", "10.1.2.3", "4111 1111 1111 1111"))
 
 
+def test_later_mentions_of_a_person_get_the_same_surrogate(spark):
+    # All people here are invented for the test.
+    texts = ["Frau Berta Huber came. Then Berta Huber spoke, and Huber left in Hubers car. The Hubertus hut is old.",
+             "Frau Huber called Prof. Dr. Emil J. O'Neil and Dr. Lena von Aalen.", "Lena von Aalen has no title here."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in surrogates.without_personal_data(docs, "secret").collect()}
+    first = re.fullmatch(r"Frau (\w+) (\w+) came. Then (\w+) (\w+) spoke, and (\w+) left in (\w+)s car. The Hubertus hut is old.",
+                         got[0]["text"]).groups()
+    assert first[:2] == first[2:4] and {first[1]} == set(first[4:]) and not {"Berta", "Huber"} & set(first)
+    assert re.fullmatch(rf"Frau {first[1]} called Prof. Dr. \w+ [A-Z]. \w+ and Dr. \w+ von \w+.", got[1]["text"])
+    assert not any(name in got[1]["text"] for name in ("Emil", "Neil", "Lena", "Aalen"))
+    assert [got[k]["n_replaced"] for k in range(3)] == [4, 3, 0]
+
+
 def test_toxic_texts_score_higher(spark):
     # "grobble" and "snark" stand for insults.
     rude = lambda k: " ".join(w if j % 6 else ("grobble", "snark")[j % 4 // 2] for j, w in enumerate(sentence(k, 60)))
