@@ -232,3 +232,18 @@ def test_licences_come_from_notices_or_folders(spark):
     assert {r["path"]: (r["licence"], r["basis"]) for r in got} == {
         "a/LICENSE": ("MIT", "notice"), "a/b/c/x.py": ("MIT", "folder"), "a/b/LICENSE": ("MIT", "folder"),
         "d/y.py": ("Apache-2.0", "notice"), "d/z.py": (None, "none"), None: (None, "none")}
+
+
+def test_licence_versions_and_whole_texts_are_told_apart():
+    finder = licenses.NoticeFinder({"": 1_000_000, "the": 300_000, "of": 200_000, "is": 200_000, "2": 5000, "3": 5000})
+    header = ("/*\n * This {} is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {} Public"
+              " License as published by\n * the Free Software Foundation; either version {} of the License, or\n"
+              " * (at your option) any later version.\n *\n * More.\n */\nint x;")
+    texts = {header.format("program", "General", "2"): "GPL-2.0", header.format("program", "General", "3"): "GPL-3.0",
+             header.format("library", "Lesser General", "3"): "LGPL-3.0",
+             "Creative Commons Attribution 4.0 International": "CC-BY-4.0",
+             licenses.TEXTS["MIT"].split("\n\n")[0]: "MIT"}
+    texts |= {f"Copyright (c) 2020 Somebody\n\n{text}": name for name, text in licenses.TEXTS.items()}
+    for text, name in texts.items():
+        score, found = finder.best(text)
+        assert found == name and score >= licenses.SIMILARITY, text[:200]
