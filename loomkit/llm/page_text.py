@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,7 +29,7 @@ from loomkit.llm.tables import read_corpus_table, stored
 #: share of all pages that have its place hold it there.
 TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 0.5
-#: Elements nested deeper are read as part of their ancestor at this depth.
+#: Elements nested deeper have the place of their ancestor at this depth.
 MAX_DEPTH = 60
 #: Without an article element, a block made of links to this share is a menu.
 LINK_SHARE = 0.6
@@ -78,11 +79,12 @@ def _is_furniture(tag: str, attributes: str) -> bool:
 
 
 class _Node:
-    __slots__ = ("tag", "children", "skipped", "main")
+    __slots__ = ("tag", "children", "skipped", "main", "placed")
 
-    def __init__(self, tag: str, skipped: bool, main: bool):
+    def __init__(self, tag: str, skipped: bool, main: bool, placed: _Node | None = None):
         self.tag, self.skipped, self.main = tag, skipped, main
         self.children: list[_Node] = []
+        self.placed = placed or self  # the node of the tree whose place it has
 
 
 def parse_page(source: str) -> tuple[str, list[tuple[int, str]]]:
@@ -91,6 +93,7 @@ def parse_page(source: str) -> tuple[str, list[tuple[int, str]]]:
     root = _Node("page", False, False)
     stack, blocks, buffer, links = [root], [], [], [0, 0]
     open_links, position, any_main = 0, 0, False
+    opened: Counter[str] = Counter()
 
     def flush() -> None:
         nonlocal links
@@ -104,6 +107,7 @@ def parse_page(source: str) -> tuple[str, list[tuple[int, str]]]:
 
     def close(at: int) -> None:
         flush()
+        opened.subtract(n.tag for n in stack[at:])
         del stack[at:]
 
     while True:
@@ -130,7 +134,7 @@ def parse_page(source: str) -> tuple[str, list[tuple[int, str]]]:
                 buffer.append(" ")
             continue
         if closing:
-            for at in range(len(stack) - 1, 0, -1):
+            for at in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[at].tag == tag:
                     close(at)
                     break
@@ -146,14 +150,18 @@ def parse_page(source: str) -> tuple[str, list[tuple[int, str]]]:
                 if stack[at].tag in ("ul", "ol", "dl", "table"):
                     break
         flush()
-        if tag in _VOID or len(stack) > MAX_DEPTH or tag in ("html",):
+        if tag in _VOID or tag in ("html",):
             continue
         top = stack[-1]
-        node = _Node(tag, top.skipped or _is_furniture(tag, token[3]), top.main or tag in _MAIN)
+        deep = len(stack) > MAX_DEPTH
+        node = _Node(
+            tag, top.skipped or _is_furniture(tag, token[3]), top.main or tag in _MAIN, top.placed if deep else None
+        )
         any_main = any_main or node.main and not node.skipped
-        if not node.skipped:
+        if not node.skipped and not deep:
             top.children.append(node)
         stack.append(node)
+        opened[tag] += 1
     flush()
 
     places: dict[int, int] = {}
@@ -181,7 +189,7 @@ def parse_page(source: str) -> tuple[str, list[tuple[int, str]]]:
 
     tree = remember(root)
     number(root, tree, 0)
-    kept = [(places[id(n)], t) for n, t, menu in blocks if (n.main if any_main else not menu)]
+    kept = [(places[id(n.placed)], t) for n, t, menu in blocks if (n.main if any_main else not menu)]
     return json.dumps(tree, separators=(",", ":")), kept
 
 

@@ -185,6 +185,12 @@ def test_repeated_text_of_a_host_is_template(spark):
     assert {r["page_id"]: r["text"] for r in got} == {**{k: f"story {k}" for k in range(6)}, 9: "", 10: ""}
 
 
+def test_deeply_nested_blocks_keep_the_article_open():
+    deep = "<div>" * 70 + "<p>deep</p><div class='comments'>me too</div>" + "</div>" * 70
+    source = f"<body><div><article><p>One</p>{deep}<p>Two</p></article><p>outside</p></div></body>"
+    assert [t for _, t in page_text.parse_page(source)[1]] == ["One", "deep", "Two"]
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # All people, numbers and keys here are invented for the test.
     first = "Frau Berta Huber, a.b@x.example, 10.1.2.3, 4111 1111 1111 1111 and a.b@x.example again"
