@@ -3,8 +3,9 @@
 Pages of one host are made from templates.  Every page is parsed into a tree of
 its block elements, without those that are never part of an article.  The trees
 of a host are aligned with the host's most common tree (simple tree matching).
-Aligned places that hold the same text on most pages belong to the template;
-what varies from page to page is content.
+Places without a counterpart there are told apart by their path of elements, so
+every place of every page is compared.  Places that hold the same text on most
+pages belong to the template; what varies from page to page is content.
 
 Trees are compared by their shape, and pages share few shapes, so each pair of
 shapes is aligned once for any number of pages.  Counting which texts repeat is
@@ -13,6 +14,7 @@ a plain aggregate, whatever the size of a host.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -236,6 +238,24 @@ def match_trees(page: list, reference: list) -> list[int]:
     return found
 
 
+def place_slots(page: list, reference: list) -> list[int]:
+    """For each place of ``page`` its slot: the aligned place of ``reference``, or
+    a negative number made from the slot above it and its element."""
+    slots = match_trees(page, reference)
+
+    def fill(tree: list, at: int, above: int) -> int:
+        if slots[at] < 0:
+            path = hashlib.blake2b(f"{above} {tree[0]}".encode(), digest_size=8).digest()
+            slots[at] = -1 - (int.from_bytes(path) >> 1)
+        following = at + 1
+        for child in tree[1:]:
+            following = fill(child, following, slots[at])
+        return following
+
+    fill(page, 0, 0)
+    return slots
+
+
 def _parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         parsed = [parse_page(h or "") for h in frame["html"]]
@@ -247,7 +267,7 @@ def _parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        slots = [match_trees(json.loads(t), json.loads(r)) for t, r in zip(frame["tree"], frame["reference"])]
+        slots = [place_slots(json.loads(t), json.loads(r)) for t, r in zip(frame["tree"], frame["reference"])]
         yield pd.DataFrame({"host": frame["host"], "tree": frame["tree"], "slots": slots})
 
 
@@ -275,13 +295,13 @@ def main_texts(pages: DataFrame) -> DataFrame:
     shapes = stored(parsed.groupBy("host", "tree").agg(F.count("*").alias("n")), "page-trees")
     common = shapes.groupBy("host").agg(F.max(F.struct("n", "tree"))["tree"].alias("reference"))
     aligned = stored(
-        shapes.join(common, "host").mapInPandas(_align, "host string, tree string, slots array<int>"), "page-slots"
+        shapes.join(common, "host").mapInPandas(_align, "host string, tree string, slots array<bigint>"), "page-slots"
     )
     placed = parsed.join(aligned, ["host", "tree"]).select(
         "host", F.xxhash64(F.col("blocks.text")).alias("article"),
         F.explode(F.transform("blocks", lambda b: F.struct(
             F.get("slots", b["place"]).alias("slot"), F.xxhash64(b["text"]).alias("text")))).alias("at"),
-    ).where("at.slot >= 0")
+    )
     by_text = placed.groupBy("host", "at.slot", "at.text").agg(F.approx_count_distinct("article").alias("n"))
     all_pages = placed.groupBy("host", "at.slot").agg(F.approx_count_distinct("article").alias("pages"))
     template = (

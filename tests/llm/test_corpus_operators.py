@@ -191,6 +191,14 @@ def test_deeply_nested_blocks_keep_the_article_open():
     assert [t for _, t in page_text.parse_page(source)[1]] == ["One", "deep", "Two"]
 
 
+def test_template_of_a_second_layout_is_found(spark):
+    error = "<p>Not found {}</p>"
+    page = "<div><div>All our topics</div><section><p>story {}</p></section></div>"
+    rows = [(k, f"http://h.example/{k}", (error if k < 8 else page).format(k)) for k in range(13)]
+    got = page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {k: f"Not found {k}" if k < 8 else f"story {k}" for k in range(13)}
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # All people, numbers and keys here are invented for the test.
     first = "Frau Berta Huber, a.b@x.example, 10.1.2.3, 4111 1111 1111 1111 and a.b@x.example again"
