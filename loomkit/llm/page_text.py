@@ -297,22 +297,21 @@ def main_texts(pages: DataFrame) -> DataFrame:
     aligned = stored(
         shapes.join(common, "host").mapInPandas(_align, "host string, tree string, slots array<bigint>"), "page-slots"
     )
-    placed = parsed.join(aligned, ["host", "tree"]).select(
-        "host", F.xxhash64(F.col("blocks.text")).alias("article"),
-        F.explode(F.transform("blocks", lambda b: F.struct(
-            F.get("slots", b["place"]).alias("slot"), F.xxhash64(b["text"]).alias("text")))).alias("at"),
+    slotted = parsed.join(aligned, ["host", "tree"])
+    at = lambda b: F.struct(F.get("slots", b["place"]).alias("slot"), F.xxhash64(b["text"]).alias("text"))
+    placed = slotted.select(
+        "host", F.xxhash64(F.col("blocks.text")).alias("article"), F.explode(F.transform("blocks", at)).alias("at")
     )
     by_text = placed.groupBy("host", "at.slot", "at.text").agg(F.approx_count_distinct("article").alias("n"))
     all_pages = placed.groupBy("host", "at.slot").agg(F.approx_count_distinct("article").alias("pages"))
     template = (
         by_text.where(F.col("n") >= TEMPLATE_PAGES).join(all_pages, ["host", "slot"])
         .where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
-        .groupBy("host").agg(F.collect_set("text").alias("fixed"))
+        .groupBy("host").agg(F.collect_set(F.struct("slot", "text")).alias("fixed"))
     )
-    fixed = F.coalesce("fixed", F.array().cast("array<bigint>"))
-    varying = F.filter(F.col("blocks.text"), lambda t: ~F.array_contains(fixed, F.xxhash64(t)))
-    return parsed.join(stored(template, "page-templates"), "host", "left").select(
-        "page_id", "url", F.array_join(varying, "\n\n").alias("text")
+    varying = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("fixed", at(b)), F.lit(False)))
+    return slotted.join(stored(template, "page-templates"), "host", "left").select(
+        "page_id", "url", F.array_join(F.transform(varying, lambda b: b["text"]), "\n\n").alias("text")
     )
 
 

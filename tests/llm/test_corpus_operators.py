@@ -199,6 +199,14 @@ def test_template_of_a_second_layout_is_found(spark):
     assert {r["page_id"]: r["text"] for r in got} == {k: f"Not found {k}" if k < 8 else f"story {k}" for k in range(13)}
 
 
+def test_template_text_in_another_place_is_kept(spark):
+    html = "<article><section><h2>{}</h2><p>story {}</p></section><div>Contact</div></article>"
+    rows = [(k, f"http://h.example/{k}", html.format("Contact" if k == 2 else f"head {k}", k)) for k in range(6)]
+    got = page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"].split("\n\n") for r in got} == {
+        k: ["Contact" if k == 2 else f"head {k}", f"story {k}"] for k in range(6)}
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # All people, numbers and keys here are invented for the test.
     first = "Frau Berta Huber, a.b@x.example, 10.1.2.3, 4111 1111 1111 1111 and a.b@x.example again"
