@@ -35,7 +35,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_text_records(spark: SparkSession, path: str) -> DataFrame:
-    """Element text records of JSON files, one object a line.  Offsets may be
-    written as numbers or as text; both are kept as text, as in the table."""
-    return spark.read.schema(ELEMENT_TEXTS).json(path)
+def read_text_records(spark: SparkSession, path: str, one_a_line: bool = True) -> DataFrame:
+    """Element text records of JSON files: one object a line, or else whole
+    documents that hold an object or an array of them.  Offsets may be written as
+    numbers or as text; both are kept as text, as in the table.  A record that
+    can't be read is an error."""
+    return spark.read.schema(ELEMENT_TEXTS).json(path, multiLine=not one_a_line, mode="FAILFAST")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from loomkit.session import local_path
@@ -127,3 +128,11 @@ def test_json_text_records_take_offsets_as_numbers_or_text(spark, scratch):
     (folder / "b.json").write_text('{"page_id": 2, "tag": "P", "offset_x": "auto", "offset_y": 7.5}\n')
     rows = ef.read_element_texts(read_text_records(spark, scratch)).orderBy("page_id").collect()
     assert [tuple(r) for r in rows] == [(1, "H1", 24.0, 24.0, "Tea"), (2, "P", None, 7.5, None)]
+
+
+def test_json_documents_are_read_whole(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[\n {"page_id": 1, "tag": "H1",\n  "offset_x": 24},\n {"page_id": 2, "tag": "P"}\n]\n')
+    rows = read_text_records(spark, str(tmp_path), one_a_line=False).orderBy("page_id").collect()
+    assert [(r["page_id"], r["tag"], r["offset_x"]) for r in rows] == [(1, "H1", "24"), (2, "P", None)]
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
+        read_text_records(spark, str(tmp_path)).collect()
