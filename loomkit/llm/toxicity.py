@@ -8,8 +8,9 @@ model finds it, divided by its length: over all words, and over the words that
 speak clearly for it.  A logistic curve on labelled documents that the models
 have not seen turns the evidence into a score.
 
-The models' counts are made by Spark over all labelled texts.  What is sent to
-the tasks is a table of fixed size.
+The models' counts are made by Spark over all labelled texts.  The evidence of
+letter sequences is sent to the tasks; if there are too many, that of the rarer
+ones is joined instead.
 """
 
 from __future__ import annotations
@@ -27,9 +28,8 @@ from loomkit.llm.tables import read_corpus_table, stored
 from loomkit.llm.word_hashes import byte_blocks, mix
 
 ORDER = 5
-#: Slots of the table sent to tasks; two letter sequences may share one, and
-#: then the more frequent counts.
-SLOTS = 1 << 22
+#: Letter sequences sent to tasks at most; the evidence of rarer ones is joined.
+SEQUENCES_TO_SEND = 8_000_000
 #: What is taken off a count of 1, 2, and 3 or more, for the backoff.
 DISCOUNTS = (1.0, 1.6, 2.0)
 #: Log-likelihood difference from which a word speaks clearly for the toxic model.
@@ -107,38 +107,66 @@ def letter_evidence(texts: DataFrame) -> DataFrame:
     )
 
 
-def _slot(letters: np.ndarray) -> np.ndarray:
-    return (mix(letters.astype(np.uint64)) % np.uint64(SLOTS)).astype(np.int64)
-
-
-def _evidence_table(evidence: DataFrame) -> np.ndarray:
-    """One number for each slot, whatever the number of letter sequences."""
-
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slot = _slot(batch.column(0).to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(slot), batch.column(1), batch.column(2)], ["slot", "n", "evidence"])
-
-    kept = (
-        evidence.mapInArrow(slots, "slot long, n long, evidence double")
-        .groupBy("slot").agg(F.max(F.struct("n", "evidence")).alias("top")).select("slot", "top.evidence").toArrow()
-    )
-    table = np.zeros(SLOTS, dtype=np.float32)
-    table[kept["slot"].to_numpy()] = kept["evidence"].to_numpy()
-    return table
+class EvidenceTable:
+    """Evidence by letter sequence: a hash table that holds each sequence's own
+    number, so that no two are taken for one another."""
+
+    def __init__(self, letters: np.ndarray, evidence: np.ndarray):
+        size = 1 << (2 * len(letters) + 1).bit_length()
+        self.letters, self.evidence = np.full(size, -1, dtype=np.int64), np.zeros(size, dtype=np.float32)
+        slot = self.slot(letters)
+        while len(letters):
+            free = self.letters[slot] < 0
+            self.letters[slot[free]] = letters[free]
+            done = self.letters[slot] == letters
+            self.evidence[slot[done]] = evidence[done]
+            letters, evidence, slot = letters[~done], evidence[~done], (slot[~done] + 1) & (size - 1)
+
+    def slot(self, letters: np.ndarray) -> np.ndarray:
+        return (mix(letters.astype(np.uint64)) & np.uint64(len(self.letters) - 1)).astype(np.int64)
+
+    def look_up(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The evidence of each sequence, 0 for one not held, and whether it is held."""
+        slot = self.slot(letters)
+        there = self.letters[slot]
+        other = np.flatnonzero((there != letters) & (there >= 0))
+        while len(other):
+            slot[other] = (slot[other] + 1) & (len(self.letters) - 1)
+            there = self.letters[slot[other]]
+            other = other[(there != letters[other]) & (there >= 0)]
+        held = self.letters[slot] == letters
+        return np.where(held, self.evidence[slot], 0.0).astype(np.float64), held
+
+
+def _least_sent(evidence: DataFrame) -> int:
+    """The count from which letter sequences are sent to tasks; 0 if all are."""
+    total = 0
+    for n, sequences in evidence.groupBy("n").count().orderBy(F.desc("n")).collect():
+        total += sequences
+        if total > SEQUENCES_TO_SEND:
+            return n + 1
+    return 0
 
 
 def with_evidence(docs: DataFrame, evidence: DataFrame) -> DataFrame:
     """``id, overall, clear`` for documents ``id, text``: the mean evidence of a
     letter, and that of a word counting clear words only."""
-    table = docs.sparkSession.sparkContext.broadcast(_evidence_table(evidence))
+    evidence = stored(evidence, "toxicity-letters")
+    least = _least_sent(evidence)
+    sent = evidence.where(F.col("n") >= least).select("letters", "evidence").toArrow()
+    table = docs.sparkSession.sparkContext.broadcast(
+        EvidenceTable(sent["letters"].to_numpy(), sent["evidence"].to_numpy())
+    )
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums = np.zeros((4, batch.num_rows))
+            # Letter sequences to join: row, word, evidence of the word's others, letters.
+            rest: list[list[np.ndarray]] = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0, np.int64)]]
+            n_words = 0
             for first, stop, data, begins in byte_blocks(batch.column(1)):
                 numbers, letters, row = _sequences(data, begins)
-                value = table.value[_slot(numbers)].astype(np.float64)
+                value, held = table.value.look_up(numbers)
                 row = np.minimum(row, stop - first - 1)
                 starts = np.flatnonzero((letters != 32) & (np.concatenate(([32], letters[:-1])) == 32))
                 add = lambda k, at, what: sums[k, first:stop].__iadd__(np.bincount(at, what, stop - first))
@@ -146,16 +174,52 @@ def with_evidence(docs: DataFrame, evidence: DataFrame) -> DataFrame:
                 add(1, row, None)
                 if len(starts):
                     words = np.add.reduceat(value, starts)
-                    add(2, row[starts], np.where(words > CLEAR, words, 0.0))
+                    whole = np.ones(len(starts), dtype=bool)
+                    if least:
+                        other = np.flatnonzero(~held)
+                        word = np.searchsorted(starts, other, "right") - 1
+                        other, word = other[word >= 0], word[word >= 0]
+                        whole[word] = False
+                        for part, new in zip(rest, (first + row[starts[word]], n_words + word, words[word], numbers[other])):
+                            part.append(new)
+                        n_words += len(starts)
+                    add(2, row[starts], np.where(whole & (words > CLEAR), words, 0.0))
                     add(3, row[starts], None)
+            row, word, value, letters = map(np.concatenate, rest)
+            ends = np.concatenate(([0], np.cumsum(np.bincount(row, minlength=batch.num_rows)))).astype(np.int32)
+            joined = pa.StructArray.from_arrays(list(map(pa.array, (word, value, letters))), ["word", "value", "letters"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sums[0] / np.maximum(sums[1], 1)), pa.array(sums[2] / np.maximum(sums[3], 1))],
-                ["id", "overall", "clear"],
+                [batch.column(0), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(ends), joined)],
+                ["id", "total", "n_letters", "clear_total", "n_words", "rest"],
             )
 
-    return docs.select("id", "text").mapInArrow(
-        weigh, f"id {docs.schema['id'].dataType.simpleString()}, overall double, clear double"
+    weighed = docs.select("id", "text").mapInArrow(
+        weigh, f"id {docs.schema['id'].dataType.simpleString()}, total double, n_letters double, clear_total double,"
+        " n_words double, rest array<struct<word: bigint, value: double, letters: bigint>>"
+    )
+    if least:
+        weighed = _with_rarer(weighed, evidence.where(F.col("n") < least))
+    return weighed.select(
+        "id", (F.col("total") / F.greatest("n_letters", F.lit(1.0))).alias("overall"),
+        (F.col("clear_total") / F.greatest("n_words", F.lit(1.0))).alias("clear"),
+    )
+
+
+def _with_rarer(weighed: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Add the evidence of the letter sequences that were not sent to tasks."""
+    weighed = stored(weighed.withColumn("row", F.monotonically_increasing_id()), "toxicity-sums")
+    words = (
+        weighed.select("row", F.inline("rest")).join(evidence.select("letters", "evidence"), "letters", "left")
+        .groupBy("row", "word").agg(F.first("value").alias("value"), F.coalesce(F.sum("evidence"), F.lit(0.0)).alias("more"))
+    )
+    word = F.col("value") + F.col("more")
+    more = words.groupBy("row").agg(
+        F.sum("more").alias("more"), F.sum(F.when(word > CLEAR, word).otherwise(0.0)).alias("more_clear")
     )
+    return weighed.join(more, "row", "left").withColumns({
+        "total": F.col("total") + F.coalesce("more", F.lit(0.0)),
+        "clear_total": F.col("clear_total") + F.coalesce("more_clear", F.lit(0.0)),
+    })
 
 
 def _fold(doc_id: str) -> Column:

@@ -247,6 +247,24 @@ def test_toxic_texts_score_higher(spark):
     assert all(r["score"] < 0.5 for r in scores if r["id"] in (None, 900))
 
 
+def test_every_letter_sequence_keeps_its_own_evidence(spark, monkeypatch):
+    letters = np.unique(np.random.default_rng(1).integers(0, 1 << 40, 300_000))
+    table = toxicity.EvidenceTable(letters[::2], np.arange(len(letters[::2])) % 1000 + 1.0)
+    value, held = table.look_up(letters)
+    assert (value[::2] == np.arange(len(letters[::2])) % 1000 + 1).all() and held[::2].all()
+    assert not value[1::2].any() and not held[1::2].any()
+
+    rows = [(k, " ".join(sentence(k, 30)) + " grobble" * (9 * (k % 2))) for k in range(20)] + [(50, None)]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    evidence = toxicity.letter_evidence(docs.where("id < 15").selectExpr("text", "id % 2 as toxic"))
+    evidence = evidence.withColumn("evidence", F.col("evidence") * 100)
+    sent = {r["id"]: (r["overall"], r["clear"]) for r in toxicity.with_evidence(docs, evidence).collect()}
+    monkeypatch.setattr(toxicity, "SEQUENCES_TO_SEND", 20)
+    joined = {r["id"]: (r["overall"], r["clear"]) for r in toxicity.with_evidence(docs, evidence).collect()}
+    assert len(sent) == 21 and any(clear for _, clear in sent.values())
+    assert all(joined[k] == pytest.approx(sent[k], rel=1e-4, abs=1e-4) for k in sent)
+
+
 def test_licences_come_from_notices_or_folders(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "plain"), ("a/b/LICENSE", "no terms"),
             ("d/y.py", "code\nLicensed under the Apache License, Version 2.0.\ncode"), ("d/z.py", None), (None, "t")]
