@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loomkit.models.text import fit_text_model, score_text
 from loomkit.models.trees import TreeSpec, fit_tree_pipeline, save_model, score_tree
 from loomkit.operators import features
+from loomkit.operators.episodes import hot_episodes
 from loomkit.session import new_run_dir
 from loomkit.sources import readings as rd
 from loomkit.sources.sinks import read_accepted, write_split, write_table
@@ -90,6 +91,11 @@ def hot_share_by_building(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def overheating_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When and for how long each building's systems ran hot without a break, and by how much."""
+    return hot_episodes(read_readings(spark, tables_dir))
+
+
 HOT_TREE = TreeSpec(categorical=[], numeric=["target_temp", "system", "system_age"],
                     max_depth=4, min_bins=100)
 

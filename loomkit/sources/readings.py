@@ -86,3 +86,12 @@ def labelled_readings(lines: DataFrame) -> DataFrame:
     """Readings with the hot label."""
     r = read_readings(lines)
     return r.withColumn("label", hot_label(F.col("actual_temp"), F.col("target_temp")))
+
+
+def reading_time(date: Column, time: Column) -> Column:
+    """The UTC timestamp named by ``M/D/YYYY`` and ``H:MM:SS`` (24 hours); NULL when there
+    is no such time, as on 2/30 or at 25:00:00."""
+    d = [F.regexp_extract(date, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", i) for i in (3, 1, 2)]
+    t = [F.regexp_extract(time, r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\z", i) for i in (1, 2, 3)]
+    parts = [F.nullif(p, F.lit("")).cast("int") for p in d + t]
+    return F.try_make_timestamp_ltz(*parts, F.lit("UTC"))
