@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.classification import NaiveBayesModel as SparkNaiveBayesModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,6 +143,17 @@ class VectorNaiveBayes:
             rows, "class double, bucket int, log_prior double, log_likelihood double"
         )
 
+    def log_odds(self, rows: DataFrame, out_col: str) -> DataFrame:
+        """``rows`` (with ``features``) plus the log of the second class's posterior over
+        the first's; 0 for a model of one class."""
+        if len(self.classes) < 2:
+            return rows.withColumn(out_col, F.lit(0.0))
+        posteriors = vector_to_array("rawPrediction")
+        scored = self.model.transform(rows)
+        return scored.withColumn(out_col, F.get(posteriors, 1) - F.get(posteriors, 0)).drop(
+            "rawPrediction", "probability", "prediction"
+        )
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` (with ``features``) plus ``prediction`` as a label value."""
         labels = F.array(*[F.lit(c) for c in self.classes])

@@ -333,10 +333,11 @@ def title_model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _hashed_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and testing elements with their hashed field-count vectors."""
     labelled = _labelled(spark, tables_dir).filter(F.col("dataset").isin(TRAINING, TESTING))
-    return _with_hashed_fields(labelled).select("page_id", "position", "dataset", "label", "features")
+    return with_hashed_fields(labelled).select("page_id", "position", "dataset", "label", "features")
 
 
-def _with_hashed_fields(rows: DataFrame) -> DataFrame:
+def with_hashed_fields(rows: DataFrame) -> DataFrame:
+    """``rows`` plus ``features``: the nine element fields counted into hash buckets."""
     terms = features.field_terms(FEATURE_FIELDS)
     return hashed_vector(rows, terms, features.FIELD_BUCKETS, "features")
 
@@ -450,10 +451,10 @@ def title_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "crawled_pages"),
     )
     tree = fit_title_tree(training)
-    bayes = fit_title_naive_bayes(_with_hashed_fields(training))
+    bayes = fit_title_naive_bayes(with_hashed_fields(training))
     scored = score_tree(tree, testing.select("label", *FEATURE_FIELDS), TITLE_TREE.categorical)
     scored = scored.select("label", *FEATURE_FIELDS, F.col("prediction").alias("decision_tree"))
-    scored = bayes.predict(_with_hashed_fields(scored)).withColumnRenamed("prediction", "naive_bayes")
+    scored = bayes.predict(with_hashed_fields(scored)).withColumnRenamed("prediction", "naive_bayes")
     scored = elements.with_heading_rule(scored).withColumnRenamed("prediction", "heading_rule")
     models = ["decision_tree", "naive_bayes", "heading_rule"]
     each = F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("prediction")) for m in models])
