@@ -8,6 +8,10 @@ submitted from a few driver threads so their jobs run side by side.
 
 Assignment to given centres is a per-row JVM expression (distances to each
 centre as literals, then the smallest), so it needs no join.
+
+A fitted clustering is kept as ``NamedClusters``: cluster numbers of a k-means
+fit mean nothing outside it, so clusters are named by their smallest member,
+and the names are stored with the centres.
 """
 
 from __future__ import annotations
@@ -20,20 +24,23 @@ from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions.vectors import euclidean_distance, literal_vector
+from loomkit.sources.sinks import write_table
 
 
-def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Column:
-    """Struct ``(distance, cluster)``: the nearest centre's index and distance
-    (tie: the smaller index)."""
+def nearest_centre(
+    features: Column, centres: Sequence[Sequence[float]], names: Sequence[int] | None = None
+) -> Column:
+    """Struct ``(distance, cluster)``: the nearest centre's name and distance (tie: the
+    smaller name).  Centres without ``names`` are named by their index."""
     options = F.array(
         *[
             F.struct(
                 euclidean_distance(features, literal_vector(c)).alias("distance"),
-                F.lit(i).alias("cluster"),
+                (F.lit(i) if names is None else F.lit(names[i]).cast("bigint")).alias("cluster"),
             )
             for i, c in enumerate(centres)
         ]
@@ -88,25 +95,43 @@ def clustering_costs(vectors: DataFrame, centre_sets: Sequence) -> list[float]:
     return [cost or 0.0 for cost in row]
 
 
-def assign_clusters(run: KMeansRun, points: DataFrame, id_col: str = "point_id") -> DataFrame:
-    """``id_col, features, cluster_index`` from the kept model."""
-    vectors = points.select(
-        id_col,
-        F.col("features").alias("_features"),
-        array_to_vector(F.col("features")).alias("features"),
-    )
-    scored = run.model.transform(vectors)
-    return scored.select(
-        id_col,
-        F.col("_features").alias("features"),
-        F.col("prediction").alias("cluster_index"),
-    )
-
-
-def cluster_summaries(assigned: DataFrame, id_col: str = "point_id") -> DataFrame:
-    """Per cluster: its smallest member id, size and mean (the centre)."""
-    return assigned.groupBy("cluster_index").agg(
-        F.min(id_col).alias("cluster"),
-        F.count(F.lit(1)).alias("points"),
-        vector_to_array(Summarizer.mean(array_to_vector(F.col("features")))).alias("centre"),
+@dataclass
+class NamedClusters:
+    """The clusters of a fit: the smallest member, size and centre of each."""
+
+    names: list[int]
+    sizes: list[int]
+    centres: list[list[float]]
+
+    def nearest(self, features: Column) -> Column:
+        """Struct ``(distance, cluster)`` of the nearest centre (tie: the smaller name)."""
+        return nearest_centre(features, self.centres, self.names)
+
+    def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> None:
+        """Store as a table ``cluster, points, centre``.  An existing location is an error
+        unless ``overwrite``."""
+        rows = list(zip(self.names, self.sizes, self.centres))
+        table = spark.createDataFrame(rows, "cluster bigint, points bigint, centre array<double>")
+        write_table(table.coalesce(1), path, overwrite=overwrite)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NamedClusters:
+        return cls._of(spark.read.parquet(path))
+
+    @classmethod
+    def _of(cls, table: DataFrame) -> NamedClusters:
+        # one row per cluster of the model
+        rows = sorted(table.select("cluster", "points", "centre").collect())
+        return cls([r[0] for r in rows], [r[1] for r in rows], [list(r[2]) for r in rows])
+
+
+def named_clusters(run: KMeansRun, points: DataFrame, id_col: str = "point_id") -> NamedClusters:
+    """The clusters that the kept model makes of ``points``; a centre is its members' mean."""
+    vectors = points.select(id_col, array_to_vector(F.col("features")).alias("features"))
+    return NamedClusters._of(
+        run.model.transform(vectors).groupBy("prediction").agg(
+            F.min(id_col).alias("cluster"),
+            F.count(F.lit(1)).alias("points"),
+            vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"),
+        )
     )

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from loomkit.functions.vectors import dot, literal_vector
 from loomkit.operators.partitioning import persisted_for_fit
+from loomkit.sources.sinks import write_table
 
 LOGISTIC = "logistic"
 HINGE = "hinge"
@@ -44,6 +45,23 @@ class LinearWeights:
         """``w . x`` for an array-of-double column."""
         return dot(features, literal_vector(self.weights))
 
+    def predict(self, features: Column) -> Column:
+        """1.0 when the margin is above 0, else 0.0."""
+        return F.when(self.margin(features) > 0, 1.0).otherwise(0.0)
+
+    def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> None:
+        """Store as a table with one row per feature.  An existing location is an error
+        unless ``overwrite``."""
+        table = weights_table(spark, self).select(
+            "*", F.lit(self.steps).alias("steps"), F.lit(self.rows).cast("bigint").alias("rows")
+        )
+        write_table(table.coalesce(1), path, overwrite=overwrite)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LinearWeights:
+        rows = spark.read.parquet(path).orderBy("feature_index").collect()
+        return cls([r["weight"] for r in rows], rows[0]["steps"], rows[0]["rows"])
+
 
 def _double(v: float) -> str:
     """A SQL double literal that parses back to exactly ``v``."""

@@ -18,19 +18,18 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators.categories import INDEX_SUFFIX, vocabulary_sizes, with_text_columns
 from loomkit.operators.partitioning import persisted_for_fit
 
-BINARY_LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
 
-
-def binary_label(label: Column) -> Column:
-    """``label`` as a double marked as a two-class target."""
-    return label.cast("double").alias("label", metadata=BINARY_LABEL_METADATA)
+def class_label(label: Column, classes: int = 2) -> Column:
+    """``label`` as a double marked as a target with ``classes`` classes, numbered from 0."""
+    attributes = {"ml_attr": {"type": "nominal", "num_vals": classes, "name": "label"}}
+    return label.cast("double").alias("label", metadata=attributes)
 
 
 @dataclass
@@ -43,9 +42,9 @@ class TreeSpec:
 
 
 def fit_tree_pipeline(
-    training: DataFrame, encoder: PipelineModel | None, spec: TreeSpec
+    training: DataFrame, encoder: PipelineModel | None, spec: TreeSpec, classes: int = 2
 ) -> PipelineModel:
-    """Fit encoder -> assembler -> tree on ``training`` (needs ``label``).
+    """Fit encoder -> assembler -> tree on ``training`` (needs ``label``, a class number).
 
     Without categorical columns the encoder is ``None`` and left out.  The
     training rows are persisted while the tree makes its passes (bin
@@ -66,13 +65,35 @@ def fit_tree_pipeline(
         seed=spec.seed,
     )
     prepared = with_text_columns(
-        training.withColumn("label", binary_label(F.col("label"))), spec.categorical
+        training.withColumn("label", class_label(F.col("label"), classes)), spec.categorical
     )
     stages = ([encoder] if encoder is not None else []) + [assembler, tree]
     with persisted_for_fit(prepared) as rows:
         return Pipeline(stages=stages).fit(rows)
 
 
+def fit_named_class_tree(
+    training: DataFrame, encoder: PipelineModel | None, spec: TreeSpec, class_col: str,
+    predicted_col: str,
+) -> PipelineModel:
+    """Fit a tree with one class for each value of the text column ``class_col``.
+
+    The model predicts the value itself, in ``predicted_col``: the class vocabulary is a
+    stage of the pipeline and is stored with it.  Like a category vocabulary it is
+    collected to the driver.  Rows without a class are left out.
+    """
+    known = training.filter(F.col(class_col).isNotNull())
+    names = sorted(r[0] for r in known.select(class_col).distinct().collect())
+    if not names:
+        raise ValueError(f"no training row has a {class_col}")
+    numbers = StringIndexerModel.from_labels(names, inputCol=class_col, outputCol="label")
+    # Spark needs two classes; a second one without rows is never predicted.
+    numbered = numbers.transform(known.drop("label"))
+    tree = fit_tree_pipeline(numbered, encoder, spec, classes=max(2, len(names)))
+    to_name = IndexToString(inputCol="prediction", outputCol=predicted_col, labels=names)
+    return PipelineModel(stages=[*tree.stages, to_name])
+
+
 def score_tree(model: PipelineModel, rows: DataFrame, categorical: Sequence[str]) -> DataFrame:
     """``rows`` plus ``prediction`` (0.0/1.0)."""
     out = model.transform(with_text_columns(rows, categorical))
@@ -161,30 +182,56 @@ def node_table(
     return spark.createDataFrame(rows, NODE_SCHEMA)
 
 
-def leaf_rules(nodes: DataFrame, feature_names: list[str]) -> DataFrame:
-    """One row per leaf: the conditions on the path from the root, joined by
-    ``AND``, and the leaf's prediction.  Built from a node table (at most
-    2^(depth+1) - 1 rows)."""
-    spark = nodes.sparkSession
-    table = {r["node_id"]: r for r in nodes.collect()}
+def stored_vocabularies(model: PipelineModel, categorical: Sequence[str]) -> dict[str, list[str]]:
+    """The training values of each categorical column, in index order, as stored in ``model``."""
+    encoder = next((s for s in model.stages if isinstance(s, PipelineModel)), model)
+    indexers = [s for s in encoder.stages if isinstance(s, StringIndexerModel)]
+    return {c: list(indexer.labels) for c, indexer in zip(categorical, indexers)}
 
-    def name(i: int) -> str:
-        return feature_names[i] if 0 <= i < len(feature_names) else f"feature {i}"
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _category_conditions(column: str, values: list[str], left: Sequence[float]) -> tuple[str, str]:
+    """SQL conditions for a category split's left and right branch.
+
+    The index after the last value stands for NULL and values unseen in training, so
+    the branch without it lists its values and the other one takes all else.
+    """
+    sent_left = {int(i) for i in left}
+    listed_left = len(values) not in sent_left
+    listed = [v for i, v in enumerate(values) if (i in sent_left) == listed_left]
+    texts = ", ".join(map(_sql_text, listed))
+    inside = f"{column} IN ({texts})" if listed else "false"
+    outside = f"({column} IS NULL OR {column} NOT IN ({texts}))" if listed else "true"
+    return (inside, outside) if listed_left else (outside, inside)
+
+
+def leaf_rules(nodes: DataFrame, spec: TreeSpec, vocabularies: dict[str, list[str]]) -> DataFrame:
+    """One row per leaf: the conditions on the path from the root, joined by ``AND``, and
+    the leaf's prediction.
+
+    A rule is a SQL condition on the columns that the tree was trained on, with category
+    values written out, so it can be read by people and applied to raw rows.  Built from
+    a node table (at most 2^(depth+1) - 1 rows) and the model's vocabularies.
+    """
+    spark = nodes.sparkSession
+    table = {r["node_id"]: r for r in nodes.collect()}
+    columns = [*spec.categorical, *spec.numeric]
     rows = []
     stack = [(0, [])]
     while stack:
         node_id, path = stack.pop()
         r = table[node_id]
         if r["is_leaf"]:
-            rows.append((node_id, " AND ".join(path) or "always", len(path), r["prediction"]))
+            rows.append((node_id, " AND ".join(path) or "true", len(path), r["prediction"]))
             continue
-        feature = name(r["feature"])
+        column = columns[r["feature"]]
         if r["categories"] is not None:
-            cats = "{" + ", ".join(str(int(c)) for c in r["categories"]) + "}"
-            left, right = f"{feature} in {cats}", f"{feature} not in {cats}"
+            left, right = _category_conditions(column, vocabularies[column], r["categories"])
         else:
-            left, right = f"{feature} <= {r['threshold']}", f"{feature} > {r['threshold']}"
+            left, right = f"{column} <= {r['threshold']}", f"{column} > {r['threshold']}"
         stack.append((r["right_child"], path + [right]))
         stack.append((r["left_child"], path + [left]))
     return spark.createDataFrame(

@@ -8,16 +8,25 @@ attack in the label; ``attack_label(..., missing=None)`` leaves it NULL.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.models.trees import TreeSpec, fit_tree_pipeline, node_table, score_tree
+from loomkit.models.trees import (
+    TreeSpec,
+    fit_named_class_tree,
+    fit_tree_pipeline,
+    node_table,
+    save_model,
+    score_tree,
+)
 from loomkit.operators import categories, metrics
 from loomkit.session import new_run_dir, run_concurrently
 from loomkit.sources import connections as cn
 from loomkit.sources.sinks import read_accepted, write_split, write_table
-from loomkit.sources.tables import read_lines
+from loomkit.sources.tables import read_lines, read_table
+from loomkit.sources.text_files import read_text_lines, write_text_lines
 
 LOADED_COLUMNS = [
     "file_name", "line_no", "part", "duration", "protocol", "service", "flag",
@@ -40,6 +49,13 @@ def read_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cn.read_connections(_lines(spark, tables_dir))
 
 
+def read_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The connection files written as text files of their own and read back line by line."""
+    folder = new_run_dir(spark, "connection_files")
+    write_text_lines(read_table(spark, tables_dir, "connection_lines"), folder)
+    return read_text_lines(spark, folder)
+
+
 def label_attack(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome and attack label (0.0 only for exactly 'normal.') of every valid connection line."""
     return cn.labelled_connections(_lines(spark, tables_dir)).select(
@@ -150,3 +166,48 @@ def intrusion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         ratio("_caught", "_attacks").alias("attack_recall"),
         ratio("_false_alarms", "_normals").alias("false_alarm_rate"),
     )
+
+
+def fit_attack_kind_tree(records: DataFrame, spec: TreeSpec = INTRUSION_TREE) -> PipelineModel:
+    """Tree with one class for each outcome of the training files; predicts
+    ``predicted_outcome``."""
+    training = records.filter(F.col("part") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        encoder = categories.fit_encoder(training, list(spec.categorical))
+        return fit_named_class_tree(training, encoder, spec, "outcome", "predicted_outcome")
+    finally:
+        training.unpersist()
+
+
+def tell_attack_kinds(lines: DataFrame, output_dir: str, spec: TreeSpec = INTRUSION_TREE) -> DataFrame:
+    """Fit on training files and tell the kind of every scored connection.
+
+    Writes the scored rows (``scored``), how many connections of each kind were scored
+    and how many of them were told right (``kinds``), and the model with its kinds
+    (``model``) under ``output_dir``.
+    """
+    spark = lines.sparkSession
+    records = _records(lines)
+    model = fit_attack_kind_tree(records, spec)
+    scored = score_tree(model, records.filter(F.col("part").isin("test", "new")), spec.categorical)
+    run_concurrently(
+        lambda: save_model(model, f"{output_dir}/model"),
+        lambda: write_table(
+            scored.select("file_name", "line_no", "outcome", "predicted_outcome"), f"{output_dir}/scored"
+        ),
+    )
+    scored = spark.read.parquet(f"{output_dir}/scored")
+    write_table(
+        scored.filter(F.col("outcome").isNotNull()).groupBy("outcome").agg(
+            F.count(F.lit(1)).alias("connections"),
+            F.count_if(F.col("outcome") == F.col("predicted_outcome")).alias("told_right"),
+        ),
+        f"{output_dir}/kinds",
+    )
+    return scored
+
+
+def attack_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kind of attack of each test and unlabelled connection, or that it is normal; how
+    well each kind is recognized is written alongside."""
+    return tell_attack_kinds(_lines(spark, tables_dir), new_run_dir(spark, "attack_kinds"))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.models import clustering
-from loomkit.models.gradient_descent import HINGE, LOGISTIC, fit_linear, weights_table
+from loomkit.models.gradient_descent import HINGE, LOGISTIC, LinearWeights, fit_linear, weights_table
 from loomkit.operators import metrics
 from loomkit.operators.features import sparse_form
-from loomkit.session import new_run_dir
+from loomkit.session import new_run_dir, run_concurrently
 from loomkit.sources import points as pt
 from loomkit.sources.sinks import read_accepted, write_split, write_table
 from loomkit.sources.tables import read_lines
@@ -133,9 +134,7 @@ def logistic_training_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     if points.isEmpty():
         return metrics.error_rate(points.withColumn("prediction", F.lit(0.0)))
     w = fit_linear(points, LOGISTIC, NUM_FEATURES)
-    scored = points.withColumn(
-        "prediction", F.when(w.margin(F.col("features")) > 0, 1.0).otherwise(0.0)
-    )
+    scored = points.withColumn("prediction", w.predict(F.col("features")))
     return metrics.error_rate(scored)
 
 
@@ -146,9 +145,7 @@ def svm_training_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     if points.isEmpty():
         return metrics.error_rate(points.withColumn("prediction", F.lit(0.0)))
     w = fit_linear(points, HINGE, NUM_FEATURES)
-    scored = points.withColumn(
-        "prediction", F.when(w.margin(F.col("features")) > 0, 1.0).otherwise(0.0)
-    )
+    scored = points.withColumn("prediction", w.predict(F.col("features")))
     return metrics.error_rate(scored)
 
 
@@ -156,10 +153,7 @@ def svm_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of the step-exact linear SVM for every training point."""
     points = read_labeled_points(spark, tables_dir)
     w = fit_linear(points, HINGE, NUM_FEATURES)
-    return points.select(
-        "point_id", "label",
-        F.when(w.margin(F.col("features")) > 0, 1.0).otherwise(0.0).alias("prediction"),
-    )
+    return points.select("point_id", "label", w.predict(F.col("features")).alias("prediction"))
 
 
 # ---------------------------------------------------------------- clustering
@@ -183,42 +177,36 @@ def cluster_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster(points: DataFrame, output_dir: str, k: int = 2, runs: int = 10,
-            max_iter: int = 10, seed: int = 0):
-    """K-means with restarts.  Returns ``(assignments, clusters)`` and writes
-    each run's cost and the kept clustering's cost row under ``output_dir``."""
+            max_iter: int = 10, seed: int = 0) -> clustering.NamedClusters:
+    """K-means with restarts.  Writes each run's cost (``run_costs``), the clusters
+    (``clusters``), every point's cluster and distance (``distances``) and the kept
+    clustering's cost (``cost``) under ``output_dir``."""
     spark = points.sparkSession
-    run = clustering.best_of_restarts(points, k=k, max_iter=max_iter, runs=runs, seed=seed)
-    spark.createDataFrame(
-        [(seed + i, c) for i, c in enumerate(run.costs)], "seed int, cost double"
-    ).write.parquet(f"{output_dir}/run_costs")
-    assigned = clustering.assign_clusters(run, points)
-    write_table(assigned, f"{output_dir}/assigned")
-    assigned = spark.read.parquet(f"{output_dir}/assigned")
-    summaries = clustering.cluster_summaries(assigned)
-    write_table(summaries, f"{output_dir}/clusters")
-    summaries = spark.read.parquet(f"{output_dir}/clusters")
-    # one row per cluster: k rows, a proven bound, so the join is a broadcast
-    joined = assigned.join(F.broadcast(summaries), "cluster_index")
-    with_distance = joined.select(
-        "point_id", "cluster",
-        F.sqrt(
-            F.aggregate(
-                F.zip_with("features", "centre", lambda a, b: (a - b) * (a - b)),
-                F.lit(0.0), lambda s, v: s + v,
-            )
-        ).alias("distance"),
-    )
-    write_table(with_distance, f"{output_dir}/distances")
-    with_distance = spark.read.parquet(f"{output_dir}/distances")
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run = clustering.best_of_restarts(points, k=k, max_iter=max_iter, runs=runs, seed=seed)
+        clusters = clustering.named_clusters(run, points)
+        near = clusters.nearest(F.col("features"))
+        costs = spark.createDataFrame(
+            [(seed + i, c) for i, c in enumerate(run.costs)], "seed int, cost double"
+        )
+        run_concurrently(
+            lambda: write_table(costs, f"{output_dir}/run_costs"),
+            lambda: clusters.save(spark, f"{output_dir}/clusters"),
+            lambda: write_table(points.select("point_id", near.alias("_n")).select(
+                "point_id", "_n.cluster", "_n.distance"), f"{output_dir}/distances"),
+        )
+    finally:
+        points.unpersist()
     write_table(
-        with_distance.agg(
+        spark.read.parquet(f"{output_dir}/distances").agg(
             F.count(F.lit(1)).alias("points"),
             F.sum("distance").alias("sum_distance"),
             F.sum(F.col("distance") * F.col("distance")).alias("sum_squared_distance"),
         ),
         f"{output_dir}/cost",
     )
-    return with_distance, summaries
+    return clusters
 
 
 def kmeans_run_costs(spark: SparkSession, tables_dir: str, runs: int = 10) -> DataFrame:
@@ -234,11 +222,58 @@ def kmeans_run_costs(spark: SparkSession, tables_dir: str, runs: int = 10) -> Da
 
 def kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two k-means clusters (best of ten seeded restarts): name, size and centre."""
-    _, clusters = cluster(read_points(spark, tables_dir), new_run_dir(spark, "kmeans"))
-    return clusters.select("cluster", "points", "centre")
+    out = new_run_dir(spark, "kmeans")
+    cluster(read_points(spark, tables_dir), out)
+    return spark.read.parquet(f"{out}/clusters")
 
 
 def cluster_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each point's k-means cluster and distance to its centre; costs are written alongside."""
-    assigned, _ = cluster(read_points(spark, tables_dir), new_run_dir(spark, "cluster_points"))
-    return assigned
+    out = new_run_dir(spark, "cluster_points")
+    cluster(read_points(spark, tables_dir), out)
+    return spark.read.parquet(f"{out}/distances")
+
+
+# ---------------------------------------------------------------- stored models
+
+
+def clustering_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each point's cluster and distance by a fitted clustering and by its stored copy."""
+    out = new_run_dir(spark, "clustering_round_trip")
+    points = read_points(spark, tables_dir)
+    fitted = cluster(points, out)
+    reloaded = clustering.NamedClusters.load(spark, f"{out}/clusters")
+    features = F.col("features")
+    return points.select(
+        "point_id", fitted.nearest(features).alias("_a"), reloaded.nearest(features).alias("_b")
+    ).select(
+        "point_id", "_a.cluster", "_a.distance",
+        F.col("_b.cluster").alias("reloaded_cluster"), F.col("_b.distance").alias("reloaded_distance"),
+    )
+
+
+def linear_model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of the step-exact linear SVM and logistic regression, and of their
+    stored copies, for every labelled point."""
+    out = new_run_dir(spark, "linear_models")
+    points = read_labeled_points(spark, tables_dir)
+
+    def fit_and_store(name: str, loss: str) -> Column:
+        path = f"{out}/{name}"
+        fitted = fit_linear(points, loss, NUM_FEATURES)
+        fitted.save(spark, path)
+        reloaded = LinearWeights.load(spark, path)
+        features = F.col("features")
+        return F.struct(
+            F.lit(name).alias("model"),
+            fitted.predict(features).alias("prediction"),
+            reloaded.predict(features).alias("reloaded_prediction"),
+        )
+
+    models = run_concurrently(
+        lambda: fit_and_store("linear_svm", HINGE),
+        lambda: fit_and_store("logistic_regression", LOGISTIC),
+    )
+    return points.select("point_id", F.explode(F.array(*models)).alias("_m")).select(
+        "_m.model", "point_id", "_m.prediction", "_m.reloaded_prediction"
+    )

@@ -32,6 +32,7 @@ from loomkit.models.trees import (
     node_table,
     save_model,
     score_tree,
+    stored_vocabularies,
 )
 from loomkit.operators import categories, elements, features, metrics
 from loomkit.operators.elements import FEATURE_FIELDS, TESTING, TRAINING
@@ -281,17 +282,16 @@ def describe_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fitted title tree as if/else rules: one row per leaf with the
-    conditions on its path (category index sets or thresholds, by feature
-    name) and its prediction."""
+    """The fitted title tree as rules: one row per leaf with the conditions on its path,
+    such as ``tag IN ('H1', 'TITLE')``, and its prediction.  A rule is a SQL condition on
+    element columns."""
     training, _ = _tree_sets(
         read_table(spark, tables_dir, "page_elements"),
         read_table(spark, tables_dir, "crawled_pages"),
     )
     model = fit_title_tree(training)
     nodes = node_table(spark, model, scratch_dir=new_run_dir(spark, "tree_rules"))
-    names = [c + "_index" for c in TITLE_TREE.categorical] + list(TITLE_TREE.numeric)
-    return leaf_rules(nodes, names)
+    return leaf_rules(nodes, TITLE_TREE, stored_vocabularies(model, TITLE_TREE.categorical))
 
 
 def round_trip_title_tree(

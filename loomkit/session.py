@@ -65,6 +65,25 @@ def local_path(path: str) -> str | None:
     return path
 
 
+def _on_storage(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path on it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def storage_path(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """The absolute path on its file system, without scheme and host, and whether it is a
+    folder."""
+    fs, hadoop_path = _on_storage(spark, path)
+    return fs.makeQualified(hadoop_path).toUri().getPath(), fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it where they are missing."""
+    fs, hadoop_path = _on_storage(spark, path)
+    fs.mkdirs(hadoop_path)
+
+
 def is_single_file(path: str) -> bool:
     local = local_path(path)
     return local is not None and os.path.isfile(local)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loomkit.plans import connections, elements, hvac, points, texts
+from loomkit.plans import connections, elements, hvac, page_title_table, points, texts
 from loomkit.sources.tables import SCHEMAS
 from loomkit.streaming import jobs as streams
 from tests.tables import write_tables
@@ -18,7 +18,8 @@ ROW_JOBS = [
     elements.category_vocabulary, elements.candidate_ids, elements.hashed_fields,
     elements.write_results, elements.load_page_elements, elements.approx_top_hosts,
     texts.read_element_texts, texts.element_text_conflicts, texts.title_text_lookup,
-    texts.page_titles, texts.load_element_texts, hvac.drop_header_lines, hvac.scan_lines,
+    texts.page_titles, texts.load_element_texts, texts.read_json_texts,
+    page_title_table.best_page_titles, hvac.overheating_episodes, connections.read_text_files, hvac.drop_header_lines, hvac.scan_lines,
     hvac.read_readings, hvac.label_hot, hvac.system_documents, hvac.hot_share_by_building,
     hvac.tokenize, hvac.hashed_term_counts, hvac.probe_rows, hvac.load_hvac_readings,
     connections.read_connections, connections.label_attack,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loomkit.functions import numbers
-from loomkit.models.trees import BINARY_LABEL_METADATA, binary_label
+from loomkit.models.trees import class_label
 from loomkit.operators import categories, elements, features, metrics
 from loomkit.sources import connections as cn
 from loomkit.sources import element_files as ef
@@ -46,7 +46,8 @@ def test_vocabulary_orders_numbers_as_text(spark):
 
 def test_two_classes_declared(spark):
     df = spark.createDataFrame([(0.0,)], "label double")
-    assert df.select(binary_label(F.col("label"))).schema["label"].metadata == BINARY_LABEL_METADATA
+    metadata = df.select(class_label(F.col("label"))).schema["label"].metadata
+    assert metadata == {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
 
 
 def test_absent_and_undotted_outcomes_are_attacks(spark):

@@ -117,7 +117,7 @@ def test_text_files_read_in_pieces_keep_their_line_numbers(spark, scratch):
         rows = read_text_lines(spark, scratch).collect()
     assert len(rows) == sum(map(len, files.values()))
     for name, text in files.items():
-        got = sorted((r["line_no"], r["line"]) for r in rows if r["file_name"].endswith(f"/{name}"))
+        got = sorted((r["line_no"], r["line"]) for r in rows if r["file_name"] == name)
         assert got == list(enumerate(text, 1))
 
 
