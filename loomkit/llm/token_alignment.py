@@ -13,6 +13,7 @@ well they stand for each other.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 from collections.abc import Iterator
@@ -81,16 +82,29 @@ def piece_tokenizer(path: str) -> tuple[sentencepiece.SentencePieceProcessor, li
     return model, [b"" if model.is_control(i) or model.is_unknown(i) else piece_bytes(i) for i in range(len(model))]
 
 
-def align_window(a: tuple[int, ...], b: tuple[int, ...], a_bytes: list[bytes], b_bytes: list[bytes]):
+def align_window(a: tuple[int, ...], b: tuple[int, ...], a_sizes: list[int], b_sizes: list[int]):
     """The groups of one window as text, and the linked ids ``(a, b)`` at their ends."""
-    groups, links, i, k = [], [], 0, 0
-    a_ends, b_ends = (list(accumulate(len(table[t]) for t in ids)) for ids, table in ((a, a_bytes), (b, b_bytes)))
-    for end in sorted(set(a_ends) & set(b_ends)):
-        i_next, k_next = a_ends.index(end, i) + 1, b_ends.index(end, k) + 1
-        groups.append(",".join(map(str, a[i:i_next])) + "|" + ",".join(map(str, b[k:k_next])))
-        links.append((a[i_next - 1], b[k_next - 1]))
-        i, k = i_next, k_next
-    return ";".join(groups), links
+    groups, links = [], []
+    i = k = a_from = b_from = 0
+    ahead = a_sizes[a[0]] - b_sizes[b[0]]
+    while True:
+        if ahead == 0:
+            i, k = i + 1, k + 1
+            links.append((a[i - 1], b[k - 1]))
+            if i == a_from + 1 and k == b_from + 1:
+                groups.append(f"{a[a_from]}|{b[b_from]}")
+            else:
+                groups.append(",".join(map(str, a[a_from:i])) + "|" + ",".join(map(str, b[b_from:k])))
+            if i == len(a):
+                return ";".join(groups), links
+            a_from, b_from = i, k
+            ahead = a_sizes[a[i]] - b_sizes[b[k]]
+        elif ahead > 0:
+            k += 1
+            ahead -= b_sizes[b[k]]
+        else:
+            i += 1
+            ahead += a_sizes[a[i]]
 
 
 def _shared_windows(a_ids, b_ids, a_sizes, b_sizes, a_spaced, b_spaced) -> tuple[list[int], list[int]]:
@@ -109,6 +123,7 @@ def _align(a_path: str, b_path: str):
         b_model, b_bytes = piece_tokenizer(b_path)
         sizes = [np.array([len(t) for t in table]) for table in (a_bytes, b_bytes)]
         spaced = [np.array([t.startswith(b" ") for t in table]) for table in (a_bytes, b_bytes)]
+        a_sizes, b_sizes = (table.tolist() for table in sizes)
         remembered: dict = {}
 
         def aligned(text: str | None, a: list[int], b: list[int]):
@@ -124,12 +139,12 @@ def _align(a_path: str, b_path: str):
                 if found is None:
                     if len(remembered) >= REMEMBERED_WINDOWS:
                         remembered.clear()
-                    groups, links = align_window(*window, a_bytes, b_bytes)
+                    groups, links = align_window(*window, a_sizes, b_sizes)
                     found = remembered[window] = groups, [x * len(b_bytes) + y for x, y in links]
                 windows.append(found)
             return len(a), len(b), ";".join([w[0] for w in windows]), list(chain.from_iterable([w[1] for w in windows]))
 
-        for batch in batches:
+        def rows_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             texts, at = batch.column(batch.num_columns - 1).to_pylist(), 0
             while at < len(texts):
                 stop, size = at + 1, len(texts[at] or "")
@@ -152,6 +167,16 @@ def _align(a_path: str, b_path: str):
                 )
                 at = stop
 
+        # Nothing here makes reference cycles, and looking for them among the remembered
+        # windows would take a third of the time.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            yield from chain.from_iterable(map(rows_of, batches))
+        finally:
+            if collecting:
+                gc.enable()
+
     return run
 
 
