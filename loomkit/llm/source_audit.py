@@ -31,7 +31,7 @@ TOP_TERMS = 10
 #: A share of 1 in whole numbers.
 UNIT = 1_000_000_000
 #: Text bytes whose word pointers are sorted at once.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 #: Eight-byte steps by which pointers are sorted; what is equal so far is then told
 #: apart as whole words.
 STEPS = 8
