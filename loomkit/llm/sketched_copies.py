@@ -40,7 +40,10 @@ SHARED = 30
 #: Rounds in which a list's sets are compared with one of them.
 ROUNDS = 3
 #: Bits that tell whether a set has an odd number of shingles of a class.
-PARITY_BITS = 512
+PARITY_BITS = 1024
+#: Up to so many 8-byte keys, every executor gets the list of the texts to read again
+#: (about 200 MB).  Beyond it, the texts are shuffled to their keys.
+KEYS_TO_SEND = 4_000_000
 _SALT = np.uint64(0x6A09E667F3BCC909)
 
 
@@ -160,6 +163,7 @@ def _groups_of_sets(sets: DataFrame, lists: DataFrame) -> DataFrame:
         lists.join(sets.select("set_no", "n_shingles", "parities"), "set_no"), "inverted-lists"
     )
     links = labels = None
+    first_meeting = F.lit(True)
     for step in range(ROUNDS + 1):
         current = members.withColumn("component", F.col("set_no"))
         if labels is not None:
@@ -173,12 +177,16 @@ def _groups_of_sets(sets: DataFrame, lists: DataFrame) -> DataFrame:
         if step < ROUNDS:
             other, order = open_lists.select("value", "one.*"), F.lit(True)
         else:
-            other = current = stored(current.join(open_lists.select("value"), "value", "left_semi"), "inverted-lists")
+            # Close variants meet in most of their lists; the first of these names the pair.
+            own = members.groupBy("set_no").agg(F.collect_list("value").alias("listed"))
+            current = current.join(open_lists.select("value"), "value", "left_semi").join(own, "set_no")
+            other = current = stored(current, "inverted-lists")
             order = F.col("x.set_no") < F.col("y.set_no")
+            first_meeting = F.array_min(F.array_intersect("x.listed", "y.listed")) == F.col("x.value")
         x, y = current.alias("x"), other.alias("y")
         pairs = (
             x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.component") != F.col("y.component"))
-                   & order & _can_be_similar("x", "y"))
+                   & order & _can_be_similar("x", "y") & first_meeting)
             .select(F.least("x.set_no", "y.set_no").alias("a"), F.greatest("x.set_no", "y.set_no").alias("b"))
             .distinct()
         )
@@ -222,8 +230,11 @@ def sketched_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     lists = lists.join(lists.groupBy("value").count().where("count > 1").select("value"), "value", "left_semi")
     listed = distinct.join(lists.select("set_no").distinct(), "set_no", "left_semi")
     # Whole sets are only read again for what meets another set in a list.
+    wanted = stored(listed.select("text_key").distinct(), "texts-to-read")
+    if wanted.count() <= KEYS_TO_SEND:
+        wanted = F.broadcast(wanted)
     whole = (
-        keyed.join(listed.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
+        keyed.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
         .select("text").mapInArrow(_whole_sets, "set_id binary, values array<long>, parities array<long>")
         .dropDuplicates(["set_id"])
     )
