@@ -33,11 +33,14 @@ TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 0.5
 #: Elements nested deeper have the place of their ancestor at this depth.
 MAX_DEPTH = 60
-#: Without an article element, a block made of links to this share is a menu.
+#: Without an article element, a block made of links to this share is a menu, unless it
+#: is a paragraph or a heading.
 LINK_SHARE = 0.6
 
+#: Comments, tags and declarations.  A quoted value is read in one way only and no tag
+#: goes beyond the next "<", so any text is read once, however broken its tags are.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:\"[^\"<]*\"|'[^'<]*'|[^'\"<>]|['\"])*)>|<[!?][^<>]*>", re.S
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?>\"[^\"<]*\"|'[^'<]*'|[^<>])*+)>|<[!?][^<>]*+>", re.S
 )
 _RAW = frozenset({"script", "style", "title", "textarea", "noscript", "iframe", "template", "svg"})
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -64,8 +67,20 @@ _FURNITURE = re.compile(
 )
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
-    if tag in _NEVER:
+#: Class names that are furniture inside an article too: such words alone, or with a word
+#: for a part of a page.  "related-posts" is one, "related-work" isn't.
+_WHOLE_FURNITURE = re.compile(
+    r"(?:[\w]+[_-])?(?:ads?|advert\w*|breadcrumbs?|comments?|consent|cookies?|disqus|menu|nav|navigation|newsletter|notices?"
+    r"|pagination|popup|promo\w*|recommended|related|replies|reply|respond|share|sharing|sidebar|signup|social|sponsor\w*"
+    r"|subscribe|toolbar|widgets?)(?:[_-](?:area|articles?|bar|block|box|buttons?|container|form|items?|links?|list|posts?"
+    r"|section|stories|thread|wrapper))*"
+)
+#: Blocks of prose: a link may fill them.
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote".split())
+
+
+def _is_furniture(tag: str, attributes: str, in_article: bool = False) -> bool:
+    if tag in _NEVER and not (tag == "header" and in_article):
         return True
     if tag in _MAIN and "comment" not in attributes or tag == "body" or not attributes:
         return False
@@ -76,7 +91,9 @@ def _is_furniture(tag: str, attributes: str) -> bool:
         if name == "style" and "display:none" in value.replace(" ", ""):
             return True
         if name in ("class", "id", "role") and _FURNITURE.search(value):
-            return True
+            # Inside an article, a name that also says what else the block is, spares it.
+            if not in_article or all(map(_WHOLE_FURNITURE.fullmatch, value.split())):
+                return True
     return False
 
 
@@ -104,7 +121,7 @@ def parse_page(source: str) -> tuple[str, list[tuple[int, str]]]:
             text = " ".join((html.unescape(text) if "&" in text else text).split())
             buffer.clear()
             if text:
-                blocks.append((stack[-1], text, links[0] >= LINK_SHARE * links[1]))
+                blocks.append((stack[-1], text, stack[-1].tag not in _PROSE and links[0] >= LINK_SHARE * links[1]))
         links = [0, 0]
 
     def close(at: int) -> None:
@@ -126,7 +143,7 @@ def parse_page(source: str) -> tuple[str, list[tuple[int, str]]]:
             continue
         tag, closing = token[2].lower(), token[1] == "/"
         if not closing and tag in _RAW:
-            found = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(source, position)
+            found = re.compile(rf"</{re.escape(tag)}\b[^<>]*+>?", re.I).search(source, position)
             position = found.end() if found else len(source)
             continue
         if tag in _INLINE:
@@ -157,7 +174,7 @@ def parse_page(source: str) -> tuple[str, list[tuple[int, str]]]:
         top = stack[-1]
         deep = len(stack) > MAX_DEPTH
         node = _Node(
-            tag, top.skipped or _is_furniture(tag, token[3]), top.main or tag in _MAIN, top.placed if deep else None
+            tag, top.skipped or _is_furniture(tag, token[3], top.main), top.main or tag in _MAIN, top.placed if deep else None
         )
         any_main = any_main or node.main and not node.skipped
         if not node.skipped and not deep:
