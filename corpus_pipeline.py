@@ -41,8 +41,13 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Name the shard that each document goes to."""
-    return with_shards(docs)
+    """Name the shard that each document goes to, and its ``training_position``.
+
+    ``docs`` must be a stored table, whose files and rows are in training order: sorting
+    a shard by position, or all of them, restores it."""
+    part = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).cast("long")
+    position = F.shiftleft(part, 40) + F.col("_metadata.row_index")
+    return with_shards(docs.select("*", position.alias("training_position")))
 
 
 STAGES = [
