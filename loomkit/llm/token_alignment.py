@@ -83,14 +83,15 @@ def piece_tokenizer(path: str) -> tuple[sentencepiece.SentencePieceProcessor, li
 
 
 def align_window(a: tuple[int, ...], b: tuple[int, ...], a_sizes: list[int], b_sizes: list[int]):
-    """The groups of one window as text, and the linked ids ``(a, b)`` at their ends."""
-    groups, links = [], []
+    """The groups of one window as text, and the codes of the linked id pairs at their ends:
+    A's id times B's vocabulary size plus B's id."""
+    groups, links, size = [], [], len(b_sizes)
     i = k = a_from = b_from = 0
     ahead = a_sizes[a[0]] - b_sizes[b[0]]
     while True:
         if ahead == 0:
             i, k = i + 1, k + 1
-            links.append((a[i - 1], b[k - 1]))
+            links.append(a[i - 1] * size + b[k - 1])
             if i == a_from + 1 and k == b_from + 1:
                 groups.append(f"{a[a_from]}|{b[b_from]}")
             else:
@@ -139,8 +140,7 @@ def _align(a_path: str, b_path: str):
                 if found is None:
                     if len(remembered) >= REMEMBERED_WINDOWS:
                         remembered.clear()
-                    groups, links = align_window(*window, a_sizes, b_sizes)
-                    found = remembered[window] = groups, [x * len(b_bytes) + y for x, y in links]
+                    found = remembered[window] = align_window(*window, a_sizes, b_sizes)
                 windows.append(found)
             return len(a), len(b), ";".join([w[0] for w in windows]), list(chain.from_iterable([w[1] for w in windows]))
 
