@@ -176,8 +176,8 @@ def cluster_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def cluster(points: DataFrame, output_dir: str, k: int = 2, runs: int = 10,
-            max_iter: int = 10, seed: int = 0) -> clustering.NamedClusters:
+def fit_clusters(points: DataFrame, output_dir: str, k: int = 2, runs: int = 10,
+                 max_iter: int = 10, seed: int = 0) -> clustering.NamedClusters:
     """K-means with restarts.  Writes each run's cost (``run_costs``), the clusters
     (``clusters``), every point's cluster and distance (``distances``) and the kept
     clustering's cost (``cost``) under ``output_dir``."""
@@ -209,6 +209,13 @@ def cluster(points: DataFrame, output_dir: str, k: int = 2, runs: int = 10,
     return clusters
 
 
+def cluster(points: DataFrame, output_dir: str, **settings) -> tuple[DataFrame, DataFrame]:
+    """The written ``(distances, clusters)`` of :func:`fit_clusters`."""
+    fit_clusters(points, output_dir, **settings)
+    read = points.sparkSession.read
+    return read.parquet(f"{output_dir}/distances"), read.parquet(f"{output_dir}/clusters")
+
+
 def kmeans_run_costs(spark: SparkSession, tables_dir: str, runs: int = 10) -> DataFrame:
     """Cost (sum of squared distances) of each seeded k-means restart, and
     which run is kept: the cheapest, the earlier run on a tie."""
@@ -222,16 +229,14 @@ def kmeans_run_costs(spark: SparkSession, tables_dir: str, runs: int = 10) -> Da
 
 def kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two k-means clusters (best of ten seeded restarts): name, size and centre."""
-    out = new_run_dir(spark, "kmeans")
-    cluster(read_points(spark, tables_dir), out)
-    return spark.read.parquet(f"{out}/clusters")
+    _, clusters = cluster(read_points(spark, tables_dir), new_run_dir(spark, "kmeans"))
+    return clusters.select("cluster", "points", "centre")
 
 
 def cluster_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each point's k-means cluster and distance to its centre; costs are written alongside."""
-    out = new_run_dir(spark, "cluster_points")
-    cluster(read_points(spark, tables_dir), out)
-    return spark.read.parquet(f"{out}/distances")
+    assigned, _ = cluster(read_points(spark, tables_dir), new_run_dir(spark, "cluster_points"))
+    return assigned
 
 
 # ---------------------------------------------------------------- stored models
@@ -241,7 +246,7 @@ def clustering_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each point's cluster and distance by a fitted clustering and by its stored copy."""
     out = new_run_dir(spark, "clustering_round_trip")
     points = read_points(spark, tables_dir)
-    fitted = cluster(points, out)
+    fitted = fit_clusters(points, out)
     reloaded = clustering.NamedClusters.load(spark, f"{out}/clusters")
     features = F.col("features")
     return points.select(
