@@ -249,15 +249,16 @@ def test_toxic_texts_score_higher(spark):
 
 def test_every_letter_sequence_keeps_its_own_evidence(spark, monkeypatch):
     letters = np.unique(np.random.default_rng(1).integers(0, 1 << 40, 300_000))
-    table = toxicity.EvidenceTable(letters[::2], np.arange(len(letters[::2])) % 1000 + 1.0)
-    value, held = table.look_up(letters)
-    assert (value[::2] == np.arange(len(letters[::2])) % 1000 + 1).all() and held[::2].all()
+    numbers = np.arange(len(letters[::2])) % 1000 + 1.0
+    table = toxicity.EvidenceTable(letters[::2], np.column_stack([-numbers, numbers]))
+    value, held = table.look_up(letters, np.ones(len(letters), dtype=int))
+    assert (value[::2] == numbers).all() and held[::2].all()
     assert not value[1::2].any() and not held[1::2].any()
 
     rows = [(k, " ".join(sentence(k, 30)) + " grobble" * (9 * (k % 2))) for k in range(20)] + [(50, None)]
-    docs = spark.createDataFrame(rows, "id long, text string")
-    evidence = toxicity.letter_evidence(docs.where("id < 15").selectExpr("text", "id % 2 as toxic"))
-    evidence = evidence.withColumn("evidence", F.col("evidence") * 100)
+    docs = spark.createDataFrame(rows, "id long, text string").withColumn("model", F.lit(0))
+    evidence = toxicity.letter_evidence(docs.where("id < 15").selectExpr("text", "id % 2 as toxic", "id % 4 + 1 as part"))
+    evidence = evidence.withColumn("evidence", F.transform("evidence", lambda e: e * 100))
     sent = {r["id"]: (r["overall"], r["clear"]) for r in toxicity.with_evidence(docs, evidence).collect()}
     monkeypatch.setattr(toxicity, "SEQUENCES_TO_SEND", 20)
     joined = {r["id"]: (r["overall"], r["clear"]) for r in toxicity.with_evidence(docs, evidence).collect()}
