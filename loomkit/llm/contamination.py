@@ -183,6 +183,7 @@ def leaked_items(
     id_type = docs.schema[id_column].dataType.simpleString()
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"id {id_type}, item_id {item_type}, share double"
+    item_ids = benchmark.select("item_id").limit(0).toArrow().schema.field(0).type
     found = docs.sparkSession.createDataFrame([], schema)
     for items in _test_item_blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(items)
@@ -192,7 +193,7 @@ def leaked_items(
                 hits = list(_copies(shared.value, batch.column(1)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array([h[0] for h in hits], pa.int64())),
-                     pa.array([shared.value.ids[h[1]] for h in hits], pa.int64()),
+                     pa.array([shared.value.ids[h[1]] for h in hits], item_ids),
                      pa.array([h[2] for h in hits], pa.float64())],
                     ["id", "item_id", "share"],
                 )

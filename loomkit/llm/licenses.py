@@ -109,6 +109,11 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+#: A notice that says which licence does not hold.
+_DENIED = re.compile(
+    r"\b(?:not|never|neither|no longer|isn t|isn't|aren t|aren't)(?: \S+)?"
+    r" (?:licensed|licenced|released|distributed|published|covered|available|provided|under)\b"
+)
 _KNOWN = frozenset(w for t in [*TEXTS.values(), *(n for ns in NOTICES.values() for n in ns)] for w in _words(t))
 
 
@@ -177,6 +182,8 @@ class NoticeFinder:
                     passages.add(tuple(paragraph))
                 n = 0
             for passage in passages:
+                if _DENIED.search(" ".join(passage)):
+                    continue
                 vector = self.vector(passage)
                 for cue in self.cues.intersection(vector):
                     for name, notice in self.with_cue[cue]:

@@ -19,6 +19,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from contextlib import ExitStack
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -78,12 +79,14 @@ def _one_line(value: str) -> str:
     return " ".join(value.split())
 
 
-def warc_record(record_id: str, url: str | None, payload: bytes, digest: str, revisits: str | None) -> bytes:
+def warc_record(record_id: str, url: str | None, payload: bytes, digest: str, revisits: str | None, date: str) -> bytes:
     """A response with its payload, or a revisit that names the record that has
-    it.  Both carry the HTTP header with the payload's length."""
+    it.  Both carry the HTTP header with the payload's length.  ``date`` is in UTC,
+    such as 2026-03-01T12:00:00Z."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if revisits is None else b"")
-    lines = ["WARC/1.1", f"WARC-Type: {'response' if revisits is None else 'revisit'}", f"WARC-Record-ID: <{record_id}>"]
+    lines = ["WARC/1.1", f"WARC-Type: {'response' if revisits is None else 'revisit'}", f"WARC-Record-ID: <{record_id}>",
+             f"WARC-Date: {date}"]
     if url is not None:
         lines.append(f"WARC-Target-URI: {_one_line(url)}")
     if revisits is not None:
@@ -145,7 +148,7 @@ def _payload(record: bytes) -> tuple[int, bytes]:
     return int(length.partition(b":")[2]), payload
 
 
-def write_archives(records: DataFrame, folder: str, tasks: int) -> DataFrame:
+def write_archives(records: DataFrame, folder: str, tasks: int, date: str) -> DataFrame:
     """Write ``archive, id, url, html, digest, revisits`` as whole-file gzip
     archives, one for each number ``archive``.  Returns the files written."""
 
@@ -166,7 +169,7 @@ def write_archives(records: DataFrame, folder: str, tasks: int) -> DataFrame:
                     stream = files.enter_context(_Replacing(names[-1]))
                 payload = html.as_buffer().to_pybytes() if html.is_valid else b""
                 stream.write(deflate.compress(
-                    warc_record(record_id.as_py(), url.as_py(), payload, digest.as_py(), revisits.as_py())
+                    warc_record(record_id.as_py(), url.as_py(), payload, digest.as_py(), revisits.as_py(), date)
                 ))
         if number is not None:
             close()
@@ -244,11 +247,13 @@ def read_by_index(index: DataFrame) -> DataFrame:
     )
 
 
-def archived_pages(pages: DataFrame, folder: str) -> DataFrame:
+def archived_pages(pages: DataFrame, folder: str, date: str | None = None) -> DataFrame:
     """Write ``page_id, url, html`` to archives under ``folder`` and read them back.
 
     Of pages with equal payloads, the one with the smallest id is stored as a
-    response and the others revisit it.
+    response and the others revisit it.  ``date`` is when the pages were fetched, in
+    UTC; without it, records carry the time of writing.  ``pages`` is read twice and
+    must give its rows in the same order, as a stored table does.
 
     * A null html is an empty payload.  A null url leaves out its header line.
     * Of repeated rows with one id, the first is the response.
@@ -276,7 +281,7 @@ def archived_pages(pages: DataFrame, folder: str) -> DataFrame:
     # A fixed number of partitions: by their few bytes, the file names alone would
     # be put into one task.
     tasks = min(archives, MAX_TASKS)
-    written = stored(write_archives(records, f"{folder}/raw", tasks), "archive-files")
+    written = stored(write_archives(records, f"{folder}/raw", tasks, date or f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"), "archive-files")
     index = stored(normalise_archives(written.repartition(tasks, "file"), f"{folder}/records"), "archive-index")
     return read_by_index(index)
 

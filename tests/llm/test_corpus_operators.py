@@ -4,9 +4,11 @@ nulls, empty texts, repeated rows and clashing column names."""
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +88,9 @@ def test_test_items_are_found_edited_and_clean_texts_kept(spark):
     assert found == {(1, 7), (2, 7)}
     assert {r[0] for r in contamination.without_test_items(docs, benchmark).collect()} == {3, 4, 5, 6}
     assert contamination.leaked_items(docs, benchmark.limit(0)).collect() == []
+    for kind in ("string", "int"):
+        found = contamination.leaked_items(docs, benchmark.withColumn("item_id", F.col("item_id").cast(kind))).collect()
+        assert {(r["id"], str(r["item_id"])) for r in found} == {(1, "7"), (2, "7")}
 
 
 def test_lone_edited_copies_and_passages_of_test_items_are_found(spark):
@@ -170,6 +175,24 @@ def test_archives_round_trip(spark, scratch):
     assert {(page(r["record_id"]), r["payload_bytes"], r["payload_digest"], page(r["refers_to"])) for r in got} == want
 
 
+def test_archived_records_are_indexed_and_have_all_mandatory_fields(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", "<p>a</p>"), (2, "u", "<p>a</p>"), (3, None, None)], "page_id long, url string, html string")
+    web_archive.archived_pages(pages, scratch, "2026-03-01T12:00:00Z").collect()
+    [archive] = Path(scratch).glob("records/*.warc.gz")
+    index = [line.split("\t") for line in Path(f"{archive}.idx").read_text().splitlines()]
+    data, end = archive.read_bytes(), 0
+    for offset, length, kind, record_id in index:
+        assert int(offset) == end
+        end += int(length)
+        head, _, rest = gzip.decompress(data[int(offset) : end]).partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and fields["WARC-Date"] == "2026-03-01T12:00:00Z"
+        assert fields["WARC-Type"] == kind and fields["WARC-Record-ID"] == f"<{record_id}>"
+        assert len(rest) == int(fields["Content-Length"]) + 4
+    assert end == len(data) and sorted(row[2] for row in index) == ["response", "response", "revisit"]
+
+
 def test_page_text_leaves_out_furniture_and_template():
     source = """<html><head><title>t</title><script>var a="<p>no</p>";</script></head><body><nav><li>menu</nav>
       <article><h1>Head &amp; more</h1><p>One <b>two<br>three<p>Four</p><aside>side</aside>
@@ -268,11 +291,13 @@ def test_every_letter_sequence_keeps_its_own_evidence(spark, monkeypatch):
 
 def test_licences_come_from_notices_or_folders(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "plain"), ("a/b/LICENSE", "no terms"),
-            ("d/y.py", "code\nLicensed under the Apache License, Version 2.0.\ncode"), ("d/z.py", None), (None, "t")]
+            ("d/y.py", "code\nLicensed under the Apache License, Version 2.0.\ncode"), ("d/z.py", None), (None, "t"),
+            ("e/x.py", "This file is not licensed under the MIT License."), ("e/y.py", "This is no longer available under the MIT License.")]
     got = licenses.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()
     assert {r["path"]: (r["licence"], r["basis"]) for r in got} == {
         "a/LICENSE": ("MIT", "notice"), "a/b/c/x.py": ("MIT", "folder"), "a/b/LICENSE": ("MIT", "folder"),
-        "d/y.py": ("Apache-2.0", "notice"), "d/z.py": (None, "none"), None: (None, "none")}
+        "d/y.py": ("Apache-2.0", "notice"), "d/z.py": (None, "none"), None: (None, "none"),
+        "e/x.py": (None, "none"), "e/y.py": (None, "none")}
 
 
 def test_licence_versions_and_whole_texts_are_told_apart():
