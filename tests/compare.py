@@ -9,10 +9,10 @@ from collections import Counter
 
 import duckdb
 
-from loomkit.plans import connections, elements, hvac, points, texts, titles
+from loomkit.plans import connections, elements, hvac, hvac_history, points, texts, titles
 from loomkit.streaming import jobs as streams
 
-JOB_MODULES = [elements, texts, titles, hvac, connections, points, streams]
+JOB_MODULES = [elements, texts, titles, hvac, hvac_history, connections, points, streams]
 TABLES = [
     "page_elements", "crawled_pages", "element_texts", "element_lines", "hvac_lines",
     "system_probes", "connection_lines", "labeled_lines", "vector_lines",
