@@ -1,11 +1,15 @@
 """Quality rules with cutoffs that reject few good documents, by guarantee.
 
-A rule rejects documents whose value of some measure is above a cutoff.  Each
-rule may be set to one of a few cutoffs per language.  Labelled documents say
-how many good ones a cutoff would reject.  A cutoff is allowed only where an
-exact binomial test shows that the true share is within the limit, with the
-error chance divided over all tests made.  The lowest allowed cutoff is used; a
-language with too few labels to allow any keeps all its documents.
+A rule rejects documents whose value of some measure is above a cutoff.  The
+rules of a language are set together to one of a few levels.  Labelled documents
+say how many good ones a level would reject.  A level is allowed only where an
+exact binomial test shows that the true share is within the limit.
+
+Levels are tested from the mildest on, and the first that fails ends the tests.
+In such a fixed order each test may use the whole error chance of its language,
+which is an equal part of the total; so few labels are needed.  The strictest
+allowed level is used; a language with too few labels to allow any keeps all its
+documents.
 
 All of it is Spark SQL expressions: nothing leaves the JVM.
 """
@@ -19,14 +23,14 @@ from pyspark.sql import functions as F
 
 from loomkit.llm.tables import WHITE_SPACE, read_corpus_table, stored
 
-#: Share of good documents that each rule may reject, and the chance that any
-#: of the cutoffs in use rejects more.
-MAX_FALSE_REJECTIONS = 0.005
+#: Share of a language's good documents that its rules may reject together, and
+#: the chance that those of any language reject more.
+MAX_FALSE_REJECTIONS = 0.02
 ERROR_CHANCE = 0.05
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-#: Measures and the cutoffs tried for them, lowest first.
+#: Measures and their cutoffs at each level, strictest first.
 CUTOFFS: dict[str, tuple[float, ...]] = {
     "symbols_a_word": (0.1, 0.2, 0.4, 0.8, 1.6),
     "marks_a_word": (0.2, 0.4, 0.8, 1.2, 1.6),
@@ -140,30 +144,27 @@ def _chance_of_so_few(rejected: Column, n: Column, share: float) -> Column:
 
 
 def controlled_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """One row a stratum that has any allowed cutoff: the stratum and a column
-    for each measure, null where no cutoff is allowed.
+    """One row a stratum that has an allowed level: the stratum and a column with
+    the cutoff of each measure.
 
     ``measured`` has ``doc_id``, the stratum and the measures; ``labels`` has
     ``doc_id`` and ``quality``, 1 for good documents.
     """
+    levels = range(len(next(iter(CUTOFFS.values()))))
+    rejected = lambda k: F.greatest(*(F.col(m) > cutoffs[k] for m, cutoffs in CUTOFFS.items()))
     good = (
         measured.select("doc_id", F.col(stratum).alias("stratum"), *CUTOFFS)
         .join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id")
-        .groupBy("stratum")
-        .agg(F.count("*").alias("n"),
-             *(F.count_if(F.col(m) > c).alias(f"{m}_{k}") for m, cs in CUTOFFS.items() for k, c in enumerate(cs)))
+        .groupBy("stratum").agg(F.count("*").alias("n"), *(F.count_if(rejected(k)).alias(f"rejected_{k}") for k in levels))
     )
     good = stored(good, "quality-labels")
-    tests = good.count() * sum(map(len, CUTOFFS.values()))
-    allowed = lambda m, k: (
-        _chance_of_so_few(F.col(f"{m}_{k}"), F.col("n"), MAX_FALSE_REJECTIONS) <= ERROR_CHANCE / max(tests, 1)
-    )
-    chosen = good.select(
-        "stratum",
-        *(F.coalesce(*(F.when(allowed(m, k), F.lit(c)) for k, c in enumerate(cs))).alias(m)
-          for m, cs in CUTOFFS.items()),
+    error = ERROR_CHANCE / max(good.count(), 1)
+    failed = lambda k: _chance_of_so_few(F.col(f"rejected_{k}"), F.col("n"), MAX_FALSE_REJECTIONS) > error
+    # From the mildest on, the level before the first that fails.
+    level = F.coalesce(*(F.when(failed(k), k + 1) for k in reversed(levels)), F.lit(0))
+    return good.withColumn("level", level).where(F.col("level") < len(levels)).select(
+        "stratum", *(F.get(F.array(*map(F.lit, cutoffs)), F.col("level")).alias(m) for m, cutoffs in CUTOFFS.items())
     )
-    return chosen.where(" or ".join(f"{m} is not null" for m in CUTOFFS))
 
 
 def with_verdict(measured: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -130,7 +131,25 @@ def test_cutoffs_spare_good_documents(spark):
     measured = spark.createDataFrame(good + few + noisy, "doc_id long, lang string, " + ", ".join(f"{m} double" for m in quality_rules.CUTOFFS))
     labels = measured.select("doc_id", F.lit(1).alias("quality"))
     rows = quality_rules.controlled_cutoffs(measured, labels).collect()
-    assert [(r["stratum"], r["symbols_a_word"], r["marks_a_word"]) for r in rows] == [("en", 0.1, 1.2)]
+    assert [(r["stratum"], r["symbols_a_word"], r["marks_a_word"]) for r in rows] == [("en", 0.8, 1.2)]
+
+
+def test_cutoffs_follow_the_exact_binomial_bound(spark):
+    rng, share, cutoffs = np.random.default_rng(4), quality_rules.MAX_FALSE_REJECTIONS, quality_rules.CUTOFFS
+    sizes = {"a": 190, "b": 260, "c": 700, "d": 1500, "e": 5, None: 420}
+    rows = [(lang, *(float(rng.exponential(c[-1] / 9)) for c in cutoffs.values())) for lang, n in sizes.items() for _ in range(n)]
+    measured = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "doc_id long, lang string, " + ", ".join(f"{m} double" for m in cutoffs))
+    got = quality_rules.controlled_cutoffs(measured, measured.select("doc_id", F.lit(1).alias("quality"))).collect()
+
+    want = {}
+    for lang, n in sizes.items():
+        for k in reversed(range(5)):
+            bad = sum(any(v > c[k] for v, c in zip(r[1:], cutoffs.values())) for r in rows if r[0] == lang)
+            chance = sum(math.comb(n, j) * share**j * (1 - share) ** (n - j) for j in range(bad + 1))
+            if chance > quality_rules.ERROR_CHANCE / len(sizes):
+                break
+            want[lang] = tuple(c[k] for c in cutoffs.values())
+    assert {r["stratum"]: tuple(r)[1:] for r in got} == want and 1 < len(want) < len(sizes)
 
 
 def test_mix_reaches_targets(docs):
