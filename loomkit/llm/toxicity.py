@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from loomkit.llm.tables import read_corpus_table, stored
 from loomkit.llm.word_hashes import byte_blocks, mix
 
-#: Letters in a sequence.  This, the discounts and the clear-word threshold gave
-#: the best likelihood of left-out labels in cross-validation.
+#: Letters in a sequence, chosen by the likelihood of left-out labels in
+#: cross-validation.
 ORDER = 4
 #: Letter sequences sent to tasks at most; the evidence of rarer ones is joined.
 SEQUENCES_TO_SEND = 2_000_000
