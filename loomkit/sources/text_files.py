@@ -164,8 +164,12 @@ def write_text_records(records: DataFrame, folder: str, records_per_file: int =
 
 def read_text_records(spark: SparkSession, path: str, one_a_line: bool = True) -> DataFrame:
     """Element text records of JSON files: one object a line, or else whole
-    documents that hold an object or an array of them.  Offsets may be written as
-    numbers or as text; both are kept as text, as in the table.  A record that
-    can't be read is an error; an empty file has no records.  Only a file's first
-    document is read."""
-    return spark.read.schema(ELEMENT_TEXTS).json(path, multiLine=not one_a_line, mode="FAILFAST")
+    documents that hold an object or an array of them, in UTF-8.  Offsets may be
+    written as numbers or as text; both are kept as text, as in the table.  A record
+    that can't be read is an error; an empty file has no records.  Only a file's first
+    document is read.
+
+    A whole document is read as one line that ends at a NUL, which JSON never holds.
+    Spark's ``multiLine`` would go back to the file for each number kept as text."""
+    whole = {} if one_a_line else {"lineSep": "\0"}
+    return spark.read.schema(ELEMENT_TEXTS).options(**whole).json(path, mode="FAILFAST")

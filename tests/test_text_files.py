@@ -74,6 +74,28 @@ def test_json_arrays_keep_texts_and_number_tokens(spark, scratch):
     assert sorted(map(repr, back.collect())) == sorted(map(repr, records.collect()))
 
 
+def test_json_documents_are_read_once(spark, scratch):
+    records = spark.range(2000).selectExpr("id AS page_id", "'P' AS tag", "'24' AS offset_x", "'7.50' AS offset_y", "'x' AS text")
+    write_text_records(records, scratch)
+    size = sum(f.stat().st_size for f in Path(local_path(scratch)).glob("part-*"))
+
+    def bytes_read() -> int:
+        return sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = bytes_read()
+    rows = read_text_records(spark, scratch, one_a_line=False).collect()
+    assert {(r["offset_x"], r["offset_y"]) for r in rows} == {("24", "7.50")} and len(rows) == 2000
+    assert bytes_read() - before < 3 * size
+
+
+def test_json_documents_in_other_encodings_are_errors(spark, scratch):
+    folder = Path(local_path(scratch))
+    folder.mkdir(parents=True)
+    (folder / "a.json").write_bytes('[{"page_id": 1, "offset_x": 24}]'.encode("utf-16"))
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_text_records(spark, scratch, one_a_line=False).collect()
+
+
 def test_no_records_and_broken_files(spark, scratch):
     write_text_records(spark.createDataFrame([], ELEMENT_TEXTS), f"{scratch}/none")
     assert read_text_records(spark, f"{scratch}/none", one_a_line=False).collect() == []
