@@ -83,9 +83,15 @@ def _multiplier_sql(loss: str, columns: list[str], weights: list[float]) -> str:
     raise ValueError(f"unknown loss {loss!r}")
 
 
-def fit_linear(
+def fit_linear(points: DataFrame, loss: str, num_features: int, **settings) -> LinearWeights:
+    """Train weights for ``loss`` ('logistic' or 'hinge') on ``label``/``features``; the
+    settings are those of :func:`fit_linear_models`."""
+    return fit_linear_models(points, [loss], num_features, **settings)[0]
+
+
+def fit_linear_models(
     points: DataFrame,
-    loss: str,
+    losses: list[str],
     num_features: int,
     steps: int = 100,
     reg_param: float = 0.01,
@@ -93,35 +99,44 @@ def fit_linear(
     tol: float = 0.001,
     label_col: str = "label",
     features_col: str = "features",
-) -> LinearWeights:
-    """Train weights for ``loss`` ('logistic' or 'hinge') on ``label``/``features``."""
+) -> list[LinearWeights]:
+    """Train weights for each of ``losses`` on the same points.
+
+    The points are parsed and persisted once, and each step is one pass over them for all
+    models that are still in training.  Fits of the same points that run side by side would
+    share one cache, which the first to finish releases for all.
+    """
     columns = [f"_x{i}" for i in range(num_features)]
     unpacked = points.select(
         F.col(label_col).cast("double").alias("label"),
         *[F.get(F.col(features_col), i).alias(c) for i, c in enumerate(columns)],
     )
+    models = [LinearWeights([0.0] * num_features, 0, 0) for _ in losses]
+    training = list(range(len(losses)))
     with persisted_for_fit(unpacked) as data:
-        w = [0.0] * num_features
-        done = 0
-        rows = 0
         for t in range(1, steps + 1):
-            scaled = data.selectExpr(f"{_multiplier_sql(loss, columns, w)} AS _m", *columns)
+            scaled = data.selectExpr(
+                *[f"{_multiplier_sql(losses[k], columns, models[k].weights)} AS _m{k}" for k in training], *columns
+            )
             sums = scaled.selectExpr(
-                "count(1) AS _n", *[f"sum(_m * {c}) AS {c}" for c in columns]
+                "count(1) AS _n", *[f"sum(_m{k} * {c}) AS _g{k}{c}" for k in training for c in columns]
             ).first()
             rows = sums["_n"]
             if rows == 0:
                 raise ValueError("cannot train on an empty set of points")
-            g = [sums[c] / rows for c in columns]
             shrink = 1.0 - step_size * reg_param / math.sqrt(t)
             rate = step_size / math.sqrt(t)
-            new = [wi * shrink - rate * gi for wi, gi in zip(w, g)]
-            change = math.sqrt(sum((a - b) ** 2 for a, b in zip(new, w)))
-            w = new
-            done = t
-            if change < tol * max(math.sqrt(sum(v * v for v in w)), 1.0):
+            for k in list(training):
+                w = models[k].weights
+                g = [sums[f"_g{k}{c}"] / rows for c in columns]
+                new = [wi * shrink - rate * gi for wi, gi in zip(w, g)]
+                models[k] = LinearWeights(weights=new, steps=t, rows=rows)
+                change = math.sqrt(sum((a - b) ** 2 for a, b in zip(new, w)))
+                if change < tol * max(math.sqrt(sum(v * v for v in new)), 1.0):
+                    training.remove(k)
+            if not training:
                 break
-        return LinearWeights(weights=w, steps=done, rows=rows)
+    return models
 
 
 def weights_table(spark: SparkSession, weights: LinearWeights) -> DataFrame:

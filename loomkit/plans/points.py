@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.models import clustering
-from loomkit.models.gradient_descent import HINGE, LOGISTIC, LinearWeights, fit_linear, weights_table
+from loomkit.models.gradient_descent import HINGE, LOGISTIC, LinearWeights, fit_linear, fit_linear_models, weights_table
 from loomkit.operators import metrics
 from loomkit.operators.features import sparse_form
 from loomkit.session import new_run_dir, run_concurrently
@@ -262,10 +262,10 @@ def linear_model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored copies, for every labelled point."""
     out = new_run_dir(spark, "linear_models")
     points = read_labeled_points(spark, tables_dir)
+    svm, logistic = fit_linear_models(points, [HINGE, LOGISTIC], NUM_FEATURES)
 
-    def fit_and_store(name: str, loss: str) -> Column:
+    def store_and_predict(name: str, fitted: LinearWeights) -> Column:
         path = f"{out}/{name}"
-        fitted = fit_linear(points, loss, NUM_FEATURES)
         fitted.save(spark, path)
         reloaded = LinearWeights.load(spark, path)
         features = F.col("features")
@@ -276,8 +276,8 @@ def linear_model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
 
     models = run_concurrently(
-        lambda: fit_and_store("linear_svm", HINGE),
-        lambda: fit_and_store("logistic_regression", LOGISTIC),
+        lambda: store_and_predict("linear_svm", svm),
+        lambda: store_and_predict("logistic_regression", logistic),
     )
     return points.select("point_id", F.explode(F.array(*models)).alias("_m")).select(
         "_m.model", "point_id", "_m.prediction", "_m.reloaded_prediction"

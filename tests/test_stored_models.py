@@ -63,6 +63,22 @@ def test_stored_weights_predict_alike_and_are_not_replaced(spark, small, scratch
     assert zero.select(weights.predict(F.col("features"))).first()[0] == 0.0
 
 
+def test_points_are_parsed_once_to_train_both_linear_models(spark, small, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def counted(features):
+        parsed.add(1)
+        return features
+
+    read = points.read_labeled_points(spark, small)
+    total = read.count()
+    monkeypatch.setattr(points, "read_labeled_points", lambda *_: read.withColumn("features", counted("features")))
+    rows = points.linear_model_round_trip(spark, small).collect()
+    assert len(rows) == 2 * total
+    assert parsed.value == 2 * total, "once to train, once to predict"
+
+
 def test_attack_kinds_beat_the_commonest_kind(spark, data_root, scratch):
     lines = connections._lines(spark, os.path.join(data_root, "sf0.01"))
     rows = connections.tell_attack_kinds(lines, scratch).collect()
