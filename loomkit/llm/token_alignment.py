@@ -1,24 +1,19 @@
 """Which tokens of one tokenizer match which of another, over a whole corpus.
 
 Both tokenizers split the same bytes, so their tokens can be compared by where they
-end.  Each text is first tokenised as a whole by both.  Where both have a token that
-begins with a space at the same byte, a new window starts; windows are mostly single
-words, and the same few token ids come up again and again.  A window's alignment is
-therefore worked out once and then looked up by its token ids.
-
-Inside a window, every byte where a token of both ends closes a group.  The two tokens
-that end there are linked.  How often two token ids are linked in the corpus says how
-well they stand for each other.
+end.  Each text is first tokenised as a whole by both.  Every byte where a token of both
+ends closes a window, and the tokens since the last such byte are a group.  The two
+tokens that end there are linked.  How often two token ids are linked in the corpus says
+how well they stand for each other.
 """
 
 from __future__ import annotations
 
-import gc
 import json
 import os
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +28,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 #: How byte-level tokenizers cut a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Window alignments that a task remembers before it starts afresh.
+#: Windows whose tokens are held as text at once; a longer document takes several turns.
 REMEMBERED_WINDOWS = 200_000
 #: Characters tokenised at once; a longer text comes alone.
 CHUNK_CHARACTERS = 1 << 20
@@ -82,38 +77,28 @@ def piece_tokenizer(path: str) -> tuple[sentencepiece.SentencePieceProcessor, li
     return model, [b"" if model.is_control(i) or model.is_unknown(i) else piece_bytes(i) for i in range(len(model))]
 
 
-def align_window(a: tuple[int, ...], b: tuple[int, ...], a_sizes: list[int], b_sizes: list[int]):
-    """The groups of one window as text, and the codes of the linked id pairs at their ends:
-    A's id times B's vocabulary size plus B's id."""
-    groups, links, size = [], [], len(b_sizes)
-    i = k = a_from = b_from = 0
-    ahead = a_sizes[a[0]] - b_sizes[b[0]]
-    while True:
-        if ahead == 0:
-            i, k = i + 1, k + 1
-            links.append(a[i - 1] * size + b[k - 1])
-            if i == a_from + 1 and k == b_from + 1:
-                groups.append(f"{a[a_from]}|{b[b_from]}")
-            else:
-                groups.append(",".join(map(str, a[a_from:i])) + "|" + ",".join(map(str, b[b_from:k])))
-            if i == len(a):
-                return ";".join(groups), links
-            a_from, b_from = i, k
-            ahead = a_sizes[a[i]] - b_sizes[b[k]]
-        elif ahead > 0:
-            k += 1
-            ahead -= b_sizes[b[k]]
-        else:
-            i += 1
-            ahead += a_sizes[a[i]]
-
-
-def _shared_windows(a_ids, b_ids, a_sizes, b_sizes, a_spaced, b_spaced) -> tuple[list[int], list[int]]:
-    """The tokens of both sides at which windows start: space-marked and at the same byte."""
-    a_at, b_at = (np.cumsum(sizes[ids]) - sizes[ids] for ids, sizes in ((a_ids, a_sizes), (b_ids, b_sizes)))
-    a_marked, b_marked = np.flatnonzero(a_spaced[a_ids]), np.flatnonzero(b_spaced[b_ids])
-    _, a_place, b_place = np.intersect1d(a_at[a_marked], b_at[b_marked], assume_unique=True, return_indices=True)
-    return a_marked[a_place].tolist(), b_marked[b_place].tolist()
+def _written_ids(a_size: int, b_size: int) -> np.ndarray:
+    """Each token id with the sign that follows it: A's inside a group, A's at its end,
+    B's inside and B's at its end."""
+    return np.array([f"{i}{sign}" for size, signs in ((a_size, ",|"), (b_size, ",;")) for sign in signs for i in range(size)], object)
+
+
+def align_tokens(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray, written: np.ndarray):
+    """The groups of one document as text, and the codes of the linked id pairs at their
+    ends: A's id times B's vocabulary size plus B's id."""
+    a_ends, b_ends = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
+    _, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
+    # A group's tokens of A stand before its tokens of B, and after all of earlier groups.
+    a_group, b_group = np.searchsorted(a_last, np.arange(len(a))), np.searchsorted(b_last, np.arange(len(b)))
+    tokens = np.empty(len(a) + len(b), np.int64)
+    a_place = np.arange(len(a)) + np.concatenate(([0], b_last + 1))[a_group]
+    b_place = np.arange(len(b)) + (a_last + 1)[b_group]
+    tokens[a_place], tokens[b_place] = a, b + 2 * len(a_sizes)
+    tokens[a_place[a_last]] += len(a_sizes)
+    tokens[b_place[b_last]] += len(b_sizes)
+    turns = np.split(tokens, (a_last + b_last + 2)[REMEMBERED_WINDOWS - 1 :: REMEMBERED_WINDOWS])
+    groups = "".join(["".join(written[turn].tolist()) for turn in turns])
+    return groups[:-1], a[a_last] * len(b_sizes) + b[b_last]
 
 
 def _align(a_path: str, b_path: str):
@@ -122,27 +107,15 @@ def _align(a_path: str, b_path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_model, a_bytes = byte_tokenizer(a_path)
         b_model, b_bytes = piece_tokenizer(b_path)
-        sizes = [np.array([len(t) for t in table]) for table in (a_bytes, b_bytes)]
-        spaced = [np.array([t.startswith(b" ") for t in table]) for table in (a_bytes, b_bytes)]
-        a_sizes, b_sizes = (table.tolist() for table in sizes)
-        remembered: dict = {}
+        a_sizes, b_sizes = (np.array([len(t) for t in table]) for table in (a_bytes, b_bytes))
+        written = _written_ids(len(a_bytes), len(b_bytes))
 
         def aligned(text: str | None, a: list[int], b: list[int]):
             """Token counts, groups, and codes of the linked pairs."""
             spaced_text = b" " + text.encode() if text else None
             if not text or any(b"".join(map(table.__getitem__, ids)) != spaced_text for table, ids in ((a_bytes, a), (b_bytes, b))):
-                return 0, 0, "", []
-            a_cuts, b_cuts = _shared_windows(np.array(a), np.array(b), *sizes, *spaced)
-            a, b, windows = tuple(a), tuple(b), []
-            for i, i_next, k, k_next in zip(a_cuts, [*a_cuts[1:], len(a)], b_cuts, [*b_cuts[1:], len(b)]):
-                window = a[i:i_next], b[k:k_next]
-                found = remembered.get(window)
-                if found is None:
-                    if len(remembered) >= REMEMBERED_WINDOWS:
-                        remembered.clear()
-                    found = remembered[window] = align_window(*window, a_sizes, b_sizes)
-                windows.append(found)
-            return len(a), len(b), ";".join([w[0] for w in windows]), list(chain.from_iterable([w[1] for w in windows]))
+                return 0, 0, "", np.array([], np.int64)
+            return len(a), len(b), *align_tokens(np.array(a), np.array(b), a_sizes, b_sizes, written)
 
         def rows_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             texts, at = batch.column(batch.num_columns - 1).to_pylist(), 0
@@ -154,7 +127,7 @@ def _align(a_path: str, b_path: str):
                 chunk = texts[at:stop]
                 pieces = b_model.encode([t or "" for t in chunk], num_threads=1)
                 rows = [aligned(t, a_model.encode_ordinary(" " + t) if t else [], b) for t, b in zip(chunk, pieces)]
-                pairs = [np.unique(np.array(r[3], np.int64), return_counts=True) for r in rows]
+                pairs = [np.unique(r[3], return_counts=True) for r in rows]
                 links = pa.StructArray.from_arrays(
                     [pa.array(np.concatenate([p[i] for p in pairs])) for i in (0, 1)], ["pair", "n"]
                 )
@@ -167,15 +140,7 @@ def _align(a_path: str, b_path: str):
                 )
                 at = stop
 
-        # Nothing here makes reference cycles, and looking for them among the remembered
-        # windows would take a third of the time.
-        collecting = gc.isenabled()
-        gc.disable()
-        try:
-            yield from chain.from_iterable(map(rows_of, batches))
-        finally:
-            if collecting:
-                gc.enable()
+        return chain.from_iterable(map(rows_of, batches))
 
     return run
 

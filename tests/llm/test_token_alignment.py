@@ -7,6 +7,7 @@ import hashlib
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -91,6 +92,16 @@ def test_forgotten_windows_change_nothing(spark, monkeypatch):
     assert sorted(map(tuple, whole)) == sorted(again)
 
 
+@pytest.mark.parametrize("windows_at_once", [1, 2, 100])
+def test_groups_close_where_both_tokens_end(monkeypatch, windows_at_once):
+    monkeypatch.setattr(token_alignment, "REMEMBERED_WINDOWS", windows_at_once)
+    sizes = np.array([1, 2, 3])
+    written = token_alignment._written_ids(3, 3)
+    groups, links = token_alignment.align_tokens(np.array([2, 0, 1, 1]), np.array([0, 1, 0, 0, 2]), sizes, sizes, written)
+    assert groups == "2|0,1;0|0;1,1|0,2"
+    assert links.tolist() == [2 * 3 + 1, 0, 1 * 3 + 2]
+
+
 def test_byte_tokenizer_knows_all_bytes():
     _, table = byte_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], token_alignment.BYTE_TOKENIZER))
     assert {bytes([b]) for b in range(256)} <= set(table)
